@@ -1,20 +1,27 @@
 """The folder gateway as a stream: watch an inbox, send records, archive files.
 
-Spark's file source watches the inbox and picks up only ``*.csv`` files.
-Every micro-batch cuts its files into records, sends each accepted record
-as one UTF-8 message through a caller-supplied sender, writes the rejects
-aside with their reason and logs the sent records. Processed files are moved
-to an archive folder outside the inbox by the file source itself
-(``cleanSource=archive``), and the checkpoint remembers which files were
-read, so a restart neither skips nor re-reads a file.
-
-Sending is at least once: a failed task is retried and may send a payload
-again, so receivers must tolerate repeats. The log of sent records is
-written once per batch and lists every record once.
+Files are taken from the inbox in two steps:
+
+1. **Claim.** Every ``*.csv`` file in the inbox is renamed into a fresh claim
+   folder of a spool, keeping its path relative to the inbox. The rename is
+   atomic, so the inbox holds only files that nobody has taken yet. A path
+   dropped again later is claimed into a later folder and so is a new file.
+2. **Stream.** Spark's file source watches the spool. Its checkpoint records
+   which files it read, so a restart neither skips nor re-reads a file, and
+   it moves every processed file to an archive folder outside the inbox
+   (``cleanSource=archive``).
+
+Every micro-batch cuts its files into records, sends each accepted record as
+one UTF-8 message through a caller-supplied sender, writes the rejects aside
+with their reason and logs the sent records. Sending is at least once: a
+failed task is retried and may send a payload again, so receivers must
+tolerate repeats. The logs are written once per batch and list every record
+once.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 from typing import Protocol
 
@@ -25,6 +32,8 @@ from rillet.operators import gateway
 from rillet.streaming import sinks
 from rillet.streaming.jobs import StreamRun, _check_paths, _finish
 
+CSV_SUFFIX = ".csv"
+
 
 class Sender(Protocol):
     """Delivers message payloads to an endpoint, one connection per task."""
@@ -37,27 +46,77 @@ class Sender(Protocol):
 SenderFactory = Callable[[], Sender]
 
 
-def watch_inbox(spark: SparkSession, inbox: str, archive: str,
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, hpath
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The fully qualified URI of a path, as Spark reports file paths."""
+    fs, hpath = _fs(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
+def claim_files(spark: SparkSession, inbox: str, spool: str) -> int:
+    """Moves every ``*.csv`` file of the inbox into a new claim folder of the spool.
+
+    Paths below the inbox are kept below the claim folder. Files of other
+    names stay where they are. Returns the number of files claimed.
+    """
+    fs, root = _fs(spark, inbox)
+    if not fs.exists(root):
+        return 0
+    root_uri = fs.makeQualified(root).toString().rstrip("/")
+    claim_dir = f"{spool.rstrip('/')}/claim={uuid.uuid4().hex}"
+    jvm = spark.sparkContext._jvm
+    claimed = 0
+    files = fs.listFiles(root, True)
+    while files.hasNext():
+        status = files.next()
+        source = status.getPath()
+        if not source.getName().endswith(CSV_SUFFIX):
+            continue
+        relative = source.toString()[len(root_uri) + 1:]
+        target = jvm.org.apache.hadoop.fs.Path(f"{claim_dir}/{relative}")
+        fs.mkdirs(target.getParent())
+        if fs.rename(source, target):
+            claimed += 1
+    return claimed
+
+
+def watch_spool(spark: SparkSession, spool: str, archive: str, inbox: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ``*.csv`` files appearing in an inbox, as ``path, arrived, content``.
+    """Claimed files as a stream of ``path, arrived, content``.
 
-    ``arrived`` is the file's modification time. Files are moved to
-    ``archive`` once processed; the archive must lie outside the inbox.
+    ``path`` is the file's original path in the inbox and ``arrived`` its
+    modification time (a rename keeps it). Processed files are moved to
+    ``archive``, which must lie outside the inbox and the spool.
     """
+    spool_uri = qualified(spark, spool).rstrip("/")
+    inbox_uri = qualified(spark, inbox).rstrip("/")
     reader = (spark.readStream.format("text").option("wholetext", "true")
-              .option("pathGlobFilter", "*.csv")
+              .option("pathGlobFilter", "*" + CSV_SUFFIX)
               .option("recursiveFileLookup", "true")
               .option("cleanSource", "archive")
               .option("sourceArchiveDir", archive))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(inbox).select(
-        F.col("_metadata.file_path").alias("path"),
+    relative = F.regexp_extract(
+        F.col("_metadata.file_path"),
+        "^" + _regex_quote(spool_uri) + "/claim=[0-9a-f]+/(.*)$", 1)
+    return reader.load(spool).select(
+        F.concat(F.lit(inbox_uri + "/"), relative).alias("path"),
         F.col("_metadata.file_modification_time").alias("arrived"),
         F.col("value").alias("content"),
     )
 
 
+def _regex_quote(text: str) -> str:
+    return "".join("\\" + c if c in ".^$*+?()[]{}|\\" else c for c in text)
+
+
 def send_partition(sender_factory: SenderFactory) -> Callable[[Iterable], None]:
     """A ``foreachPartition`` function sending every row's ``value`` bytes."""
     def send(rows: Iterable) -> None:
@@ -70,11 +129,11 @@ def send_partition(sender_factory: SenderFactory) -> Callable[[Iterable], None]:
     return send
 
 
-def deliver_folder(files: DataFrame, sent_output: str, rejects_output: str,
-                   checkpoint: str, sender_factory: SenderFactory,
-                   record_sep: str = gateway.WHITE_SPACE,
-                   trigger: dict | None = None, wait: bool = True) -> StreamRun:
-    """Runs the gateway over a stream of dropped files."""
+def deliver_files(files: DataFrame, sent_output: str, rejects_output: str,
+                  checkpoint: str, sender_factory: SenderFactory,
+                  record_sep: str = gateway.WHITE_SPACE,
+                  trigger: dict | None = None, wait: bool = True) -> StreamRun:
+    """Runs the gateway over a stream of files (``path, arrived, content``)."""
     _check_paths(sent_output, checkpoint)
     _check_paths(rejects_output, checkpoint)
 
@@ -93,3 +152,29 @@ def deliver_folder(files: DataFrame, sent_output: str, rejects_output: str,
 
     query = sinks.for_each_batch(files, handle, checkpoint, trigger)
     return _finish(query, sent_output, checkpoint, wait)
+
+
+def run_gateway(spark: SparkSession, inbox: str, work: str,
+                sender_factory: SenderFactory,
+                record_sep: str = gateway.WHITE_SPACE) -> StreamRun:
+    """One pass of the gateway: claim new inbox files, then send all claimed ones.
+
+    ``work`` holds the spool, the archive, the sent log, the rejects and the
+    checkpoint; it must lie outside the inbox. Call it again (or on a timer)
+    to pick up later drops; every call resumes from the checkpoint.
+    """
+    spool, archive = f"{work}/spool", f"{work}/archive"
+    claim_files(spark, inbox, spool)
+    stream = watch_spool(spark, spool, archive, inbox)
+    return deliver_files(stream, f"{work}/sent", f"{work}/rejects",
+                         f"{work}/checkpoint", sender_factory, record_sep)
+
+
+def read_sent(spark: SparkSession, work: str) -> DataFrame:
+    """The log of sent records of a gateway: ``source_file, arrived, record_no, payload``."""
+    return spark.read.parquet(f"{work}/sent").drop("batch")
+
+
+def read_rejects(spark: SparkSession, work: str) -> DataFrame:
+    """The rejected records of a gateway with their reason."""
+    return spark.read.parquet(f"{work}/rejects").drop("batch")
