@@ -31,6 +31,9 @@ _LOCAL_STAMP = (r"^\d{4}-\d{2}-\d{2}"
 _NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 
+MEMBER_COLUMNS = READING_FIELDS + [CORRUPT]
+
+
 def parse_members(text: Column) -> Column:
     """The declared members of a JSON payload as VARIANT values.
 
@@ -40,6 +43,22 @@ def parse_members(text: Column) -> Column:
     return F.from_json(text, _MEMBERS_DDL, {"columnNameOfCorruptRecord": CORRUPT})
 
 
+def members_as_columns(text: Column) -> Column:
+    """Generator that adds the parsed members of each payload as columns.
+
+    It yields exactly one row per input row. Parsing inside a generator makes
+    the parse run once per message: the optimizer substitutes projected
+    expressions into later filters and projections, which would otherwise
+    repeat the JSON parse for every member a rule looks at.
+    """
+    return F.inline(F.array(parse_members(text)))
+
+
+def members_struct() -> Column:
+    """The member columns added by :func:`members_as_columns`, as one struct."""
+    return F.struct(*[F.col(c) for c in MEMBER_COLUMNS])
+
+
 def _kind(member: Column) -> Column:
     return F.schema_of_variant(member)
 
@@ -78,15 +97,17 @@ def date_member(member: Column) -> tuple[Column, Column]:
     return date, wrong_kind | (text.isNotNull() & date.isNull())
 
 
-def reading(text: Column) -> Column:
+def reading(text: Column, members: Column | None = None) -> Column:
     """The reading of a decoded payload as a struct.
 
     Fields: the seven reading members, ``malformed`` (the text is not one JSON
     object, or a declared member holds a value of the wrong kind),
     ``not_object`` and ``bad_field``. Empty or null text gives all nulls and
-    is not malformed.
+    is not malformed. ``members`` is the payload's parse when it was already
+    made (see :func:`members_as_columns`).
     """
-    members = parse_members(text)
+    if members is None:
+        members = parse_members(text)
     has_text = text.isNotNull() & (text != "")
     is_object = is_object_text(text, members)
     not_object = has_text & ~is_object

@@ -15,14 +15,18 @@ from rillet import schemas
 from rillet.functions import codec
 
 
-def distinct_messages(envelope: DataFrame) -> DataFrame:
-    """One row per message id; copies of a replayed range count once.
-
-    The shuffle is keyed on the full message id, so it spreads evenly even
-    when one Kafka partition is hot; copies that meet in one task are dropped
-    before the shuffle by the partial aggregate.
+def distinct_messages(envelope: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per message id, with the id and the given envelope columns.
+
+    Copies of a replayed range are identical rows, so de-duplicating whole
+    projected rows keeps one row per ``(topic, partition, offset)``. Grouping
+    on the rows themselves plans as a hash aggregate (binary payloads cannot
+    sit in an aggregation buffer), and its shuffle is keyed on the whole row,
+    so it spreads evenly even when one Kafka partition is hot; copies that meet
+    in one task are dropped before the shuffle by the partial aggregate.
     """
-    return envelope.dropDuplicates(schemas.MESSAGE_ID)
+    keep = [c for c in (columns or envelope.columns) if c not in schemas.MESSAGE_ID]
+    return envelope.select(*schemas.MESSAGE_ID, *keep).distinct()
 
 
 def decode_messages(envelope: DataFrame) -> DataFrame:
@@ -76,6 +80,6 @@ def republish(envelope: DataFrame) -> DataFrame:
     The value is the decoded payload encoded again, so bytes that were not
     valid UTF-8 arrive as U+FFFD. The stored key is not used.
     """
-    decoded = distinct_messages(envelope).select(
+    decoded = distinct_messages(envelope, ["timestamp", "value"]).select(
         "timestamp", codec.decode_utf8("value").alias("text"))
     return to_messages(decoded, "text", "timestamp")

@@ -78,7 +78,7 @@ def resume_group(commits: DataFrame, envelopes: DataFrame, group_id: str) -> Dat
              F.col("partition").alias("p_partition"),
              F.col("offset").alias("p_offset"))
     picked = _join_positions(envelopes, positions)
-    return distinct_messages(picked).select(
+    return distinct_messages(picked, ["timestamp", "value"]).select(
         "topic", "partition", "offset", "timestamp",
         codec.decode_utf8("value").alias("value"))
 

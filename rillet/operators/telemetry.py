@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions import codec
-from rillet.functions.telemetry import reading
+from rillet.functions.telemetry import members_as_columns, members_struct, reading
 from rillet.operators.messages import distinct_messages
 from rillet.schemas import READING_FIELDS
 
@@ -24,21 +24,32 @@ BAD_FIELD = "bad_field"
 READING_COLUMNS = ["partition", "offset", "timestamp"] + READING_FIELDS
 
 
+_SOURCE_COLUMNS = ["timestamp", "value"]
+
+
+def _source(envelope: DataFrame, dedupe: bool) -> DataFrame:
+    return (distinct_messages(envelope, _SOURCE_COLUMNS) if dedupe
+            else envelope.select("topic", "partition", "offset", *_SOURCE_COLUMNS))
+
+
 def _with_reading(envelope: DataFrame) -> DataFrame:
     decoded = envelope.select(
         "topic", "partition", "offset", "timestamp",
         F.col("value").alias("payload_bytes"),
         codec.decode_utf8("value").alias("payload"),
     )
-    return decoded.withColumn("r", reading(F.col("payload")))
+    parsed = decoded.select("*", members_as_columns(F.col("payload")))
+    return parsed.select(
+        "topic", "partition", "offset", "timestamp", "payload_bytes", "payload",
+        reading(F.col("payload"), members_struct()).alias("r"),
+    )
 
 
 def parse_readings(envelope: DataFrame, dedupe: bool = True) -> DataFrame:
     """One reading per message: ``partition, offset, timestamp``, the seven
     reading fields and ``malformed``.
     """
-    source = distinct_messages(envelope) if dedupe else envelope
-    return _with_reading(source).select(
+    return _with_reading(_source(envelope, dedupe)).select(
         "partition", "offset", "timestamp",
         *[F.col(f"r.{name}").alias(name) for name in READING_FIELDS],
         F.col("r.malformed").alias("malformed"),
@@ -59,8 +70,7 @@ def classify_readings(envelope: DataFrame, dedupe: bool = True) -> DataFrame:
 
     One pass serves both the readings table and the quarantine.
     """
-    source = distinct_messages(envelope) if dedupe else envelope
-    with_r = _with_reading(source)
+    with_r = _with_reading(_source(envelope, dedupe))
     return with_r.select(
         "partition", "offset", "timestamp",
         *[F.col(f"r.{name}").alias(name) for name in READING_FIELDS],
@@ -87,6 +97,5 @@ def reading_rejects(envelope: DataFrame, dedupe: bool = True) -> DataFrame:
 
 def reading_field(envelope: DataFrame, field: str, dedupe: bool = True) -> DataFrame:
     """Message id, record time and one reading field, for windowed counts."""
-    source = distinct_messages(envelope) if dedupe else envelope
-    return _with_reading(source).select(
+    return _with_reading(_source(envelope, dedupe)).select(
         "topic", "partition", "offset", "timestamp", F.col(f"r.{field}").alias(field))

@@ -54,7 +54,7 @@ def text_to_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def messages_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The message topic decoded to text, one row per message."""
     env = tables.read_topic_log(spark, tables_dir, MESSAGE_LOG)
-    return messages.decode_messages(messages.distinct_messages(env))
+    return messages.decode_messages(messages.distinct_messages(env, ["value"]))
 
 
 def messages_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +66,8 @@ def messages_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def value_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Identical payloads per 30-second window of record time."""
     env = tables.read_topic_log(spark, tables_dir, MESSAGE_LOG)
-    decoded = messages.decoded_with_time(messages.distinct_messages(env))
+    decoded = messages.decoded_with_time(
+        messages.distinct_messages(env, ["timestamp", "value"]))
     return windows.window_counts(decoded, "value")
 
 

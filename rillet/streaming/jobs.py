@@ -142,9 +142,10 @@ def archive_topic(envelopes: DataFrame, output: str, checkpoint: str,
     _check_paths(output, checkpoint)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        decoded = messages.decode_messages(batch)
         ranges = sinks.key_ranges(batch)
-        sinks.land_new_rows(decoded, batch_id, output, schemas.MESSAGE_ID, ranges)
+        decoded = messages.decode_messages(messages.distinct_messages(batch, ["value"]))
+        sinks.land_new_rows(decoded, batch_id, output, schemas.MESSAGE_ID, ranges,
+                            distinct=True)
 
     query = sinks.for_each_batch(envelopes, land, checkpoint, trigger)
     return _finish(query, output, checkpoint, wait)
@@ -164,12 +165,13 @@ def land_telemetry(envelopes: DataFrame, readings_output: str, quarantine_output
 
     def land(batch: DataFrame, batch_id: int) -> None:
         ranges = sinks.key_ranges(batch, ["partition"])
-        classified = telemetry.classify_readings(batch, dedupe=False).persist()
+        classified = telemetry.classify_readings(batch).persist()
         try:
             sinks.land_new_rows(telemetry.good_readings(classified), batch_id,
-                                readings_output, key, ranges, ["partition"])
+                                readings_output, key, ranges, ["partition"], distinct=True)
             sinks.land_new_rows(telemetry.rejected_readings(classified), batch_id,
-                                quarantine_output, key, ranges, ["partition"])
+                                quarantine_output, key, ranges, ["partition"],
+                                distinct=True)
         finally:
             classified.unpersist()
 

@@ -158,16 +158,18 @@ def _range_filter(ranges: list, group_cols: Sequence[str], order_col: str):
 def land_new_rows(batch: DataFrame, batch_id: int, output: str,
                   key_cols: Sequence[str], ranges: list | None = None,
                   group_cols: Sequence[str] = ("topic", "partition"),
-                  order_col: str = "offset") -> None:
+                  order_col: str = "offset", distinct: bool = False) -> None:
     """Appends the rows of a batch whose key no earlier batch has landed.
 
-    ``ranges`` (from :func:`key_ranges`) limit the read of earlier batches to
-    files whose offsets overlap this batch. The batch is written to
+    Rows with equal keys must be copies of each other; pass ``distinct=True``
+    when the batch holds no copies already. ``ranges`` (from
+    :func:`key_ranges`) limit the read of earlier batches to files whose
+    offsets overlap this batch. The batch is written to
     ``<output>/batch=<batch_id>`` with overwrite, so a retried batch replaces
     its own earlier attempt.
     """
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates(list(key_cols))
+    fresh = batch if distinct else batch.distinct()
     if path_exists(spark, output):
         schema = StructType(list(batch.schema.fields)).add("batch", "long")
         earlier = (spark.read.schema(schema).parquet(output)
