@@ -27,14 +27,31 @@ DEFAULT_CONF = {
 }
 
 
+# Streaming state on local disk through RocksDB, for jobs whose state (many
+# distinct keys per window, or complete mode) does not fit in executor memory.
+# It must be chosen before a query's first start; the checkpoint keeps it.
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "rillet",
                   shuffle_partitions: int | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or get a session with UTC time and adaptive execution on."""
+                  conf: dict[str, str] | None = None,
+                  rocksdb_state: bool = False) -> SparkSession:
+    """Create or get a session with UTC time and adaptive execution on.
+
+    ``shuffle_partitions`` also fixes the number of state partitions of a
+    streaming query at its first start.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
+    if rocksdb_state:
+        settings.update(ROCKSDB_STATE)
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})

@@ -19,6 +19,27 @@ from rillet import schemas
 from rillet.streaming.sinks import apply_trigger
 
 KAFKA_FORMAT = "kafka"
+KAFKA_PROVIDER = "org.apache.spark.sql.kafka010.KafkaSourceProvider"
+KAFKA_PACKAGE = "org.apache.spark:spark-sql-kafka-0-10_2.13"
+
+
+def kafka_available(spark: SparkSession) -> bool:
+    """True when Spark's Kafka connector is on the session's classpath."""
+    jvm = spark.sparkContext._jvm
+    try:
+        jvm.java.lang.Class.forName(KAFKA_PROVIDER, False,
+                                    jvm.Thread.currentThread().getContextClassLoader())
+        return True
+    except Exception:
+        return False
+
+
+def require_kafka(spark: SparkSession) -> None:
+    """Raises a clear error when the Kafka connector is missing."""
+    if not kafka_available(spark):
+        raise RuntimeError(
+            f"Spark's Kafka connector is not on the classpath; start Spark with "
+            f"--packages {KAFKA_PACKAGE}:<spark version>")
 
 
 def kafka_options(bootstrap_servers: str, topic: str,
@@ -43,6 +64,7 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
     holds the offsets, so a restarted query resumes where it stopped. Needs
     the ``spark-sql-kafka-0-10`` package on the classpath.
     """
+    require_kafka(spark)
     return (spark.readStream.format(KAFKA_FORMAT)
             .options(**kafka_options(bootstrap_servers, topic, starting_offsets, extra))
             .load())
@@ -86,6 +108,7 @@ def as_envelope(messages: DataFrame, topic: str, time: Column | None = None,
 def publish_kafka(messages: DataFrame, bootstrap_servers: str, topic: str,
                   extra: dict[str, str] | None = None) -> None:
     """Writes ``key, value`` messages to a Kafka topic (at least once)."""
+    require_kafka(messages.sparkSession)
     (messages.select("key", "value").write.format(KAFKA_FORMAT)
      .option("kafka.bootstrap.servers", bootstrap_servers)
      .option("topic", topic).options(**(extra or {})).save())
@@ -116,6 +139,7 @@ def publish_kafka_stream(messages: DataFrame, bootstrap_servers: str, topic: str
                          checkpoint: str, trigger: dict | None = None,
                          extra: dict[str, str] | None = None) -> StreamingQuery:
     """Continuously writes ``key, value`` messages to a Kafka topic."""
+    require_kafka(messages.sparkSession)
     writer = (messages.select("key", "value").writeStream.format(KAFKA_FORMAT)
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("topic", topic).option("checkpointLocation", checkpoint)

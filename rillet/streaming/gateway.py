@@ -117,18 +117,40 @@ def _regex_quote(text: str) -> str:
     return "".join("\\" + c if c in ".^$*+?()[]{}|\\" else c for c in text)
 
 
-def send_partition(sender_factory: SenderFactory) -> Callable[[Iterable], None]:
-    """A ``foreachPartition`` function sending every row's ``value`` bytes."""
+def send_partition(sender_factory: SenderFactory, attempts: int = 3
+                   ) -> Callable[[Iterable], None]:
+    """A ``foreachPartition`` function sending every row's ``value`` bytes.
+
+    A failed send is retried on a fresh connection up to ``attempts`` times;
+    after that the task fails and Spark retries it, which may send earlier
+    payloads of the partition again (at-least-once delivery).
+    """
     def send(rows: Iterable) -> None:
         sender = sender_factory()
         try:
             for row in rows:
-                sender.send(bytes(row.value))
+                payload = bytes(row.value)
+                for attempt in range(1, attempts + 1):
+                    try:
+                        sender.send(payload)
+                        break
+                    except Exception:
+                        if attempt == attempts:
+                            raise
+                        _close_quietly(sender)
+                        sender = sender_factory()
         finally:
-            sender.close()
+            _close_quietly(sender)
     return send
 
 
+def _close_quietly(sender: Sender) -> None:
+    try:
+        sender.close()
+    except Exception:
+        pass
+
+
 def deliver_files(files: DataFrame, sent_output: str, rejects_output: str,
                   checkpoint: str, sender_factory: SenderFactory,
                   record_sep: str = gateway.WHITE_SPACE,

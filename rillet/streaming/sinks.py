@@ -51,6 +51,14 @@ def csv_append(df: DataFrame, output: str, checkpoint: str,
     return apply_trigger(writer, trigger).start()
 
 
+def console(df: DataFrame, output_mode: str = "append", trigger: dict | None = None,
+            num_rows: int = 20, truncate: bool = False) -> StreamingQuery:
+    """Starts printing every micro-batch of a stream on the driver's console."""
+    writer = (df.writeStream.format("console").outputMode(output_mode)
+              .option("numRows", num_rows).option("truncate", str(truncate).lower()))
+    return apply_trigger(writer, trigger).start()
+
+
 def read_csv_output(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
     """Reads a CSV sink folder back with its schema, empty strings kept."""
     df = (spark.read.schema(schema).options(**CSV_OPTIONS)
