@@ -89,3 +89,30 @@ def next_positions(read: DataFrame, group_id: str) -> DataFrame:
             .agg((F.max("offset") + 1).alias("offset"))
             .select(F.lit(group_id).alias("group_id"), "topic", "partition",
                     "offset", F.current_timestamp().alias("commit_time")))
+
+
+def log_end_offsets(envelopes: DataFrame) -> DataFrame:
+    """Next offset to be written per topic and partition: highest offset + 1.
+
+    ``max`` ignores copies, so no de-duplication is needed, and it runs as a
+    partial aggregate: the shuffle carries one row per task and partition.
+    """
+    return envelopes.groupBy("topic", "partition").agg(
+        (F.max("offset") + 1).alias("log_end_offset"))
+
+
+def consumer_lag(commits: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """How far every group is behind on every partition it has a position on.
+
+    Returns ``group_id, topic, partition, committed_offset, commit_time,
+    log_end_offset, lag`` with ``lag = log_end_offset - committed_offset``;
+    the log end is null (and so the lag) for a partition with no messages.
+    Both sides are aggregates with one row per partition (per group), so the
+    join is small whichever way Spark runs it.
+    """
+    current = latest_commits(commits).withColumnRenamed("offset", "committed_offset")
+    ends = log_end_offsets(envelopes)
+    return (current.join(ends, ["topic", "partition"], "left")
+            .select("group_id", "topic", "partition", "committed_offset", "commit_time",
+                    "log_end_offset",
+                    (F.col("log_end_offset") - F.col("committed_offset")).alias("lag")))

@@ -95,6 +95,12 @@ def messages_resume(spark: SparkSession, tables_dir: str,
     return positions.resume_group(commits, both_topics(spark, tables_dir), group_id)
 
 
+def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Committed position, log end and lag of every group on every partition."""
+    commits = tables.read_consumer_commits(spark, tables_dir)
+    return positions.consumer_lag(commits, both_topics(spark, tables_dir))
+
+
 # Telemetry ---------------------------------------------------------------
 
 def telemetry_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,3 +233,24 @@ SELECT group_id, topic, "partition",
 FROM consumer_commits
 GROUP BY group_id, topic, "partition"
 """
+
+CONSUMER_LAG_SQL = r"""
+WITH current AS (
+  SELECT group_id, topic, "partition",
+         arg_max("offset", commit_time) AS committed_offset,
+         max(commit_time) AS commit_time
+  FROM consumer_commits
+  GROUP BY group_id, topic, "partition"
+), logs AS (
+  SELECT topic, "partition", "offset" FROM message_log
+  UNION ALL
+  SELECT topic, "partition", "offset" FROM telemetry_log
+), ends AS (
+  SELECT topic, "partition", max("offset") + 1 AS log_end_offset
+  FROM logs GROUP BY topic, "partition"
+)
+SELECT c.group_id, c.topic, c."partition", c.committed_offset, c.commit_time,
+       e.log_end_offset, e.log_end_offset - c.committed_offset AS lag
+FROM current c
+LEFT JOIN ends e ON c.topic = e.topic AND c."partition" = e."partition"
+"""

@@ -35,6 +35,33 @@ def _topic_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return tables.stream_table(spark, tables_dir, name, schemas.ENVELOPE)
 
 
+# Routing bad rows aside -----------------------------------------------------------
+
+def _routed(spark: SparkSession, df: DataFrame, name: str, flag: str,
+            flagged_only: bool = False) -> DataFrame:
+    folder = new_scratch_dir(spark, name)
+    order = [c for c in df.columns if c != flag] + [flag]
+    sinks.route_aside(df.select(*order), folder, flag)
+    back = sinks.read_routed(spark, folder, df.select(*order).schema, flagged_only)
+    return back.select(*df.columns)
+
+
+def messages_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message topic decoded and landed; payloads that are not UTF-8 go to
+    a folder of their own (``error=invalid_utf8``)."""
+    return _routed(spark, batch.messages_decode(spark, tables_dir), "decoded", "error")
+
+
+def telemetry_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unreadable telemetry written to a quarantine, one folder per reason."""
+    return _routed(spark, batch.telemetry_rejects(spark, tables_dir), "quarantine", "reason")
+
+
+def gateway_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected gateway records written aside, one folder per reason."""
+    return _routed(spark, batch.gateway_rejects(spark, tables_dir), "rejects", "reason")
+
+
 # Publishing and commits ---------------------------------------------------------
 
 def _published(spark: SparkSession, msgs: DataFrame, topic: str) -> DataFrame:

@@ -107,6 +107,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+# Routing aside ----------------------------------------------------------------
+
+def route_aside(df: DataFrame, output: str, flag_col: str) -> None:
+    """Writes a table split by a flag column in one pass.
+
+    Rows whose flag is null land in the default folder and every flag value
+    (an error or reject reason) gets a folder of its own, so bad rows are kept
+    apart from good ones without a second pass over the data.
+    """
+    df.write.partitionBy(flag_col).parquet(output)
+
+
+def read_routed(spark: SparkSession, output: str, schema: StructType,
+                flagged_only: bool = False) -> DataFrame:
+    """Reads a table written by :func:`route_aside` in the schema's column order."""
+    df = spark.read.schema(schema).parquet(output)
+    flag = [f.name for f in schema.fields][-1]
+    if flagged_only:
+        df = df.filter(F.col(flag).isNotNull())
+    return df.select(*[f.name for f in schema.fields])
+
+
 # Complete mode --------------------------------------------------------------
 
 def complete_emissions(df: DataFrame, output: str, checkpoint: str,

@@ -137,3 +137,16 @@ def test_resume_group(spark, odd_dir):
     got = {(r.topic, r.partition, r.offset): r.value
            for r in streams.messages_resume(spark, odd_dir).collect()}
     assert got == expected
+
+
+def test_consumer_lag(spark, odd_dir):
+    latest = _latest(brute.rows(odd_dir, "consumer_commits"))
+    ends = {}
+    for r in brute.rows(odd_dir, "message_log") + brute.rows(odd_dir, "telemetry_log"):
+        k = (r["topic"], r["partition"])
+        ends[k] = max(ends.get(k, -1), r["offset"] + 1)
+    expected = {k: (c["offset"], ends.get(k[1:]), ends[k[1:]] - c["offset"]
+                    if k[1:] in ends else None) for k, c in latest.items()}
+    got = {(r.group_id, r.topic, r.partition): (r.committed_offset, r.log_end_offset, r.lag)
+           for r in batch.consumer_lag(spark, odd_dir).collect()}
+    assert got == expected

@@ -109,3 +109,15 @@ def test_scratch_folders_live_under_the_checkpoint_dir(spark):
 def test_rocksdb_state_setting_names_the_provider():
     assert ROCKSDB_STATE["spark.sql.streaming.stateStore.providerClass"].endswith(
         "RocksDBStateStoreProvider")
+
+
+def test_routed_jobs_keep_every_row_and_split_bad_ones(spark, odd_dir):
+    from rillet.plans import batch, streams
+
+    for routed, plain in [(streams.messages_decode, batch.messages_decode),
+                          (streams.telemetry_rejects, batch.telemetry_rejects),
+                          (streams.gateway_rejects, batch.gateway_rejects)]:
+        got = routed(spark, odd_dir)
+        want = plain(spark, odd_dir)
+        assert got.columns == want.columns
+        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
