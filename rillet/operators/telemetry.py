@@ -32,15 +32,16 @@ def _source(envelope: DataFrame, dedupe: bool) -> DataFrame:
             else envelope.select("topic", "partition", "offset", *_SOURCE_COLUMNS))
 
 
-def _with_reading(envelope: DataFrame) -> DataFrame:
+def _with_reading(envelope: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    extra = list(keep or [])
     decoded = envelope.select(
-        "topic", "partition", "offset", "timestamp",
+        "topic", "partition", "offset", "timestamp", *extra,
         F.col("value").alias("payload_bytes"),
         codec.decode_utf8("value").alias("payload"),
     )
     parsed = decoded.select("*", members_as_columns(F.col("payload")))
     return parsed.select(
-        "topic", "partition", "offset", "timestamp", "payload_bytes", "payload",
+        "topic", "partition", "offset", "timestamp", *extra, "payload_bytes", "payload",
         reading(F.col("payload"), members_struct()).alias("r"),
     )
 
@@ -95,7 +96,17 @@ def reading_rejects(envelope: DataFrame, dedupe: bool = True) -> DataFrame:
     return rejected_readings(classify_readings(envelope, dedupe))
 
 
-def reading_field(envelope: DataFrame, field: str, dedupe: bool = True) -> DataFrame:
-    """Message id, record time and one reading field, for windowed counts."""
-    return _with_reading(_source(envelope, dedupe)).select(
-        "topic", "partition", "offset", "timestamp", F.col(f"r.{field}").alias(field))
+def reading_field(envelope: DataFrame, field: str, dedupe: bool = True,
+                  keep: list[str] | None = None) -> DataFrame:
+    """Message id, record time and one reading field, for windowed counts.
+
+    ``keep`` names further input columns to carry along (such as a window).
+    """
+    extra = list(keep or [])
+    if dedupe:
+        source = distinct_messages(envelope, _SOURCE_COLUMNS + extra)
+    else:
+        source = envelope.select("topic", "partition", "offset", *_SOURCE_COLUMNS, *extra)
+    return _with_reading(source, extra).select(
+        "topic", "partition", "offset", "timestamp", *extra,
+        F.col(f"r.{field}").alias(field))

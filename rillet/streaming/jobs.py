@@ -23,7 +23,8 @@ from rillet.operators import messages, telemetry, words
 from rillet.operators.windows import WATERMARK, WINDOW
 from rillet.sources import topics
 from rillet.streaming import sinks
-from rillet.streaming.windowed import newest_window_first, windowed_count_stream
+from rillet.streaming.windowed import (count_in_windows, in_windows, newest_window_first,
+                                      windowed_count_stream)
 
 log = logging.getLogger(__name__)
 
@@ -76,10 +77,15 @@ def value_count_stream(envelopes: DataFrame, window: str = WINDOW,
 def reading_count_stream(envelopes: DataFrame, key: str = "Torque",
                          window: str = WINDOW, watermark: str | None = WATERMARK,
                          dedupe: bool = True) -> DataFrame:
-    """Telemetry readings per value of one reading field and window."""
-    readings = telemetry.reading_field(envelopes, key, dedupe=False)
-    return windowed_count_stream(readings, key, window=window, watermark=watermark,
-                                 dedupe_on=schemas.MESSAGE_ID if dedupe else None)
+    """Telemetry readings per value of one reading field and window.
+
+    Copies are dropped before the JSON parse, so the parse runs after the
+    de-duplication shuffle, spread over all its partitions.
+    """
+    windowed = in_windows(envelopes, window=window, watermark=watermark,
+                          dedupe_on=schemas.MESSAGE_ID if dedupe else None)
+    readings = telemetry.reading_field(windowed, key, dedupe=False, keep=["window"])
+    return count_in_windows(readings, key)
 
 
 def counts_to_csv(counts: DataFrame, output: str, checkpoint: str,

@@ -21,6 +21,34 @@ from pyspark.sql import functions as F
 from rillet.operators.windows import WATERMARK, WINDOW, flatten_window
 
 
+def in_windows(events: DataFrame, time_col: str = "timestamp", window: str = WINDOW,
+               watermark: str | None = WATERMARK,
+               dedupe_on: Sequence[str] | None = None) -> DataFrame:
+    """Adds the ``window`` column under a watermark and drops copies.
+
+    Copies share their record time and so their window; keying the
+    de-duplication on the window lets its state expire with the window.
+    """
+    stream = events
+    if watermark:
+        stream = stream.withWatermark(time_col, watermark)
+    stream = stream.withColumn("window", F.window(time_col, window))
+    if dedupe_on:
+        stream = stream.dropDuplicates(list(dedupe_on) + ["window"])
+    return stream
+
+
+def count_in_windows(stream: DataFrame, key: str | Column,
+                     key_name: str | None = None) -> DataFrame:
+    """Rows per key and ``window`` column, flattened to window_start/window_end."""
+    key_col = F.col(key) if isinstance(key, str) else key
+    name = key_name or (key if isinstance(key, str) else None)
+    if name:
+        key_col = key_col.alias(name)
+    counted = stream.groupBy(key_col, "window").agg(F.count(F.lit(1)).alias("count"))
+    return flatten_window(counted)
+
+
 def windowed_count_stream(events: DataFrame, key: str | Column,
                           time_col: str = "timestamp", window: str = WINDOW,
                           watermark: str | None = WATERMARK,
@@ -32,18 +60,8 @@ def windowed_count_stream(events: DataFrame, key: str | Column,
     ``dedupe_on`` names the columns that identify one input row (for a topic
     log: topic, partition, offset); copies are counted once.
     """
-    key_col = F.col(key) if isinstance(key, str) else key
-    name = key_name or (key if isinstance(key, str) else None)
-    if name:
-        key_col = key_col.alias(name)
-    stream = events
-    if watermark:
-        stream = stream.withWatermark(time_col, watermark)
-    stream = stream.withColumn("window", F.window(time_col, window))
-    if dedupe_on:
-        stream = stream.dropDuplicates(list(dedupe_on) + ["window"])
-    counted = stream.groupBy(key_col, "window").agg(F.count(F.lit(1)).alias("count"))
-    return flatten_window(counted)
+    stream = in_windows(events, time_col, window, watermark, dedupe_on)
+    return count_in_windows(stream, key, key_name)
 
 
 def newest_window_first(counts: DataFrame, key: str) -> DataFrame:
