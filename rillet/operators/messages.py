@@ -61,15 +61,19 @@ def invalid_messages(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.col("error").isNotNull())
 
 
-def to_messages(df: DataFrame, value_col: str, time_col: str) -> DataFrame:
+def to_messages(df: DataFrame, value_col: str, time_col: str | None = None) -> DataFrame:
     """Rows of a table as messages: ``key, value`` bytes.
 
     The key is the UTC second of ``time_col`` (``yyyy-MM-dd HH:mm:ssZ``) and
     the value the UTF-8 text of ``value_col``; a null value stays null.
+    Without a time column the key is the publishing time, which is the same
+    for every row of a micro-batch, so all of its messages share one key (and
+    one Kafka partition); pass a time column where that matters.
     """
     value = F.col(value_col)
+    time = F.col(time_col) if time_col else F.current_timestamp()
     return df.select(
-        codec.second_key_bytes(time_col).alias("key"),
+        codec.second_key_bytes(time).alias("key"),
         codec.encode_utf8(value.cast("string")).alias("value"),
     )
 

@@ -78,13 +78,15 @@ def word_count_any_space(files: DataFrame, content_col: str = "content") -> Data
 
 
 def text_to_messages(files: DataFrame, content_col: str = "content",
-                     time_col: str = "modified") -> DataFrame:
+                     time_col: str | None = "modified") -> DataFrame:
     """One message per non-blank word of each file: ``key, value`` bytes.
 
-    The key is the UTC second of the file's time column and the value the
-    UTF-8 bytes of the word, so a word that occurs n times gives n messages.
+    The key is the UTC second of the file's time column (or of the publishing
+    time when ``time_col`` is None) and the value the UTF-8 bytes of the
+    word, so a word that occurs n times gives n messages.
     """
+    time = F.col(time_col) if time_col else F.current_timestamp()
     return files.select(
-        codec.second_key_bytes(time_col).alias("key"),
+        codec.second_key_bytes(time).alias("key"),
         F.explode(text.split_on_white_space(content_col)).alias("word"),
     ).select("key", codec.encode_utf8("word").alias("value"))

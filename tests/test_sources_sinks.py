@@ -121,3 +121,29 @@ def test_routed_jobs_keep_every_row_and_split_bad_ones(spark, odd_dir):
         want = plain(spark, odd_dir)
         assert got.columns == want.columns
         assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_command_line_runs_a_pipeline(spark, odd_dir):
+    from rillet import cli
+
+    work = tempfile.mkdtemp(prefix="rillet-cli-")
+    landed = f"{work}/landed"
+    spark.read.parquet(f"{odd_dir}/message_log.parquet").write.parquet(landed)
+    cli.main(["value-counts", "--landed", landed, "--output", f"{work}/out",
+              "--checkpoint", f"{work}/ck"])
+    from rillet.plans import streams
+
+    got = sinks.read_csv_output(spark, f"{work}/out", streams.VALUE_COUNTS)
+    assert Counter(map(tuple, got.collect())) == \
+        Counter(map(tuple, streams.stream_value_counts(spark, odd_dir).collect()))
+    with pytest.raises(SystemExit):
+        cli.main(["value-counts", "--output", "x", "--checkpoint", "y"])
+
+
+def test_live_job_needs_the_kafka_connector(spark):
+    from rillet.streaming import jobs
+
+    if topics.kafka_available(spark):
+        pytest.skip("the Kafka connector is on the classpath")
+    with pytest.raises(RuntimeError, match="spark-sql-kafka"):
+        jobs.live_value_counts(spark, "broker:9092", "feed01", "/tmp/x-out", "/tmp/x-ck")
