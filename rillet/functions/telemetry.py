@@ -1,11 +1,14 @@
-"""Reading telemetry JSON against the declared reading schema.
+"""Column expressions for reading telemetry JSON against the declared schema.
 
 A payload is one JSON object whose members ``DeviceId``, ``LocalStamp``,
 ``Torque``, ``Power``, ``Pressure``, ``Temperature`` and ``Velocity`` (exact
-names) fill the reading; other members are ignored. The members are parsed
-as VARIANT so the kind of each JSON value stays visible: a quoted number or a
-number where a string belongs is a member of the wrong kind, which yields
-null and marks the payload malformed instead of being silently converted.
+names) fill the reading; other members are ignored. A member of the wrong
+kind (a quoted number, a number where a string belongs) yields null and marks
+the payload malformed instead of being silently converted.
+
+The measures are parsed as DOUBLE directly; the two string members are parsed
+as VARIANT, which keeps the kind of their JSON value visible.
+:mod:`rillet.operators.telemetry` assembles these expressions into a reading.
 """
 
 from __future__ import annotations
@@ -13,119 +16,83 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rillet.schemas import MEASURES, READING_FIELDS
+from rillet.schemas import MEASURES
 
 CORRUPT = "_corrupt_record"
-_MEMBERS_DDL = ", ".join(f"{name} VARIANT" for name in READING_FIELDS) + \
-    f", {CORRUPT} STRING"
-
-# JSON white space around a document.
-_JSON_OBJECT_START = r"\A[ \t\n\r]*\{"
-_JSON_OBJECT_END = r"\}[ \t\n\r]*\z"
-
-# LocalStamp: a date, alone or followed by T and a time of day.
-_LOCAL_STAMP = (r"^\d{4}-\d{2}-\d{2}"
-                r"(T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$")
 
-# Variant type names of JSON numbers.
-_NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
+# The parse: the two string members stay VARIANT so their JSON kind can be
+# checked; the measures are read as DOUBLE straight away.
+TYPED_DDL = ("DeviceId VARIANT, LocalStamp VARIANT, "
+             + ", ".join(f"{name} DOUBLE" for name in MEASURES)
+             + f", {CORRUPT} STRING")
+# Quoted numbers, "NaN" included, are members of the wrong kind: the measure
+# is null and the record is marked corrupt, while the other members are kept.
+TYPED_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "false"}
 
+# JSON white space around a document that must be an object.
+JSON_OBJECT_START = r"\A[ \t\n\r]*\{"
+JSON_OBJECT_END = r"\}[ \t\n\r]*\z"
 
-MEMBER_COLUMNS = READING_FIELDS + [CORRUPT]
+# LocalStamp: a date, alone or followed by T and a time of day.
+LOCAL_STAMP = (r"^\d{4}-\d{2}-\d{2}"
+               r"(T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$")
 
 
-def parse_members(text: Column) -> Column:
-    """The declared members of a JSON payload as VARIANT values.
+def parse_typed(text: Column) -> Column:
+    """The declared members with the measures as DOUBLE and the strings as VARIANT.
 
-    Undeclared members are skipped by the parser without being decoded. The
-    ``_corrupt_record`` field is set when the text is not a JSON object.
+    Undeclared members are skipped by the parser without being decoded.
+    ``_corrupt_record`` is set when the text is not a JSON object or when a
+    measure holds a value that is not a JSON number (that measure is null,
+    the others are kept).
     """
-    return F.from_json(text, _MEMBERS_DDL, {"columnNameOfCorruptRecord": CORRUPT})
+    return F.from_json(text, TYPED_DDL, TYPED_OPTIONS)
 
 
 def members_as_columns(text: Column) -> Column:
-    """Generator that adds the parsed members of each payload as columns.
+    """Generator that adds the typed members of each payload as columns.
 
     It yields exactly one row per input row. Parsing inside a generator makes
     the parse run once per message: the optimizer substitutes projected
     expressions into later filters and projections, which would otherwise
     repeat the JSON parse for every member a rule looks at.
     """
-    return F.inline(F.array(parse_members(text)))
+    return F.inline(F.array(parse_typed(text)))
 
 
-def members_struct() -> Column:
-    """The member columns added by :func:`members_as_columns`, as one struct."""
-    return F.struct(*[F.col(c) for c in MEMBER_COLUMNS])
+def is_braced(text: Column) -> Column:
+    """True when the text starts with ``{`` and ends with ``}`` (JSON white space aside)."""
+    return text.rlike(JSON_OBJECT_START) & text.rlike(JSON_OBJECT_END)
 
 
-def _kind(member: Column) -> Column:
-    return F.schema_of_variant(member)
+def is_json_text(text: Column) -> Column:
+    """True when the text is one well-formed JSON value (a full parse)."""
+    return F.try_parse_json(text).isNotNull()
 
 
-def _present(member: Column) -> Column:
-    """True when the member holds a non-null JSON value."""
-    return member.isNotNull() & (_kind(member) != "VOID")
+def member_kind(member: Column) -> Column:
+    """Type name of a VARIANT member's JSON value (STRING, BIGINT, DECIMAL(p,s),
+    DOUBLE, BOOLEAN, OBJECT<...>, ARRAY<...>, or VOID for null); null when absent."""
+    return F.schema_of_variant(member)
 
 
-def is_object_text(text: Column, members: Column) -> Column:
-    """True when the text is exactly one complete JSON object."""
-    return (members[CORRUPT].isNull()
-            & text.rlike(_JSON_OBJECT_START)
-            & text.rlike(_JSON_OBJECT_END))
+def is_present_kind(kind: Column) -> Column:
+    """True when a member holds a non-null value."""
+    return kind.isNotNull() & (kind != "VOID")
 
 
-def string_member(member: Column) -> tuple[Column, Column]:
-    """(value, wrong kind) of a member that must be a JSON string."""
-    is_string = _kind(member) == "STRING"
-    value = F.when(is_string, F.variant_get(member, "$", "string"))
-    return value, _present(member) & ~is_string
+def string_value(member: Column, kind: Column) -> Column:
+    """The text of a member that holds a JSON string (escapes resolved), else null."""
+    return F.when(kind == "STRING", F.variant_get(member, "$", "string"))
 
 
-def number_member(member: Column) -> tuple[Column, Column]:
-    """(value, wrong kind) of a member that must be a JSON number."""
-    is_number = _kind(member).rlike(_NUMBER_KIND)
-    value = F.when(is_number, F.variant_get(member, "$", "double"))
-    return value, _present(member) & ~is_number
+def is_wrong_string_kind(kind: Column) -> Column:
+    """True when a member that must be a string holds another kind of value."""
+    return is_present_kind(kind) & (kind != "STRING")
 
 
-def date_member(member: Column) -> tuple[Column, Column]:
-    """(value, wrong kind) of a member that must be a string starting with a date."""
-    text, wrong_kind = string_member(member)
-    date = F.when(text.rlike(_LOCAL_STAMP),
+def stamp_date(text: Column) -> Column:
+    """The date a LocalStamp text starts with; null unless the whole text is a
+    valid date, alone or followed by T and a time of day."""
+    return F.when(text.rlike(LOCAL_STAMP),
                   F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
-    return date, wrong_kind | (text.isNotNull() & date.isNull())
-
-
-def reading(text: Column, members: Column | None = None) -> Column:
-    """The reading of a decoded payload as a struct.
-
-    Fields: the seven reading members, ``malformed`` (the text is not one JSON
-    object, or a declared member holds a value of the wrong kind),
-    ``not_object`` and ``bad_field``. Empty or null text gives all nulls and
-    is not malformed. ``members`` is the payload's parse when it was already
-    made (see :func:`members_as_columns`).
-    """
-    if members is None:
-        members = parse_members(text)
-    has_text = text.isNotNull() & (text != "")
-    is_object = is_object_text(text, members)
-    not_object = has_text & ~is_object
-
-    device, device_bad = string_member(members["DeviceId"])
-    stamp, stamp_bad = date_member(members["LocalStamp"])
-    values = {"DeviceId": device, "LocalStamp": stamp}
-    bad = device_bad | stamp_bad
-    for name in MEASURES:
-        value, wrong = number_member(members[name])
-        values[name] = value
-        bad = bad | wrong
-    bad_field = F.coalesce(is_object & bad, F.lit(False))
-
-    fields = [F.when(is_object, values[name]).alias(name) for name in READING_FIELDS]
-    return F.struct(
-        *fields,
-        (not_object | bad_field).alias("malformed"),
-        not_object.alias("not_object"),
-        bad_field.alias("bad_field"),
-    )

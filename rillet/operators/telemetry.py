@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions import codec
-from rillet.functions.telemetry import members_as_columns, members_struct, reading
+from rillet.functions import telemetry as reading_fn
 from rillet.operators.messages import distinct_messages
-from rillet.schemas import READING_FIELDS
+from rillet.schemas import MEASURES, READING_FIELDS
 
 NULL_PAYLOAD = "null_payload"
 EMPTY_PAYLOAD = "empty_payload"
@@ -32,18 +32,77 @@ def _source(envelope: DataFrame, dedupe: bool) -> DataFrame:
             else envelope.select("topic", "partition", "offset", *_SOURCE_COLUMNS))
 
 
+def _kind_col(name: str) -> str:
+    return f"_kind_{name}"
+
+
 def _with_reading(envelope: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    extra = list(keep or [])
+    """Adds the reading of each payload as a struct column ``r``.
+
+    The payload is parsed once, in a generator, with the measures typed as
+    DOUBLE and the two string members as VARIANT. The later projections hold
+    only unconditional expressions, so each costly one (a kind check, a
+    conversion, a pattern) runs once per message. A second, full parse runs
+    only for the few records the typed parse marked corrupt, to tell a
+    well-formed object with a member of the wrong kind from a broken text.
+    """
+    base = ["topic", "partition", "offset", "timestamp", *(keep or []),
+            "payload_bytes", "payload"]
+    payload = F.col("payload")
+    corrupt = F.col(reading_fn.CORRUPT)
     decoded = envelope.select(
-        "topic", "partition", "offset", "timestamp", *extra,
+        "topic", "partition", "offset", "timestamp", *(keep or []),
         F.col("value").alias("payload_bytes"),
         codec.decode_utf8("value").alias("payload"),
     )
-    parsed = decoded.select("*", members_as_columns(F.col("payload")))
-    return parsed.select(
-        "topic", "partition", "offset", "timestamp", *extra, "payload_bytes", "payload",
-        reading(F.col("payload"), members_struct()).alias("r"),
+    parsed = decoded.select("*", reading_fn.members_as_columns(payload))
+    kinds = parsed.select(
+        *base, *MEASURES, "DeviceId", "LocalStamp",
+        corrupt.isNotNull().alias("_corrupt"),
+        reading_fn.is_braced(payload).alias("_braced"),
+        reading_fn.member_kind(F.col("DeviceId")).alias("_kind_device"),
+        reading_fn.member_kind(F.col("LocalStamp")).alias("_kind_stamp"),
+    )
+    device_kind, stamp_kind = F.col("_kind_device"), F.col("_kind_stamp")
+    typed = kinds.select(
+        *base, *MEASURES,
+        F.coalesce(F.col("_braced") & (~F.col("_corrupt")
+                                       | F.when(F.col("_corrupt"), reading_fn.is_json_text(payload))),
+                   F.lit(False)).alias("_object"),
+        F.col("_corrupt"),
+        reading_fn.string_value(F.col("DeviceId"), device_kind).alias("DeviceId"),
+        reading_fn.string_value(F.col("LocalStamp"), stamp_kind).alias("_stamp_text"),
+        (reading_fn.is_wrong_string_kind(device_kind)
+         | reading_fn.is_wrong_string_kind(stamp_kind)).alias("_wrong_kind"),
     )
+    dated = typed.select("*", reading_fn.stamp_date(F.col("_stamp_text")).alias("_stamp"))
+
+    is_object = F.col("_object")
+    has_text = payload.isNotNull() & (payload != "")
+    bad_stamp = F.col("_stamp_text").isNotNull() & F.col("_stamp").isNull()
+    bad_field = is_object & (F.col("_corrupt") | F.col("_wrong_kind") | bad_stamp)
+    not_object = has_text & ~is_object
+    values = {"DeviceId": F.col("DeviceId"), "LocalStamp": F.col("_stamp"),
+              **{m: F.col(m) for m in MEASURES}}
+    return dated.select(
+        *base,
+        F.struct(
+            *[F.when(is_object, values[name]).alias(name) for name in READING_FIELDS],
+            (not_object | bad_field).alias("malformed"),
+            not_object.alias("not_object"),
+            bad_field.alias("bad_field"),
+        ).alias("r"),
+    )
+
+
+def _evaluated_once(df: DataFrame) -> DataFrame:
+    """The same rows, passed through a one-row generator.
+
+    Filters on the result then stay above it: without it the optimizer would
+    rewrite a filter on a derived column into the expressions that derive it,
+    evaluating them again below the projection.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
 def parse_readings(envelope: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -72,12 +131,12 @@ def classify_readings(envelope: DataFrame, dedupe: bool = True) -> DataFrame:
     One pass serves both the readings table and the quarantine.
     """
     with_r = _with_reading(_source(envelope, dedupe))
-    return with_r.select(
+    return _evaluated_once(with_r.select(
         "partition", "offset", "timestamp",
         *[F.col(f"r.{name}").alias(name) for name in READING_FIELDS],
         reject_reason(F.col("payload_bytes"), F.col("payload"), F.col("r")).alias("reason"),
         "payload",
-    )
+    ))
 
 
 def good_readings(classified: DataFrame) -> DataFrame:

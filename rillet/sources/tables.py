@@ -49,16 +49,26 @@ def read_consumer_commits(spark: SparkSession, tables_dir: str,
     return read_table(spark, tables_dir, name, schemas.CONSUMER_COMMITS)
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  schema: StructType, max_files_per_trigger: int | None = None
                  ) -> DataFrame:
     """A named table of the folder read as a file stream.
 
-    The file source watches the whole folder and picks only the table's file,
-    so later files of the same name pattern are picked up as new deliveries.
+    A table written as a folder of part files is watched as that folder, so
+    every part file added later is a new delivery. A table kept as a single
+    file is watched through its parent folder with a filter on its name.
     """
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    path = table_path(tables_dir, name)
+    if _is_dir(spark, path):
+        return reader.option("recursiveFileLookup", "true").parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
