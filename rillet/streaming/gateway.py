@@ -59,6 +59,21 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hpath).toString()
 
 
+def _walk_files(fs, root):
+    """Every file below a folder, by listing folder after folder.
+
+    A plain listing per folder, rather than a recursive listing with block
+    locations, keeps the claim cheap when an inbox holds many small files.
+    """
+    folders = [root]
+    while folders:
+        for status in fs.listStatus(folders.pop()):
+            if status.isDirectory():
+                folders.append(status.getPath())
+            else:
+                yield status.getPath()
+
+
 def claim_files(spark: SparkSession, inbox: str, spool: str) -> int:
     """Moves every ``*.csv`` file of the inbox into a new claim folder of the spool.
 
@@ -70,18 +85,19 @@ def claim_files(spark: SparkSession, inbox: str, spool: str) -> int:
         return 0
     root_uri = fs.makeQualified(root).toString().rstrip("/")
     claim_dir = f"{spool.rstrip('/')}/claim={uuid.uuid4().hex}"
-    jvm = spark.sparkContext._jvm
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    made: set[str] = set()
     claimed = 0
-    files = fs.listFiles(root, True)
-    while files.hasNext():
-        status = files.next()
-        source = status.getPath()
-        if not source.getName().endswith(CSV_SUFFIX):
+    for source in _walk_files(fs, fs.makeQualified(root)):
+        name = source.getName()
+        if not name.endswith(CSV_SUFFIX):
             continue
         relative = source.toString()[len(root_uri) + 1:]
-        target = jvm.org.apache.hadoop.fs.Path(f"{claim_dir}/{relative}")
-        fs.mkdirs(target.getParent())
-        if fs.rename(source, target):
+        parent = f"{claim_dir}/{relative}".rsplit("/", 1)[0]
+        if parent not in made:
+            fs.mkdirs(new_path(parent))
+            made.add(parent)
+        if fs.rename(source, new_path(f"{parent}/{name}")):
             claimed += 1
     return claimed
 
