@@ -51,16 +51,6 @@ def decoded_with_time(envelope: DataFrame) -> DataFrame:
     )
 
 
-def valid_messages(decoded: DataFrame) -> DataFrame:
-    """Decoded messages whose payload was valid UTF-8 (or null)."""
-    return decoded.filter(F.col("error").isNull())
-
-
-def invalid_messages(decoded: DataFrame) -> DataFrame:
-    """Decoded messages routed aside because their payload was not UTF-8."""
-    return decoded.filter(F.col("error").isNotNull())
-
-
 def to_messages(df: DataFrame, value_col: str, time_col: str | None = None) -> DataFrame:
     """Rows of a table as messages: ``key, value`` bytes.
 

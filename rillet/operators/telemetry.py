@@ -32,10 +32,6 @@ def _source(envelope: DataFrame, dedupe: bool) -> DataFrame:
             else envelope.select("topic", "partition", "offset", *_SOURCE_COLUMNS))
 
 
-def _kind_col(name: str) -> str:
-    return f"_kind_{name}"
-
-
 def _with_reading(envelope: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Adds the reading of each payload as a struct column ``r``.
 

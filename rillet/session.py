@@ -11,7 +11,6 @@ setting gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -104,9 +103,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def ensure_local_dir(path: str) -> str:
-    """Create a folder on the local file system (for tests and local runs)."""
-    os.makedirs(local_path(path), exist_ok=True)
-    return path

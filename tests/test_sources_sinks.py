@@ -58,6 +58,8 @@ def test_kafka_options_and_missing_connector(spark):
     messages = spark.createDataFrame([(b"k", b"v")], "key binary, value binary")
     with pytest.raises(RuntimeError, match="spark-sql-kafka"):
         topics.publish_kafka(messages, "broker:9092", "feed01")
+    with pytest.raises(RuntimeError, match="spark-sql-kafka"):
+        topics.publish_kafka_stream(messages, "broker:9092", "feed01", "/tmp/unused-ck")
 
 
 def test_folder_topic_round_trip(spark):
