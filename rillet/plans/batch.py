@@ -13,6 +13,14 @@ from rillet.operators import gateway, messages, positions, telemetry, windows, w
 from rillet.session import use_utc
 from rillet.sources import tables
 
+def _text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.spread_small_input(tables.read_text_files(spark, tables_dir))
+
+
+def _drop_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.spread_small_input(tables.read_drop_files(spark, tables_dir))
+
+
 MESSAGE_LOG = "message_log"
 TELEMETRY_LOG = "telemetry_log"
 RESUME_GROUP = "ops-board"
@@ -22,31 +30,31 @@ RESUME_GROUP = "ops-board"
 
 def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of every text file with its path and line number."""
-    return words.text_lines(tables.read_text_files(spark, tables_dir))
+    return words.text_lines(_text_files(spark, tables_dir))
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word frequencies of the text files split on single spaces, highest first."""
-    files = tables.read_text_files(spark, tables_dir)
+    files = _text_files(spark, tables_dir)
     return words.word_count(words.file_lines(files))
 
 
 def word_count_top20(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty most frequent single-space words of the text files."""
-    files = tables.read_text_files(spark, tables_dir)
+    files = _text_files(spark, tables_dir)
     tokens = words.space_tokens(words.file_lines(files))
     return words.top_words(words.count_words(tokens), 20)
 
 
 def word_count_any_space(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word frequencies of the text files split on any white space."""
-    return words.word_count_any_space(tables.read_text_files(spark, tables_dir))
+    return words.word_count_any_space(_text_files(spark, tables_dir))
 
 
 def text_to_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One message per non-blank word, keyed by the file's modification second."""
     use_utc(spark)
-    return words.text_to_messages(tables.read_text_files(spark, tables_dir))
+    return words.text_to_messages(_text_files(spark, tables_dir))
 
 
 # Messages ----------------------------------------------------------------
@@ -130,19 +138,19 @@ def device_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gateway_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """JSON messages of the records of dropped CSV files."""
     use_utc(spark)
-    return gateway.gateway_messages(tables.read_drop_files(spark, tables_dir))
+    return gateway.gateway_messages(_drop_files(spark, tables_dir))
 
 
 def gateway_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of dropped CSV files that cannot become messages."""
     use_utc(spark)
-    return gateway.gateway_rejects(tables.read_drop_files(spark, tables_dir))
+    return gateway.gateway_rejects(_drop_files(spark, tables_dir))
 
 
 def gateway_messages_by_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The gateway with records separated by line breaks only."""
     use_utc(spark)
-    return gateway.gateway_messages(tables.read_drop_files(spark, tables_dir),
+    return gateway.gateway_messages(_drop_files(spark, tables_dir),
                                     gateway.LINE)
 
 
