@@ -283,3 +283,27 @@ def test_stream_plans_keep_state_bounded(spark, odd_dir, name):
     plan = counts._jdf.queryExecution().logical().toString()
     assert "EventTimeWatermark" in plan
     assert "Deduplicate" in plan
+
+
+def test_restarts_of_word_stream_and_landing_add_nothing(spark, small_dir):
+    work = _work()
+
+    def words_run():
+        texts = tables.stream_table(spark, small_dir, "text_files", schemas.TEXT_FILES)
+        jobs.words_to_topic(texts, f"{work}/topic", f"{work}/publish-ck")
+        jobs.word_counts_to_csv(topics.read_folder_topic_stream(spark, f"{work}/topic"),
+                                f"{work}/counts", f"{work}/count-ck")
+        return Counter(map(tuple, sinks.read_csv_output(
+            spark, f"{work}/counts", streams.VALUE_COUNTS).collect()))
+
+    def landing_run():
+        source = tables.stream_table(spark, small_dir, batch.TELEMETRY_LOG, schemas.ENVELOPE)
+        jobs.land_telemetry(source, f"{work}/readings", f"{work}/quarantine", f"{work}/land-ck")
+        return (sinks.read_landed(spark, f"{work}/readings", streams.readings_schema()).count(),
+                spark.read.parquet(f"{work}/quarantine").count())
+
+    first_words, first_landing = words_run(), landing_run()
+    assert words_run() == first_words
+    assert landing_run() == first_landing
+    assert sum(first_landing) == len(brute.distinct_messages(
+        brute.rows(small_dir, "telemetry_log")))
