@@ -117,6 +117,11 @@ def _load(spec: str):
 
 
 def gateway(spark: SparkSession, args) -> None:
+    if args.serve:
+        query = gateway_stream.serve_gateway(spark, args.inbox, args.work, _load(args.sender),
+                                             args.serve, args.record_sep)
+        query.awaitTermination()
+        return
     run = gateway_stream.run_gateway(spark, args.inbox, args.work, _load(args.sender),
                                      args.record_sep)
     print(f"{run.input_rows} files sent")
@@ -171,6 +176,8 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--work", required=True, help="spool, archive, logs and checkpoint")
     p.add_argument("--sender", required=True, help="module:callable returning a sender")
     p.add_argument("--record-sep", default="white_space", choices=["white_space", "line"])
+    p.add_argument("--serve", metavar="INTERVAL",
+                   help="keep running, a trigger every INTERVAL (e.g. '1 second')")
     p.set_defaults(run=gateway)
 
     p = sub.add_parser("resume", help="read a consumer group's messages and commit")

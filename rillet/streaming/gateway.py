@@ -27,6 +27,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from rillet.operators import gateway
 from rillet.streaming import sinks
@@ -194,20 +195,68 @@ def deliver_files(files: DataFrame, sent_output: str, rejects_output: str,
 
 def run_gateway(spark: SparkSession, inbox: str, work: str,
                 sender_factory: SenderFactory,
-                record_sep: str = gateway.WHITE_SPACE) -> StreamRun:
+                record_sep: str = gateway.WHITE_SPACE,
+                max_files_per_trigger: int | None = None) -> StreamRun:
     """One pass of the gateway: claim new inbox files, then send all claimed ones.
 
     ``work`` holds the spool, the archive, the sent log, the rejects and the
-    checkpoint; it must lie outside the inbox. Call it again (or on a timer)
-    to pick up later drops; every call resumes from the checkpoint.
+    checkpoint; it must lie outside the inbox. Call it again to pick up later
+    drops (or use :func:`serve_gateway`); every call resumes from the
+    checkpoint.
     """
     spool, archive = f"{work}/spool", f"{work}/archive"
     claim_files(spark, inbox, spool)
-    stream = watch_spool(spark, spool, archive, inbox)
+    stream = watch_spool(spark, spool, archive, inbox, max_files_per_trigger)
     return deliver_files(stream, f"{work}/sent", f"{work}/rejects",
                          f"{work}/checkpoint", sender_factory, record_sep)
 
 
+class _ClaimAfterTrigger(StreamingQueryListener):
+    """Claims new inbox files after every trigger of one query."""
+
+    def __init__(self, spark: SparkSession, inbox: str, spool: str):
+        self.spark, self.inbox, self.spool = spark, inbox, spool
+        self.query_id = None
+
+    def _claim(self, query_id) -> None:
+        if self.query_id is not None and str(query_id) == self.query_id:
+            claim_files(self.spark, self.inbox, self.spool)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self._claim(event.progress.id)
+
+    def onQueryIdle(self, event) -> None:
+        self._claim(event.id)
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+
+def serve_gateway(spark: SparkSession, inbox: str, work: str,
+                  sender_factory: SenderFactory, interval: str = "1 second",
+                  record_sep: str = gateway.WHITE_SPACE,
+                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Runs the gateway continuously: a trigger every ``interval``.
+
+    After every trigger the driver claims the files dropped since, so the
+    next trigger sends them. Returns the running query; stop it with
+    ``query.stop()`` and start it again on the same ``work`` folder to resume.
+    """
+    spool, archive = f"{work}/spool", f"{work}/archive"
+    claim_files(spark, inbox, spool)
+    listener = _ClaimAfterTrigger(spark, inbox, spool)
+    spark.streams.addListener(listener)
+    stream = watch_spool(spark, spool, archive, inbox, max_files_per_trigger)
+    run = deliver_files(stream, f"{work}/sent", f"{work}/rejects", f"{work}/checkpoint",
+                        sender_factory, record_sep, trigger={"processingTime": interval},
+                        wait=False)
+    listener.query_id = str(run.query.id)
+    return run.query
+
+
 def read_sent(spark: SparkSession, work: str) -> DataFrame:
     """The log of sent records of a gateway: ``source_file, arrived, record_no, payload``."""
     return spark.read.parquet(f"{work}/sent").drop("batch")

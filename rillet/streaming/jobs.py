@@ -36,6 +36,7 @@ class StreamRun:
     output: str
     checkpoint: str
     progress: list[dict] = field(default_factory=list)
+    query: StreamingQuery | None = None
 
     @property
     def rows_dropped_by_watermark(self) -> int:
@@ -54,7 +55,7 @@ def _check_paths(output: str, checkpoint: str) -> None:
 
 def _finish(query: StreamingQuery, output: str, checkpoint: str,
             wait: bool) -> StreamRun:
-    run = StreamRun(output, checkpoint)
+    run = StreamRun(output, checkpoint, query=query)
     if wait:
         run.progress = sinks.run_to_end(query)
         log.info("stream %s: %d input rows, %d dropped as late", output,

@@ -307,3 +307,28 @@ def test_restarts_of_word_stream_and_landing_add_nothing(spark, small_dir):
     assert landing_run() == first_landing
     assert sum(first_landing) == len(brute.distinct_messages(
         brute.rows(small_dir, "telemetry_log")))
+
+
+def test_gateway_serves_continuously(spark):
+    import time
+
+    work = _work()
+    inbox, received = f"{work}/inbox", f"{work}/received"
+    os.makedirs(inbox)
+    t1 = dt.datetime(2026, 3, 2, 10, 0, tzinfo=dt.timezone.utc)
+    _drop(inbox, "st1/a.csv", "2026-03-02T09:59:00,1", t1)
+    query = gateway_stream.serve_gateway(spark, inbox, f"{work}/gw",
+                                         lambda: _Receiver(received), interval="1 second")
+    try:
+        def sent():
+            if not os.path.exists(f"{work}/gw/sent"):
+                return []
+            return sorted(json.loads(r.payload)["value"]
+                          for r in gateway_stream.read_sent(spark, f"{work}/gw").collect())
+        _drop(inbox, "st2/b.csv", "2026-03-02T10:00:00,2", t1)
+        deadline = time.time() + 90
+        while sent() != ["1", "2"] and time.time() < deadline:
+            time.sleep(1)
+        assert sent() == ["1", "2"]
+    finally:
+        query.stop()
