@@ -66,10 +66,25 @@ def is_braced(text: Column) -> Column:
 
 
 def is_json_text(text: Column) -> Column:
-    """True when the text is one well-formed JSON value (a full parse)."""
+    """True when the text starts with one well-formed JSON value (a full parse)."""
     return F.try_parse_json(text).isNotNull()
 
 
+def has_no_trailing_text(text: Column) -> Column:
+    """True unless text follows the first JSON value of a braced text.
+
+    A parser stops after the first value of a document, so ``{"a":1} x}``
+    would pass as an object. Inside an array a value must be followed by a
+    comma or the closing bracket, so the text is checked as the first of two
+    array elements. Text with trailing content ending in ``}`` holds at
+    least two closing braces; texts with fewer skip the check.
+    """
+    closing = F.length(text) - F.length(F.replace(text, F.lit("}"), F.lit("")))
+    wrapped = F.concat(F.lit("["), text, F.lit(",0]"))
+    return F.when(closing <= 1, F.lit(True)).otherwise(
+        F.coalesce(F.json_array_length(wrapped) == 2, F.lit(False)))
+
+
 def member_kind(member: Column) -> Column:
     """Type name of a VARIANT member's JSON value (STRING, BIGINT, DECIMAL(p,s),
     DOUBLE, BOOLEAN, OBJECT<...>, ARRAY<...>, or VOID for null); null when absent."""

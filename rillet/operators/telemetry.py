@@ -55,7 +55,8 @@ def _with_reading(envelope: DataFrame, keep: list[str] | None = None) -> DataFra
     kinds = parsed.select(
         *base, *MEASURES, "DeviceId", "LocalStamp",
         corrupt.isNotNull().alias("_corrupt"),
-        reading_fn.is_braced(payload).alias("_braced"),
+        (reading_fn.is_braced(payload)
+         & reading_fn.has_no_trailing_text(payload)).alias("_braced"),
         reading_fn.member_kind(F.col("DeviceId")).alias("_kind_device"),
         reading_fn.member_kind(F.col("LocalStamp")).alias("_kind_stamp"),
     )

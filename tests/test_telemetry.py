@@ -35,6 +35,11 @@ CASES = [
     (b"{bad", {}, True, "not_json_object"),
     (b'[{"Torque":1}]', {}, True, "not_json_object"),
     (b'{"Torque":1} x', {}, True, "not_json_object"),
+    (b'{"Torque":1} x}', {}, True, "not_json_object"),
+    (b'{"Torque":1}}', {}, True, "not_json_object"),
+    (b'{"Torque":"1"} {"a":1}', {}, True, "not_json_object"),
+    (b'{"Diag":{"x":[1,{}]},"Torque":1}', {"Torque": 1.0}, False, None),
+    (b'{"Torque":{"x":1},"Power":2}', {"Power": 2.0}, True, "bad_field"),
     (b'{"DeviceId":"RL\xff01","Torque":3}', {"DeviceId": "RL�01", "Torque": 3.0},
      False, "invalid_utf8"),
     (b"", {}, False, "empty_payload"),
