@@ -185,7 +185,8 @@ def parse_record_time(text: str, sep: str):
         return None
     if zone and zone != "Z":
         hours, minutes = int(zone[1:3]), int(zone[4:6])
-        if hours > 18:
+        # Offsets run from -18:00 to +18:00 with minutes below 60.
+        if minutes > 59 or hours * 60 + minutes > 18 * 60:
             return None
         sign = 1 if zone[0] == "+" else -1
         t -= sign * dt.timedelta(hours=hours, minutes=minutes)

@@ -31,6 +31,9 @@ RECORD_CASES = [
     ("2024-01-01T24:00:00,5", "bad_timestamp"),
     ("2024-01-01T10:20:60,5", "bad_timestamp"),
     ("2024-01-01T10:20:30", "missing_value"),
+    ("2024-01-01T10:20:30+05:75,5", "bad_timestamp"),
+    ("2024-01-01T10:20:30+18:30,5", "bad_timestamp"),
+    ("2024-01-01T10:20:30-18:00,5", {"timestamp": "2024-01-02T04:20:30", "value": "5"}),
 ]
 
 
