@@ -61,6 +61,8 @@ def console(df: DataFrame, output_mode: str = "append", trigger: dict | None = N
 
 def read_csv_output(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
     """Reads a CSV sink folder back with its schema, empty strings kept."""
+    if not path_exists(spark, output):
+        return spark.createDataFrame([], schema)
     df = (spark.read.schema(schema).options(**CSV_OPTIONS)
           .option("multiLine", "true").option("emptyValue", _EMPTY_MARKER)
           .csv(output))
@@ -212,6 +214,8 @@ def land_new_rows(batch: DataFrame, batch_id: int, output: str,
 
 def read_landed(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
     """Rows of a landed table, without its batch bookkeeping column."""
+    if not path_exists(spark, output):
+        return spark.createDataFrame([], schema)
     full = StructType(list(schema.fields)).add("batch", "long")
     return spark.read.schema(full).parquet(output).drop("batch")
 

@@ -149,3 +149,12 @@ def test_live_job_needs_the_kafka_connector(spark):
         pytest.skip("the Kafka connector is on the classpath")
     with pytest.raises(RuntimeError, match="spark-sql-kafka"):
         jobs.live_value_counts(spark, "broker:9092", "feed01", "/tmp/x-out", "/tmp/x-ck")
+
+
+def test_reading_back_a_sink_that_never_wrote(spark):
+    from rillet.plans import streams
+
+    missing = tempfile.mkdtemp(prefix="rillet-empty-") + "/never"
+    assert sinks.read_csv_output(spark, missing, streams.VALUE_COUNTS).count() == 0
+    assert sinks.read_landed(spark, missing, streams.DECODED).columns == \
+        [f.name for f in streams.DECODED.fields]
