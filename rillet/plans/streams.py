@@ -155,6 +155,15 @@ def readings_schema() -> schemas.T.StructType:
         + list(schemas.READING.fields))
 
 
+QUARANTINE = schemas.T.StructType([
+    schemas.T.StructField("partition", schemas.T.IntegerType()),
+    schemas.T.StructField("offset", schemas.T.LongType()),
+    schemas.T.StructField("timestamp", schemas.T.TimestampType()),
+    schemas.T.StructField("reason", schemas.T.StringType()),
+    schemas.T.StructField("payload", schemas.T.StringType()),
+])
+
+
 def stream_telemetry_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The telemetry topic parsed into a readings table (rejects quarantined)."""
     work = new_scratch_dir(spark, "telemetry-landing")

@@ -194,11 +194,16 @@ def land_new_rows(batch: DataFrame, batch_id: int, output: str,
     """Appends the rows of a batch whose key no earlier batch has landed.
 
     Rows with equal keys must be copies of each other; pass ``distinct=True``
-    when the batch holds no copies already. ``ranges`` (from
-    :func:`key_ranges`) limit the read of earlier batches to files whose
-    offsets overlap this batch. The batch is written to
-    ``<output>/batch=<batch_id>`` with overwrite, so a retried batch replaces
-    its own earlier attempt.
+    when the batch holds no copies already.
+
+    Each batch is written to ``<output>/batch=<batch_id>`` with overwrite, so
+    a retried batch replaces its own earlier attempt. Inside it the rows are
+    range-partitioned by group and offset (a hot Kafka partition is split
+    over several tasks) and stored in one folder per group, so every file
+    covers a narrow offset range of one partition. ``ranges`` (from
+    :func:`key_ranges`) then prune the read of earlier batches to the
+    partition folders of this batch and, through the files' offset
+    statistics, to the files whose offsets overlap it.
     """
     spark = batch.sparkSession
     fresh = batch if distinct else batch.distinct()
@@ -209,7 +214,10 @@ def land_new_rows(batch: DataFrame, batch_id: int, output: str,
         if ranges:
             earlier = earlier.filter(_range_filter(ranges, group_cols, order_col))
         fresh = fresh.join(earlier.select(*key_cols), list(key_cols), "left_anti")
-    fresh.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (fresh.repartitionByRange(tasks, *group_cols, order_col)
+     .write.mode("overwrite").partitionBy(*group_cols)
+     .parquet(f"{output}/batch={batch_id}"))
 
 
 def read_landed(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
@@ -217,7 +225,7 @@ def read_landed(spark: SparkSession, output: str, schema: StructType) -> DataFra
     if not path_exists(spark, output):
         return spark.createDataFrame([], schema)
     full = StructType(list(schema.fields)).add("batch", "long")
-    return spark.read.schema(full).parquet(output).drop("batch")
+    return spark.read.schema(full).parquet(output).select(*[f.name for f in schema.fields])
 
 
 def for_each_batch(df: DataFrame, handler: Callable[[DataFrame, int], None],

@@ -200,7 +200,7 @@ def test_telemetry_landing_splits_readings_and_quarantine(spark, odd_dir):
     source = tables.stream_table(spark, odd_dir, batch.TELEMETRY_LOG, schemas.ENVELOPE)
     jobs.land_telemetry(source, f"{work}/readings", f"{work}/quarantine", f"{work}/checkpoint")
     readings = sinks.read_landed(spark, f"{work}/readings", streams.readings_schema())
-    quarantine = spark.read.parquet(f"{work}/quarantine").drop("batch")
+    quarantine = sinks.read_landed(spark, f"{work}/quarantine", streams.QUARANTINE)
     rejects = batch.telemetry_rejects(spark, odd_dir)
     assert Counter(map(tuple, quarantine.collect())) == Counter(map(tuple, rejects.collect()))
     good = batch.telemetry_parse(spark, odd_dir).join(
@@ -300,7 +300,7 @@ def test_restarts_of_word_stream_and_landing_add_nothing(spark, small_dir):
         source = tables.stream_table(spark, small_dir, batch.TELEMETRY_LOG, schemas.ENVELOPE)
         jobs.land_telemetry(source, f"{work}/readings", f"{work}/quarantine", f"{work}/land-ck")
         return (sinks.read_landed(spark, f"{work}/readings", streams.readings_schema()).count(),
-                spark.read.parquet(f"{work}/quarantine").count())
+                sinks.read_landed(spark, f"{work}/quarantine", streams.QUARANTINE).count())
 
     first_words, first_landing = words_run(), landing_run()
     assert words_run() == first_words
