@@ -8,6 +8,7 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from rillet import schemas
 from rillet.operators import words
@@ -158,3 +159,44 @@ def test_reading_back_a_sink_that_never_wrote(spark):
     assert sinks.read_csv_output(spark, missing, streams.VALUE_COUNTS).count() == 0
     assert sinks.read_landed(spark, missing, streams.DECODED).columns == \
         [f.name for f in streams.DECODED.fields]
+
+
+def test_command_line_subcommands(spark, small_dir):
+    from rillet import cli
+    from rillet.operators import positions
+    from rillet.plans import batch, streams
+
+    work = tempfile.mkdtemp(prefix="rillet-cli-")
+    texts = f"{work}/texts"
+    os.makedirs(texts)
+    with open(f"{texts}/a.txt", "w") as f:
+        f.write("b a b\n")
+    cli.main(["word-count", "--folder", texts, "--output", f"{work}/wc"])
+    assert {(r.word, r["count"]) for r in spark.read.parquet(f"{work}/wc").collect()} == \
+        {("a", 1), ("b", 2)}
+
+    for name in ("message_log", "telemetry_log"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{work}/{name}")
+    cli.main(["archive", "--landed", f"{work}/message_log", "--output", f"{work}/archive",
+              "--checkpoint", f"{work}/archive-ck"])
+    archived = sinks.read_landed(spark, f"{work}/archive", streams.DECODED)
+    assert Counter(map(tuple, archived.collect())) == \
+        Counter(map(tuple, batch.messages_decode(spark, small_dir).collect()))
+
+    cli.main(["telemetry-landing", "--landed", f"{work}/telemetry_log",
+              "--readings", f"{work}/readings", "--quarantine", f"{work}/quarantine",
+              "--checkpoint", f"{work}/landing-ck"])
+    quarantine = sinks.read_landed(spark, f"{work}/quarantine", streams.QUARANTINE)
+    assert Counter(map(tuple, quarantine.collect())) == \
+        Counter(map(tuple, batch.telemetry_rejects(spark, small_dir).collect()))
+
+    cli.main(["resume", "--tables", small_dir, "--group", "ops-board",
+              "--output", f"{work}/resumed", "--positions", f"{work}/positions"])
+    resumed = spark.read.parquet(f"{work}/resumed")
+    assert resumed.count() == batch.messages_resume(spark, small_dir).count()
+    committed = {(r.topic, r.partition): r.offset
+                 for r in positions.read_positions(spark, f"{work}/positions").collect()}
+    ends = {(r.topic, r.partition): r.offset
+            for r in resumed.groupBy("topic", "partition").agg(
+                (F.max("offset") + 1).alias("offset")).collect()}
+    assert committed == ends
