@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet import schemas
-from rillet.streaming.sinks import apply_trigger
+from rillet.streaming.sinks import start
 
 KAFKA_FORMAT = "kafka"
 KAFKA_PROVIDER = "org.apache.spark.sql.kafka010.KafkaSourceProvider"
@@ -132,7 +132,7 @@ def publish_folder_stream(messages: DataFrame, folder: str, checkpoint: str,
     rows = as_envelope(messages, topic, time, partitions)
     writer = (rows.writeStream.format("parquet").option("path", folder)
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    return apply_trigger(writer, trigger).start()
+    return start(writer, rows, trigger)
 
 
 def publish_kafka_stream(messages: DataFrame, bootstrap_servers: str, topic: str,
@@ -144,4 +144,4 @@ def publish_kafka_stream(messages: DataFrame, bootstrap_servers: str, topic: str
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("topic", topic).option("checkpointLocation", checkpoint)
               .options(**(extra or {})))
-    return apply_trigger(writer, trigger).start()
+    return start(writer, messages, trigger)

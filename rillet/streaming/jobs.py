@@ -89,44 +89,52 @@ def reading_count_stream(envelopes: DataFrame, key: str = "Torque",
 
 
 def counts_to_csv(counts: DataFrame, output: str, checkpoint: str,
-                  trigger: dict | None = None, wait: bool = True) -> StreamRun:
-    """Appends closed windows of a windowed count to headerless CSV files."""
+                  trigger: dict | None = None, wait: bool = True,
+                  state_partitions: int | None = None) -> StreamRun:
+    """Appends closed windows of a windowed count to headerless CSV files.
+
+    ``state_partitions`` fixes the number of state partitions at the first
+    start (default: the session's shuffle partitions, capped at the cores).
+    """
     _check_paths(output, checkpoint)
-    query = sinks.csv_append(counts, output, checkpoint, trigger)
+    query = sinks.csv_append(counts, output, checkpoint, trigger,
+                             state_partitions=state_partitions)
     return _finish(query, output, checkpoint, wait)
 
 
 def value_counts_to_csv(envelopes: DataFrame, output: str, checkpoint: str,
                         trigger: dict | None = None, dedupe: bool = True,
-                        wait: bool = True) -> StreamRun:
+                        wait: bool = True, state_partitions: int | None = None) -> StreamRun:
     """The windowed payload count: closed 30-second windows appended to CSV."""
     return counts_to_csv(value_count_stream(envelopes, dedupe=dedupe),
-                         output, checkpoint, trigger, wait)
+                         output, checkpoint, trigger, wait, state_partitions)
 
 
 def torque_counts_to_csv(envelopes: DataFrame, output: str, checkpoint: str,
                          trigger: dict | None = None, dedupe: bool = True,
-                         wait: bool = True) -> StreamRun:
+                         wait: bool = True, state_partitions: int | None = None) -> StreamRun:
     """The telemetry count: readings per exact Torque and closed window, to CSV."""
     return counts_to_csv(reading_count_stream(envelopes, "Torque", dedupe=dedupe),
-                         output, checkpoint, trigger, wait)
+                         output, checkpoint, trigger, wait, state_partitions)
 
 
 def value_counts_complete(envelopes: DataFrame, output: str, checkpoint: str,
-                          trigger: dict | None = None, wait: bool = True) -> StreamRun:
+                          trigger: dict | None = None, wait: bool = True,
+                          state_partitions: int | None = None) -> StreamRun:
     """Payload counts per window re-emitted in full after every batch.
 
     Without a watermark no window state is ever evicted, so late rows keep
-    counting; each emission is ordered newest window first.
+    counting, and the de-duplication of copies keeps one key per message;
+    each emission is ordered newest window first.
     """
     _check_paths(output, checkpoint)
     counts = newest_window_first(value_count_stream(envelopes, watermark=None), "value")
-    query = sinks.complete_emissions(counts, output, checkpoint, trigger)
+    query = sinks.complete_emissions(counts, output, checkpoint, trigger, state_partitions)
     return _finish(query, output, checkpoint, wait)
 
 
 def live_value_counts(spark, bootstrap_servers: str, topic: str, output: str,
-                      checkpoint: str) -> StreamingQuery:
+                      checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
     """The deployed payload count: a Kafka subscription from the newest offset,
     a batch every 30 seconds of processing time, closed windows to CSV.
 
@@ -137,7 +145,8 @@ def live_value_counts(spark, bootstrap_servers: str, topic: str, output: str,
     source = topics.read_kafka_stream(spark, bootstrap_servers, topic, "latest")
     counts = value_count_stream(source, dedupe=False)
     return sinks.csv_append(counts, output, checkpoint, LIVE_TRIGGER,
-                            query_name=f"value_counts_{topic}")
+                            query_name=f"value_counts_{topic}",
+                            state_partitions=state_partitions)
 
 
 # Landing ------------------------------------------------------------------------
@@ -204,10 +213,11 @@ def words_to_topic(text_files: DataFrame, folder: str, checkpoint: str,
 
 
 def word_counts_to_csv(word_messages: DataFrame, output: str, checkpoint: str,
-                       trigger: dict | None = None, wait: bool = True) -> StreamRun:
+                       trigger: dict | None = None, wait: bool = True,
+                       state_partitions: int | None = None) -> StreamRun:
     """Counts word messages per 30-second window of their time, closed windows to CSV.
 
     The word topic is written exactly once, so no de-duplication is needed.
     """
     return counts_to_csv(value_count_stream(word_messages, dedupe=False),
-                         output, checkpoint, trigger, wait)
+                         output, checkpoint, trigger, wait, state_partitions)

@@ -39,16 +39,48 @@ def apply_trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def state_partitions_for(spark: SparkSession) -> int:
+    """Default number of state partitions of a new streaming query.
+
+    The session's shuffle partitions, capped at the cluster's cores: every
+    state partition commits its changes in every micro-batch, so partitions
+    beyond the cores add work without adding parallelism.
+    """
+    configured = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    return max(1, min(configured, spark.sparkContext.defaultParallelism))
+
+
+def start(writer, df: DataFrame, trigger: dict | None = None,
+          state_partitions: int | None = None) -> StreamingQuery:
+    """Starts a query with the given number of state partitions.
+
+    A query copies its session's settings when it starts and its checkpoint
+    keeps the number of state partitions from the first start on, so the
+    setting is applied only while starting; the caller's session is left
+    as it was.
+    """
+    spark = df.sparkSession
+    previous = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, str(state_partitions or state_partitions_for(spark)))
+    try:
+        return apply_trigger(writer, trigger).start()
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, previous)
+
+
 def csv_append(df: DataFrame, output: str, checkpoint: str,
-               trigger: dict | None = None, query_name: str | None = None
-               ) -> StreamingQuery:
+               trigger: dict | None = None, query_name: str | None = None,
+               state_partitions: int | None = None) -> StreamingQuery:
     """Starts appending a stream's rows to headerless CSV files."""
     writer = (df.writeStream.format("csv").options(**CSV_OPTIONS)
               .option("path", output).option("checkpointLocation", checkpoint)
               .outputMode("append"))
     if query_name:
         writer = writer.queryName(query_name)
-    return apply_trigger(writer, trigger).start()
+    return start(writer, df, trigger, state_partitions)
 
 
 def console(df: DataFrame, output_mode: str = "append", trigger: dict | None = None,
@@ -56,7 +88,7 @@ def console(df: DataFrame, output_mode: str = "append", trigger: dict | None = N
     """Starts printing every micro-batch of a stream on the driver's console."""
     writer = (df.writeStream.format("console").outputMode(output_mode)
               .option("numRows", num_rows).option("truncate", str(truncate).lower()))
-    return apply_trigger(writer, trigger).start()
+    return start(writer, df, trigger)
 
 
 def read_csv_output(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
@@ -134,14 +166,15 @@ def read_routed(spark: SparkSession, output: str, schema: StructType,
 # Complete mode --------------------------------------------------------------
 
 def complete_emissions(df: DataFrame, output: str, checkpoint: str,
-                       trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None,
+                       state_partitions: int | None = None) -> StreamingQuery:
     """Starts a complete-mode query that writes every emission to its own folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output}/emission={batch_id}")
 
     writer = (df.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
-    return apply_trigger(writer, trigger).start()
+    return start(writer, df, trigger, state_partitions)
 
 
 def last_emission(spark: SparkSession, output: str) -> DataFrame | None:
@@ -232,4 +265,4 @@ def for_each_batch(df: DataFrame, handler: Callable[[DataFrame, int], None],
                    checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Starts a query that hands every micro-batch to ``handler``."""
     writer = df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    return apply_trigger(writer, trigger).start()
+    return start(writer, df, trigger)

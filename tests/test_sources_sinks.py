@@ -200,3 +200,24 @@ def test_command_line_subcommands(spark, small_dir):
             for r in resumed.groupBy("topic", "partition").agg(
                 (F.max("offset") + 1).alias("offset")).collect()}
     assert committed == ends
+
+
+def test_state_partitions_are_chosen_at_start_only(spark):
+    from rillet.plans import streams
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    assert sinks.state_partitions_for(spark) <= spark.sparkContext.defaultParallelism
+    work = tempfile.mkdtemp(prefix="rillet-state-")
+    ts = dt.datetime(2024, 1, 1)
+    env = spark.createDataFrame([(None, b"a", "t", 0, 1, ts, 0),
+                                 (None, b"b", "t", 0, 2, ts + dt.timedelta(hours=1), 0)],
+                                schemas.ENVELOPE)
+    env.write.parquet(f"{work}/in/d=1")
+    from rillet.streaming import jobs
+    run = jobs.value_counts_to_csv(topics.read_folder_topic_stream(spark, f"{work}/in"),
+                                   f"{work}/out", f"{work}/ck", state_partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    ops = run.progress[0]["stateOperators"]
+    assert all(op["numShufflePartitions"] == 3 for op in ops)
+    got = sinks.read_csv_output(spark, f"{work}/out", streams.VALUE_COUNTS).collect()
+    assert [(r.value, r["count"]) for r in got] == [("a", 1)]
