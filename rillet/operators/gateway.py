@@ -33,9 +33,9 @@ def records(files: DataFrame, record_sep: str = WHITE_SPACE,
             content_col: str = "content") -> DataFrame:
     """One row per record: ``source_file, arrived, record_no, record``.
 
-    ``record_sep='white_space'`` cuts at every run of white space, as the
-    gateway always did; ``'line'`` cuts at line breaks only, so a record time
-    may hold a space.
+    ``record_sep='white_space'`` (the default) cuts at every run of white
+    space; ``'line'`` cuts at line breaks only, so a record time may hold a
+    space.
     """
     content = F.col(content_col)
     cut = (gw.records_by_line(content) if record_sep == LINE
