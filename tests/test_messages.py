@@ -20,6 +20,7 @@ def _envelope(spark, rows):
 
 
 def test_decode_golden_cases(spark):
+    # Made-up payloads, two of them deliberately not valid UTF-8.
     env = _envelope(spark, [(b"a\xff", 0, 1, T0), (None, 0, 2, T0), (b"", 0, 3, T0),
                             (b" a b\t", 0, 4, T0), (b"\xe2\x82", 0, 5, T0)])
     got = {r.offset: (r.value, r.error) for r in messages.decode_messages(env).collect()}

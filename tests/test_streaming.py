@@ -33,7 +33,7 @@ def _closed_value_windows(log):
     return brute.closed(counts, brute.closing_watermark(r["timestamp"] for r in log))
 
 
-# The late-data sequence: 30 s windows, a 1 minute watermark, one run per step.
+# A made-up late-data sequence: 30 s windows, a 1 minute watermark, one run per step.
 STEPS = [
     [("00:00:00", "a"), ("00:00:29.999", "a"), ("00:00:30", "a"), ("00:00:45", "b")],
     [("00:01:20", "b"), ("00:00:10", "a")],
@@ -83,6 +83,7 @@ def test_stream_value_counts_emit_closed_windows(spark, odd_dir):
 
 def test_csv_sink_keeps_values_exactly(spark):
     work = _work()
+    # Made-up payloads with the characters CSV treats specially.
     values = [None, "", " a ", "\tb\t", 'q"u,o\\te', "two\nlines", "é"]
     ts = dt.datetime(2024, 1, 1)
     env = spark.createDataFrame(
@@ -248,6 +249,7 @@ def test_gateway_folder_delivery(spark):
     work = _work()
     inbox, received = f"{work}/inbox", f"{work}/received"
     t1 = dt.datetime(2026, 3, 2, 10, 0, tzinfo=dt.timezone.utc)
+    # Made-up drops: two CSV files, a notes file and a temporary file.
     _drop(inbox, "st1/a.csv", "2026-03-02T09:59:00,1\n2026-03-02T09:59:01,2\n", t1)
     _drop(inbox, "st1/b.csv", "timestamp,value\r\n2026-03-02T09:59:02Z,3", t1)
     _drop(inbox, "st1/notes-1.txt", "2026-03-02,9", t1)
