@@ -21,6 +21,7 @@ once.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable, Iterable
 from typing import Protocol
@@ -232,7 +233,11 @@ class _ClaimAfterTrigger(StreamingQueryListener):
         self._claim(event.id)
 
     def onQueryTerminated(self, event) -> None:
-        pass
+        if self.query_id is not None and str(event.id) == self.query_id:
+            # Removing a listener from inside its own callback would wait on
+            # the listener bus that is running the callback.
+            threading.Thread(target=self.spark.streams.removeListener, args=(self,),
+                             daemon=True).start()
 
 
 def serve_gateway(spark: SparkSession, inbox: str, work: str,
