@@ -29,6 +29,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.types import (IntegerType, StringType, StructField, StructType,
+                               TimestampType)
 
 from rillet.operators import gateway
 from rillet.streaming import sinks
@@ -262,11 +264,26 @@ def serve_gateway(spark: SparkSession, inbox: str, work: str,
     return run.query
 
 
+SENT = StructType([
+    StructField("source_file", StringType()),
+    StructField("arrived", TimestampType()),
+    StructField("record_no", IntegerType()),
+    StructField("payload", StringType()),
+])
+REJECTS = StructType([
+    StructField("source_file", StringType()),
+    StructField("arrived", TimestampType()),
+    StructField("record_no", IntegerType()),
+    StructField("record", StringType()),
+    StructField("reason", StringType()),
+])
+
+
 def read_sent(spark: SparkSession, work: str) -> DataFrame:
     """The log of sent records of a gateway: ``source_file, arrived, record_no, payload``."""
-    return spark.read.parquet(f"{work}/sent").drop("batch")
+    return sinks.read_landed(spark, f"{work}/sent", SENT)
 
 
 def read_rejects(spark: SparkSession, work: str) -> DataFrame:
     """The rejected records of a gateway with their reason."""
-    return spark.read.parquet(f"{work}/rejects").drop("batch")
+    return sinks.read_landed(spark, f"{work}/rejects", REJECTS)
