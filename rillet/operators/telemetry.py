@@ -61,11 +61,12 @@ def _with_reading(envelope: DataFrame, keep: list[str] | None = None) -> DataFra
         reading_fn.member_kind(F.col("LocalStamp")).alias("_kind_stamp"),
     )
     device_kind, stamp_kind = F.col("_kind_device"), F.col("_kind_stamp")
+    # A corrupt record is still an object when the whole text parses: then a
+    # measure held a value of the wrong kind. Only those records are parsed again.
+    well_formed = ~F.col("_corrupt") | F.when(F.col("_corrupt"), reading_fn.is_json_text(payload))
     typed = kinds.select(
         *base, *MEASURES,
-        F.coalesce(F.col("_braced") & (~F.col("_corrupt")
-                                       | F.when(F.col("_corrupt"), reading_fn.is_json_text(payload))),
-                   F.lit(False)).alias("_object"),
+        F.coalesce(F.col("_braced") & well_formed, F.lit(False)).alias("_object"),
         F.col("_corrupt"),
         reading_fn.string_value(F.col("DeviceId"), device_kind).alias("DeviceId"),
         reading_fn.string_value(F.col("LocalStamp"), stamp_kind).alias("_stamp_text"),
