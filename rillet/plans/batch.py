@@ -262,3 +262,75 @@ SELECT c.group_id, c.topic, c."partition", c.committed_offset, c.commit_time,
 FROM current c
 LEFT JOIN ends e ON c.topic = e.topic AND c."partition" = e."partition"
 """
+
+# The records of the dropped .csv files with their parsed time: the first
+# field must be an ISO date, optionally with THH:mm:ss, 1 to 6 fraction digits
+# and Z or an offset of at most 18:00; the time is converted to UTC.
+GATEWAY_RECORDS_SQL = r"""
+WITH files AS (
+  SELECT path, arrived,
+         CASE WHEN starts_with(content, chr(65279)) THEN substr(content, 2)
+              ELSE content END AS body
+  FROM drop_files WHERE ends_with(path, '.csv')
+), cut AS (
+  SELECT path, arrived,
+         list_filter(regexp_split_to_array(body, '[\t-\r\x{85}\p{Z}]+'), lambda r: r <> '') AS rs
+  FROM files
+), numbered AS (
+  SELECT path AS source_file, arrived,
+         CAST(generate_subscripts(rs, 1) AS INTEGER) AS record_no, unnest(rs) AS record
+  FROM cut
+), fields AS (
+  SELECT *, contains(record, ',') AS has_comma,
+         split_part(record, ',', 1) AS time_text,
+         split_part(record, ',', 2) AS value,
+         regexp_extract(split_part(record, ',', 1),
+           '^(\d{4})-(\d{2})-(\d{2})(?:T([01]\d|2[0-3]):([0-5]\d):([0-5]\d)(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?)?$',
+           ['y', 'mo', 'd', 'h', 'mi', 's', 'f', 'z']) AS g,
+         regexp_full_match(split_part(record, ',', 1),
+           '^(\d{4})-(\d{2})-(\d{2})(?:T([01]\d|2[0-3]):([0-5]\d):([0-5]\d)(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?)?$') AS matches
+  FROM numbered
+), timed AS (
+  SELECT *,
+         CASE WHEN g.z IN ('', 'Z') THEN 0
+              ELSE TRY_CAST(substr(g.z, 2, 2) AS INTEGER) * 60 + TRY_CAST(substr(g.z, 5, 2) AS INTEGER)
+         END AS offset_minutes,
+         CASE WHEN g.z <> '' AND g.z <> 'Z' AND substr(g.z, 1, 1) = '-' THEN -1 ELSE 1 END AS sign,
+         try_strptime(g.y || '-' || g.mo || '-' || g.d, '%Y-%m-%d') AS day
+  FROM fields
+), checked AS (
+  SELECT *,
+         matches AND day IS NOT NULL
+           AND (g.z IN ('', 'Z') OR (TRY_CAST(substr(g.z, 5, 2) AS INTEGER) <= 59 AND offset_minutes <= 1080))
+           AS valid_time
+  FROM timed
+)
+SELECT source_file, arrived, record_no, record, value, has_comma, valid_time,
+       CASE WHEN valid_time THEN
+         CAST(day AS TIMESTAMP)
+         + to_hours(TRY_CAST(coalesce(nullif(g.h, ''), '0') AS BIGINT))
+         + to_minutes(CAST(coalesce(nullif(g.mi, ''), '0') AS BIGINT))
+         + to_seconds(CAST(coalesce(nullif(g.s, ''), '0') AS BIGINT))
+         + to_microseconds(TRY_CAST(rpad(g.f, 6, '0') AS BIGINT) * CASE WHEN g.f = '' THEN 0 ELSE 1 END)
+         - to_minutes(sign * offset_minutes)
+       END AS ts
+FROM checked
+"""
+
+GATEWAY_REJECTS_SQL = r"""
+SELECT source_file, arrived, record_no, record,
+       CASE WHEN NOT has_comma THEN 'missing_value' ELSE 'bad_timestamp' END AS reason
+FROM (""" + GATEWAY_RECORDS_SQL + r""")
+WHERE NOT has_comma OR NOT valid_time
+"""
+
+GATEWAY_VALUE_COUNTS_SQL = r"""
+SELECT value,
+       time_bucket(INTERVAL 30 SECOND, ts, TIMESTAMP '1970-01-01') AS window_start,
+       time_bucket(INTERVAL 30 SECOND, ts, TIMESTAMP '1970-01-01') + INTERVAL 30 SECOND
+         AS window_end,
+       count(*) AS "count"
+FROM (""" + GATEWAY_RECORDS_SQL + r""")
+WHERE has_comma AND valid_time
+GROUP BY value, window_start, window_end
+"""

@@ -116,6 +116,8 @@ SQL_CHECKS = [
     ("text_to_messages", batch.text_to_messages, batch.TEXT_TO_MESSAGES_SQL),
     ("group_positions", batch.group_positions, batch.GROUP_POSITIONS_SQL),
     ("consumer_lag", batch.consumer_lag, batch.CONSUMER_LAG_SQL),
+    ("gateway_rejects", batch.gateway_rejects, batch.GATEWAY_REJECTS_SQL),
+    ("gateway_value_counts", batch.gateway_value_counts, batch.GATEWAY_VALUE_COUNTS_SQL),
 ]
 
 
@@ -131,7 +133,8 @@ def _normalize(value):
 def test_jobs_match_reference_sql(spark, odd_dir, name, job, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for table in ("text_files", "consumer_commits", "message_log", "telemetry_log"):
+    for table in ("text_files", "consumer_commits", "message_log", "telemetry_log",
+                  "drop_files"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{odd_dir}/{table}.parquet'")
     expected = Counter(tuple(_normalize(v) for v in row) for row in con.execute(sql).fetchall())
     got = Counter(tuple(_normalize(v) for v in row) for row in job(spark, odd_dir).collect())
