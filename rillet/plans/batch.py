@@ -334,3 +334,39 @@ FROM (""" + GATEWAY_RECORDS_SQL + r""")
 WHERE has_comma AND valid_time
 GROUP BY value, window_start, window_end
 """
+
+# The same records when only line breaks separate them: lines lose
+# surrounding white space, blank lines are skipped and the time may use a
+# space instead of T.
+GATEWAY_LINE_RECORDS_SQL = GATEWAY_RECORDS_SQL.replace(
+    r"""list_filter(regexp_split_to_array(body, '[\t-\r\x{85}\p{Z}]+'), lambda r: r <> '') AS rs""",
+    r"""list_filter(
+           list_transform(
+             CASE WHEN body = '' THEN []
+                  ELSE string_split_regex(regexp_replace(body, '(\r\n|\r|\n)$', ''),
+                                          '\r\n|\r|\n') END,
+             lambda l: regexp_replace(l, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')),
+           lambda r: r <> '') AS rs""").replace("(?:T([01]", "(?:[T ]([01]")
+
+
+def _gateway_messages_sql(records_sql: str) -> str:
+    return r"""
+SELECT source_file, arrived, record_no, ts AS "timestamp", value,
+       '{"timestamp":' || to_json(strftime(ts, '%Y-%m-%dT%H:%M:%S')
+              || CASE WHEN microsecond(ts) % 1000000 = 0 THEN ''
+                      ELSE '.' || rtrim(lpad(CAST(microsecond(ts) % 1000000 AS VARCHAR), 6, '0'),
+                                        '0') END)
+       || ',"value":' || to_json(value) || '}' AS payload
+FROM (""" + records_sql + r""")
+WHERE has_comma AND valid_time
+"""
+
+
+GATEWAY_MESSAGES_SQL = _gateway_messages_sql(GATEWAY_RECORDS_SQL)
+GATEWAY_MESSAGES_BY_LINE_SQL = _gateway_messages_sql(GATEWAY_LINE_RECORDS_SQL)
+
+GATEWAY_TO_TOPIC_SQL = r"""
+SELECT encode(strftime("timestamp", '%Y-%m-%d %H:%M:%S') || 'Z') AS key,
+       encode(payload) AS value
+FROM (""" + GATEWAY_MESSAGES_SQL + r""")
+"""

@@ -116,6 +116,10 @@ SQL_CHECKS = [
     ("text_to_messages", batch.text_to_messages, batch.TEXT_TO_MESSAGES_SQL),
     ("group_positions", batch.group_positions, batch.GROUP_POSITIONS_SQL),
     ("consumer_lag", batch.consumer_lag, batch.CONSUMER_LAG_SQL),
+    ("gateway_messages", batch.gateway_messages, batch.GATEWAY_MESSAGES_SQL),
+    ("gateway_messages_by_line", batch.gateway_messages_by_line,
+     batch.GATEWAY_MESSAGES_BY_LINE_SQL),
+    ("gateway_to_topic", batch.gateway_to_topic, batch.GATEWAY_TO_TOPIC_SQL),
     ("gateway_rejects", batch.gateway_rejects, batch.GATEWAY_REJECTS_SQL),
     ("gateway_value_counts", batch.gateway_value_counts, batch.GATEWAY_VALUE_COUNTS_SQL),
 ]
