@@ -45,6 +45,9 @@ def _add_stream_source(p: argparse.ArgumentParser) -> None:
     p.add_argument("--trigger", default="available-now",
                    help="'available-now' (process what is there, then stop) or an "
                         "interval such as '30 seconds'")
+    p.add_argument("--state-partitions", type=int,
+                   help="state partitions, fixed at the query's first start "
+                        "(default: shuffle partitions capped at the cores)")
 
 
 def _stream_source(spark: SparkSession, args) -> DataFrame:
@@ -79,7 +82,7 @@ def value_counts(spark: SparkSession, args) -> None:
     source = _stream_source(spark, args)
     run = jobs.value_counts_to_csv(source, args.output, args.checkpoint,
                                    _trigger(args.trigger), dedupe=not args.kafka,
-                                   wait=_wait(args))
+                                   wait=_wait(args), state_partitions=args.state_partitions)
     if not _wait(args):
         spark.streams.awaitAnyTermination()
         return
@@ -90,7 +93,7 @@ def torque_counts(spark: SparkSession, args) -> None:
     source = _stream_source(spark, args)
     run = jobs.torque_counts_to_csv(source, args.output, args.checkpoint,
                                     _trigger(args.trigger), dedupe=not args.kafka,
-                                    wait=_wait(args))
+                                    wait=_wait(args), state_partitions=args.state_partitions)
     if not _wait(args):
         spark.streams.awaitAnyTermination()
         return
