@@ -370,3 +370,80 @@ SELECT encode(strftime("timestamp", '%Y-%m-%d %H:%M:%S') || 'Z') AS key,
        encode(payload) AS value
 FROM (""" + GATEWAY_MESSAGES_SQL + r""")
 """
+
+
+# UTF-8 decoding in SQL, with each maximal ill-formed subsequence shown as one
+# U+FFFD: the payload's hex is cut into well-formed sequences, truncated
+# prefixes of well-formed sequences and single bytes, and every piece that is
+# not well formed becomes EFBFBD (the UTF-8 of U+FFFD).
+_CONT = "[89AB][0-9A-F]"
+_HEX = "[0-9A-F]"
+_UTF8_SEQUENCE = "|".join([
+    f"F0[9AB]{_HEX}{_CONT}{_CONT}", f"F[1-3]{_CONT}{_CONT}{_CONT}", f"F48{_HEX}{_CONT}{_CONT}",
+    f"E0[AB]{_HEX}{_CONT}", f"E[1-9A-CEF]{_CONT}{_CONT}", f"ED[89]{_HEX}{_CONT}",
+    f"(?:C[2-9A-F]|D{_HEX}){_CONT}", f"[0-7]{_HEX}"])
+_UTF8_PIECE = "(?:" + "|".join([
+    _UTF8_SEQUENCE,
+    f"F0[9AB]{_HEX}{_CONT}", f"F[1-3]{_CONT}{_CONT}", f"F48{_HEX}{_CONT}",
+    f"F0[9AB]{_HEX}", f"F[1-3]{_CONT}", f"F48{_HEX}",
+    f"E0[AB]{_HEX}", f"E[1-9A-CEF]{_CONT}", f"ED[89]{_HEX}",
+    f"C[2-9A-F]|D{_HEX}|E{_HEX}|F[0-4]", f"{_HEX}{_HEX}"]) + ")"
+
+
+def _utf8_text_sql(column: str) -> str:
+    return (f"decode(unhex(array_to_string(list_transform("
+            f"regexp_extract_all(hex({column}), '{_UTF8_PIECE}'), "
+            f"lambda p: CASE WHEN regexp_full_match(p, '(?:{_UTF8_SEQUENCE})') THEN p "
+            f"ELSE 'EFBFBD' END), '')))")
+
+
+# Distinct messages of the message topic with their decoded text.
+DECODED_MESSAGES_SQL = r"""
+SELECT topic, "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS ts, value AS payload,
+       """ + _utf8_text_sql("value") + r""" AS text
+FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM message_log)
+"""
+
+MESSAGES_DECODE_SQL = r"""
+SELECT topic, "partition", "offset", text AS value,
+       CASE WHEN payload IS NOT NULL AND encode(text) <> payload THEN 'invalid_utf8' END AS error
+FROM (""" + DECODED_MESSAGES_SQL + r""")
+"""
+
+MESSAGES_ENCODE_SQL = r"""
+SELECT encode(strftime(ts, '%Y-%m-%d %H:%M:%S') || 'Z') AS key, encode(text) AS value
+FROM (""" + DECODED_MESSAGES_SQL + r""")
+"""
+
+VALUE_WINDOW_COUNTS_SQL = r"""
+SELECT text AS value,
+       time_bucket(INTERVAL 30 SECOND, ts, TIMESTAMP '1970-01-01') AS window_start,
+       time_bucket(INTERVAL 30 SECOND, ts, TIMESTAMP '1970-01-01') + INTERVAL 30 SECOND
+         AS window_end,
+       count(*) AS "count"
+FROM (""" + DECODED_MESSAGES_SQL + r""")
+GROUP BY text, window_start, window_end
+"""
+
+LATEST_WINDOW_COUNTS_SQL = r"""
+SELECT * FROM (""" + VALUE_WINDOW_COUNTS_SQL + r""")
+ORDER BY window_end DESC, value ASC NULLS FIRST
+LIMIT 20
+"""
+
+MESSAGES_RESUME_SQL = r"""
+WITH positions AS (
+  SELECT topic, "partition", arg_max("offset", commit_time) AS position
+  FROM consumer_commits WHERE group_id = 'ops-board'
+  GROUP BY topic, "partition"
+), logs AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM (
+    SELECT topic, "partition", "offset", "timestamp", value FROM message_log
+    UNION ALL
+    SELECT topic, "partition", "offset", "timestamp", value FROM telemetry_log)
+)
+SELECT l.topic, l."partition", l."offset", l."timestamp",
+       """ + _utf8_text_sql("l.value") + r""" AS value
+FROM logs l JOIN positions p ON l.topic = p.topic AND l."partition" = p."partition"
+WHERE l."offset" >= p.position
+"""

@@ -185,3 +185,17 @@ def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = jobs.word_counts_to_csv(word_messages, f"{work}/out",
                                   f"{work}/count-checkpoint")
     return sinks.read_csv_output(spark, run.output, VALUE_COUNTS)
+
+
+# Reference SQL (DuckDB) of the replays: the table arrives as one delivery, so
+# the emitted windows are those closed by the final watermark, the greatest
+# record time cut to milliseconds minus one minute.
+STREAM_VALUE_COUNTS_SQL = r"""
+SELECT * FROM (""" + batch.VALUE_WINDOW_COUNTS_SQL + r""")
+WHERE window_end <= (SELECT date_trunc('millisecond', max("timestamp" AT TIME ZONE 'UTC'))
+                            - INTERVAL 1 MINUTE FROM message_log)
+"""
+
+STREAM_VALUE_COUNTS_COMPLETE_SQL = batch.VALUE_WINDOW_COUNTS_SQL
+
+STREAM_TOPIC_ARCHIVE_SQL = batch.MESSAGES_DECODE_SQL

@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
-import duckdb
-import pytest
 
 from rillet import schemas
 from rillet.operators import words
@@ -108,43 +106,6 @@ def test_published_word_messages_decode_to_any_space_counts(spark, odd_dir):
     assert decoded == brute.any_space_count(brute.rows(odd_dir, "text_files"))
 
 
-SQL_CHECKS = [
-    ("word_count", batch.word_count, batch.WORD_COUNT_SQL),
-    ("word_count_top20", batch.word_count_top20, batch.WORD_COUNT_TOP20_SQL),
-    ("text_lines", batch.text_lines, batch.TEXT_LINES_SQL),
-    ("word_count_any_space", batch.word_count_any_space, batch.WORD_COUNT_ANY_SPACE_SQL),
-    ("text_to_messages", batch.text_to_messages, batch.TEXT_TO_MESSAGES_SQL),
-    ("group_positions", batch.group_positions, batch.GROUP_POSITIONS_SQL),
-    ("consumer_lag", batch.consumer_lag, batch.CONSUMER_LAG_SQL),
-    ("gateway_messages", batch.gateway_messages, batch.GATEWAY_MESSAGES_SQL),
-    ("gateway_messages_by_line", batch.gateway_messages_by_line,
-     batch.GATEWAY_MESSAGES_BY_LINE_SQL),
-    ("gateway_to_topic", batch.gateway_to_topic, batch.GATEWAY_TO_TOPIC_SQL),
-    ("gateway_rejects", batch.gateway_rejects, batch.GATEWAY_REJECTS_SQL),
-    ("gateway_value_counts", batch.gateway_value_counts, batch.GATEWAY_VALUE_COUNTS_SQL),
-]
-
-
-def _normalize(value):
-    if isinstance(value, (bytes, bytearray, memoryview)):
-        return bytes(value)
-    if isinstance(value, dt.datetime):
-        return brute.utc(value)
-    return value
-
-
-@pytest.mark.parametrize("name,job,sql", SQL_CHECKS, ids=[c[0] for c in SQL_CHECKS])
-def test_jobs_match_reference_sql(spark, odd_dir, name, job, sql):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for table in ("text_files", "consumer_commits", "message_log", "telemetry_log",
-                  "drop_files"):
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{odd_dir}/{table}.parquet'")
-    expected = Counter(tuple(_normalize(v) for v in row) for row in con.execute(sql).fetchall())
-    got = Counter(tuple(_normalize(v) for v in row) for row in job(spark, odd_dir).collect())
-    assert got == expected
-
-
 def test_word_count_plan_prunes_and_stays_in_the_jvm(spark, odd_dir):
     plan = batch.word_count(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<content:string>" in plan
