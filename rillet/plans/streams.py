@@ -199,3 +199,26 @@ WHERE window_end <= (SELECT date_trunc('millisecond', max("timestamp" AT TIME ZO
 STREAM_VALUE_COUNTS_COMPLETE_SQL = batch.VALUE_WINDOW_COUNTS_SQL
 
 STREAM_TOPIC_ARCHIVE_SQL = batch.MESSAGES_DECODE_SQL
+
+# Words published with the file's modification second as their time; the
+# windows closed by the final watermark of the word stream are emitted.
+STREAM_WORD_COUNT_SQL = r"""
+WITH words AS (
+  SELECT date_trunc('second', modified AT TIME ZONE 'UTC') AS ts,
+         unnest(list_filter(
+           regexp_split_to_array(
+             CASE WHEN starts_with(content, chr(65279)) THEN substr(content, 2)
+                  ELSE content END,
+             '[\t-\r\x{85}\p{Z}]+'),
+           lambda t: t <> '')) AS word
+  FROM text_files
+)
+SELECT word AS value,
+       time_bucket(INTERVAL 30 SECOND, ts, TIMESTAMP '1970-01-01') AS window_start,
+       time_bucket(INTERVAL 30 SECOND, ts, TIMESTAMP '1970-01-01') + INTERVAL 30 SECOND
+         AS window_end,
+       count(*) AS "count"
+FROM words
+GROUP BY word, window_start, window_end
+HAVING window_end <= (SELECT date_trunc('millisecond', max(ts)) - INTERVAL 1 MINUTE FROM words)
+"""

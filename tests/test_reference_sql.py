@@ -33,6 +33,7 @@ SQL_CHECKS = [
     ("stream_value_counts_complete", streams.stream_value_counts_complete,
      streams.STREAM_VALUE_COUNTS_COMPLETE_SQL),
     ("stream_topic_archive", streams.stream_topic_archive, streams.STREAM_TOPIC_ARCHIVE_SQL),
+    ("stream_word_count", streams.stream_word_count, streams.STREAM_WORD_COUNT_SQL),
     ("gateway_value_counts", batch.gateway_value_counts, batch.GATEWAY_VALUE_COUNTS_SQL),
 ]
 
