@@ -447,3 +447,94 @@ SELECT l.topic, l."partition", l."offset", l."timestamp",
 FROM logs l JOIN positions p ON l.topic = p.topic AND l."partition" = p."partition"
 WHERE l."offset" >= p.position
 """
+
+
+# Telemetry readings in SQL. A payload is read when its decoded text is one
+# valid JSON object; DeviceId and LocalStamp must be JSON strings (LocalStamp
+# a valid date, alone or followed by T and a time), the measures JSON numbers.
+_MEASURES = ["Torque", "Power", "Pressure", "Temperature", "Velocity"]
+_JSON_NUMBER_KINDS = "('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')"
+_LOCAL_STAMP = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
+
+
+def _member(name: str) -> str:
+    return f"""'$."{name}"'"""
+
+
+READINGS_SQL = r"""
+WITH decoded AS (
+  SELECT "partition", "offset", "timestamp", value AS payload_bytes,
+         """ + _utf8_text_sql("value") + r""" AS text
+  FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM telemetry_log)
+), objects AS (
+  SELECT *, coalesce(text <> '', false) AS has_text,
+         coalesce(json_type(CASE WHEN json_valid(text) THEN text END) = 'OBJECT', false)
+           AS is_object
+  FROM decoded
+), kinds AS (
+  SELECT *, CASE WHEN is_object THEN text END AS j,
+         json_type(CASE WHEN is_object THEN text END, """ + _member("DeviceId") + r""") AS k_device,
+         json_type(CASE WHEN is_object THEN text END, """ + _member("LocalStamp") + r""") AS k_stamp,
+         """ + ",\n         ".join(
+    f"json_type(CASE WHEN is_object THEN text END, {_member(m)}) AS k_{m}" for m in _MEASURES) + r"""
+  FROM objects
+), typed AS (
+  SELECT *,
+         CASE WHEN k_device = 'VARCHAR'
+              THEN json_extract_string(j, """ + _member("DeviceId") + r""") END AS device,
+         CASE WHEN k_stamp = 'VARCHAR'
+              THEN json_extract_string(j, """ + _member("LocalStamp") + r""") END AS stamp_text,
+         """ + ",\n         ".join(
+    f"CASE WHEN k_{m} IN {_JSON_NUMBER_KINDS} THEN CAST(json_extract(j, {_member(m)}) AS DOUBLE) "
+    f"END AS v_{m}" for m in _MEASURES) + r"""
+  FROM kinds
+), dated AS (
+  SELECT *, CASE WHEN regexp_full_match(stamp_text, '""" + _LOCAL_STAMP + r"""')
+                 THEN CAST(try_strptime(substr(stamp_text, 1, 10), '%Y-%m-%d') AS DATE)
+            END AS stamp
+  FROM typed
+), flagged AS (
+  SELECT *,
+         is_object AND (
+           coalesce(k_device NOT IN ('NULL', 'VARCHAR'), false)
+           OR coalesce(k_stamp NOT IN ('NULL', 'VARCHAR'), false)
+           OR (stamp_text IS NOT NULL AND stamp IS NULL)
+           """ + "\n           ".join(
+    f"OR coalesce(k_{m} NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT'), false)"
+    for m in _MEASURES) + r"""
+         ) AS bad_field
+  FROM dated
+)
+SELECT "partition", "offset", "timestamp", device AS "DeviceId", stamp AS "LocalStamp",
+       """ + ", ".join(f'v_{m} AS "{m}"' for m in _MEASURES) + r""",
+       (has_text AND NOT is_object) OR bad_field AS malformed,
+       CASE WHEN payload_bytes IS NULL THEN 'null_payload'
+            WHEN octet_length(payload_bytes) = 0 THEN 'empty_payload'
+            WHEN encode(text) <> payload_bytes THEN 'invalid_utf8'
+            WHEN has_text AND NOT is_object THEN 'not_json_object'
+            WHEN bad_field THEN 'bad_field' END AS reason,
+       text AS payload
+FROM flagged
+"""
+
+_READING_COLUMNS = ('"partition", "offset", "timestamp", "DeviceId", "LocalStamp", '
+                    + ", ".join(f'"{m}"' for m in _MEASURES))
+
+TELEMETRY_PARSE_SQL = ("SELECT " + _READING_COLUMNS + ", malformed FROM (" + READINGS_SQL + ")")
+
+TELEMETRY_REJECTS_SQL = ('SELECT "partition", "offset", "timestamp", reason, payload FROM ('
+                         + READINGS_SQL + ") WHERE reason IS NOT NULL")
+
+
+def _reading_window_counts_sql(key: str) -> str:
+    return (f'SELECT "{key}", '
+            "time_bucket(INTERVAL 30 SECOND, \"timestamp\" AT TIME ZONE 'UTC', "
+            "TIMESTAMP '1970-01-01') AS window_start, "
+            "time_bucket(INTERVAL 30 SECOND, \"timestamp\" AT TIME ZONE 'UTC', "
+            "TIMESTAMP '1970-01-01') + INTERVAL 30 SECOND AS window_end, "
+            'count(*) AS "count" FROM (' + READINGS_SQL + f') GROUP BY "{key}", '
+            "window_start, window_end")
+
+
+TORQUE_WINDOW_COUNTS_SQL = _reading_window_counts_sql("Torque")
+DEVICE_WINDOW_COUNTS_SQL = _reading_window_counts_sql("DeviceId")

@@ -222,3 +222,13 @@ FROM words
 GROUP BY word, window_start, window_end
 HAVING window_end <= (SELECT date_trunc('millisecond', max(ts)) - INTERVAL 1 MINUTE FROM words)
 """
+
+STREAM_TORQUE_COUNTS_SQL = r"""
+SELECT * FROM (""" + batch.TORQUE_WINDOW_COUNTS_SQL + r""")
+WHERE window_end <= (SELECT date_trunc('millisecond', max("timestamp" AT TIME ZONE 'UTC'))
+                            - INTERVAL 1 MINUTE FROM telemetry_log)
+"""
+
+# The readings table: every message that is not quarantined, once.
+STREAM_TELEMETRY_LANDING_SQL = ("SELECT " + batch._READING_COLUMNS + " FROM ("
+                                + batch.READINGS_SQL + ") WHERE reason IS NULL")

@@ -34,6 +34,13 @@ SQL_CHECKS = [
      streams.STREAM_VALUE_COUNTS_COMPLETE_SQL),
     ("stream_topic_archive", streams.stream_topic_archive, streams.STREAM_TOPIC_ARCHIVE_SQL),
     ("stream_word_count", streams.stream_word_count, streams.STREAM_WORD_COUNT_SQL),
+    ("telemetry_parse", batch.telemetry_parse, batch.TELEMETRY_PARSE_SQL),
+    ("telemetry_rejects", streams.telemetry_rejects, batch.TELEMETRY_REJECTS_SQL),
+    ("torque_window_counts", batch.torque_window_counts, batch.TORQUE_WINDOW_COUNTS_SQL),
+    ("device_window_counts", batch.device_window_counts, batch.DEVICE_WINDOW_COUNTS_SQL),
+    ("stream_torque_counts", streams.stream_torque_counts, streams.STREAM_TORQUE_COUNTS_SQL),
+    ("stream_telemetry_landing", streams.stream_telemetry_landing,
+     streams.STREAM_TELEMETRY_LANDING_SQL),
     ("gateway_value_counts", batch.gateway_value_counts, batch.GATEWAY_VALUE_COUNTS_SQL),
 ]
 
@@ -43,6 +50,8 @@ def _normalize(value):
         return bytes(value)
     if isinstance(value, dt.datetime):
         return brute.utc(value)
+    if isinstance(value, float) and value == 0:
+        return 0.0
     return value
 
 
