@@ -78,15 +78,19 @@ def word_count_any_space(files: DataFrame, content_col: str = "content") -> Data
 
 
 def text_to_messages(files: DataFrame, content_col: str = "content",
-                     time_col: str | None = "modified") -> DataFrame:
+                     time_col: str | None = "modified", with_time: bool = False) -> DataFrame:
     """One message per non-blank word of each file: ``key, value`` bytes.
 
     The key is the UTC second of the file's time column (or of the publishing
     time when ``time_col`` is None) and the value the UTF-8 bytes of the
-    word, so a word that occurs n times gives n messages.
+    word, so a word that occurs n times gives n messages. ``with_time`` adds
+    that second as a ``time`` column, to stamp the messages with it.
     """
     time = F.col(time_col) if time_col else F.current_timestamp()
-    return files.select(
+    messages = files.select(
         codec.second_key_bytes(time).alias("key"),
+        F.date_trunc("second", time).alias("time"),
         F.explode(text.split_on_white_space(content_col)).alias("word"),
-    ).select("key", codec.encode_utf8("word").alias("value"))
+    )
+    extra = ["time"] if with_time else []
+    return messages.select("key", codec.encode_utf8("word").alias("value"), *extra)

@@ -14,10 +14,10 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet import schemas
-from rillet.functions import codec
 from rillet.operators import messages, telemetry, words
 from rillet.operators.windows import WATERMARK, WINDOW
 from rillet.sources import topics
@@ -205,10 +205,9 @@ def words_to_topic(text_files: DataFrame, folder: str, checkpoint: str,
     modification time), as a producer that stamps its own create time would.
     """
     _check_paths(folder, checkpoint)
-    msgs = words.text_to_messages(text_files)
+    msgs = words.text_to_messages(text_files, with_time=True)
     query = topics.publish_folder_stream(msgs, folder, checkpoint, topic,
-                                         time=codec.time_of_second_key("key"),
-                                         trigger=trigger)
+                                         time=F.col("time"), trigger=trigger)
     return _finish(query, folder, checkpoint, wait)
 
 
