@@ -151,3 +151,18 @@ def test_consumer_lag(spark, odd_dir):
     got = {(r.group_id, r.topic, r.partition): (r.committed_offset, r.log_end_offset, r.lag)
            for r in batch.consumer_lag(spark, odd_dir).collect()}
     assert got == expected
+
+
+def test_second_key_round_trip(spark):
+    from pyspark.sql import functions as F
+
+    from rillet.functions import codec
+
+    df = spark.createDataFrame([(T0,), (dt.datetime(2026, 3, 5, 23, 59, 59, 999999),)],
+                               "t timestamp")
+    back = df.select(codec.time_of_second_key(codec.second_key_bytes("t")).alias("b"),
+                     F.date_trunc("second", "t").alias("cut")).collect()
+    assert all(r.b == r.cut for r in back)
+    bad = spark.createDataFrame([(b"not a time",), (None,)], "k binary")
+    assert [r.b for r in bad.select(codec.time_of_second_key("k").alias("b")).collect()] == \
+        [None, None]
