@@ -114,7 +114,6 @@ def watch_spool(spark: SparkSession, spool: str, archive: str, inbox: str,
     modification time (a rename keeps it). Processed files are moved to
     ``archive``, which must lie outside the inbox and the spool.
     """
-    spool_uri = qualified(spark, spool).rstrip("/")
     inbox_uri = qualified(spark, inbox).rstrip("/")
     reader = (spark.readStream.format("text").option("wholetext", "true")
               .option("pathGlobFilter", "*" + CSV_SUFFIX)
@@ -123,9 +122,13 @@ def watch_spool(spark: SparkSession, spool: str, archive: str, inbox: str,
               .option("sourceArchiveDir", archive))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    relative = F.regexp_extract(
-        F.col("_metadata.file_path"),
-        "^" + _regex_quote(spool_uri) + "/claim=[0-9a-f]+/(.*)$", 1)
+    # Spark reports file paths URI-encoded (a space as %20). The path below
+    # the claim folder is taken from the first claim folder on and decoded
+    # back; a literal "+" is left alone by that encoding, so it is protected
+    # from the decoder.
+    encoded = F.regexp_extract(F.col("_metadata.file_path"),
+                               r"^.*?/claim=[0-9a-f]{32}/(.*)$", 1)
+    relative = F.url_decode(F.regexp_replace(encoded, r"\+", "%2B"))
     return reader.load(spool).select(
         F.concat(F.lit(inbox_uri + "/"), relative).alias("path"),
         F.col("_metadata.file_modification_time").alias("arrived"),
@@ -133,10 +136,6 @@ def watch_spool(spark: SparkSession, spool: str, archive: str, inbox: str,
     )
 
 
-def _regex_quote(text: str) -> str:
-    return "".join("\\" + c if c in ".^$*+?()[]{}|\\" else c for c in text)
-
-
 def send_partition(sender_factory: SenderFactory, attempts: int = 3
                    ) -> Callable[[Iterable], None]:
     """A ``foreachPartition`` function sending every row's ``value`` bytes.

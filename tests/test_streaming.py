@@ -259,12 +259,17 @@ def test_gateway_folder_delivery(spark):
     # The same path dropped again after it was archived is a new file.
     _drop(inbox, "st1/a.csv", "2026-03-02T10:00:00,4", t1 + dt.timedelta(minutes=5))
     gateway_stream.run_gateway(spark, inbox, f"{work}/gw", sender)
+    # Names with characters that paths are encoded with.
+    _drop(inbox, "st 3/a b%c+d.csv", "2026-03-02T10:00:01,5", t1)
     gateway_stream.run_gateway(spark, inbox, f"{work}/gw", sender)
 
     sent = gateway_stream.read_sent(spark, f"{work}/gw").collect()
     values = sorted(json.loads(r.payload)["value"] for r in sent)
-    assert values == ["1", "2", "3", "4"]
-    assert len({(r.source_file, r.arrived, r.record_no) for r in sent}) == 4
+    assert values == ["1", "2", "3", "4", "5"]
+    assert len({(r.source_file, r.arrived, r.record_no) for r in sent}) == 5
+    inbox_uri = gateway_stream.qualified(spark, inbox).rstrip("/")
+    assert {r.source_file[len(inbox_uri):] for r in sent} == \
+        {"/st1/a.csv", "/st1/b.csv", "/st 3/a b%c+d.csv"}
     rejects = gateway_stream.read_rejects(spark, f"{work}/gw").collect()
     assert [(r.record, r.reason) for r in rejects] == [("timestamp,value", "bad_timestamp")]
     delivered = []
