@@ -110,10 +110,13 @@ def blocks(html: str) -> list[Block]:
             close = re.compile(f"</{re.escape(tag)}\\b[^>]*>", re.I).search(html, at)
             at = close.end() if close else len(html)
         elif tag not in VOID:
-            if tag == "p" and stack and any(s[0] == "p" for s in stack):
-                while stack.pop()[0] != "p":  # a paragraph ends where the next one begins
-                    pass
-                place, hidden, link = stack[-1][1:] if stack else (0, False, False)
+            if tag not in INLINE:  # a paragraph ends where the next block begins
+                top = len(stack)
+                while top and stack[top - 1][0] in INLINE:
+                    top -= 1
+                if top and stack[top - 1][0] == "p":
+                    del stack[top - 1:]
+                    place, hidden, link = stack[-1][1:] if stack else (0, False, False)
             name = " ".join(filter(None, (x for m in _NAMED.findall(attributes) for x in m)))
             inside = place
             if tag in CHROME and not (tag == "header" and place > 0) or name and NOTICE.search(name) \
