@@ -47,7 +47,7 @@ def _add_stream_source(p: argparse.ArgumentParser) -> None:
                         "interval such as '30 seconds'")
     p.add_argument("--state-partitions", type=int,
                    help="state partitions, fixed at the query's first start "
-                        "(default: shuffle partitions capped at the cores)")
+                        "(default: shuffle partitions)")
 
 
 def _stream_source(spark: SparkSession, args) -> DataFrame:
@@ -68,8 +68,7 @@ def _wait(args) -> bool:
 
 
 def word_count(spark: SparkSession, args) -> None:
-    texts = files.read_text_folder(spark, args.folder, args.glob)
-    counts = words.word_count(words.file_lines(texts))
+    counts = words.word_count(files.read_text_lines(spark, args.folder, args.glob))
     if args.top:
         counts = words.top_words(counts, args.top)
     if args.output:
@@ -131,7 +130,8 @@ def gateway(spark: SparkSession, args) -> None:
 
 
 def resume(spark: SparkSession, args) -> None:
-    commits = tables.read_consumer_commits(spark, args.tables)
+    commits = positions.with_positions(
+        spark, tables.read_consumer_commits(spark, args.tables), args.positions)
     logs = None
     for name in args.logs:
         log = tables.read_topic_log(spark, args.tables, name)

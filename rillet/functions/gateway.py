@@ -20,7 +20,7 @@ BAD_TIMESTAMP = "bad_timestamp"
 # hour, minute, second, fraction, zone. The separator class is filled in.
 _TIME_PATTERN = (r"^(\d{{4}})-(\d{{2}})-(\d{{2}})"
                  r"(?:{sep}([01]\d|2[0-3]):([0-5]\d):([0-5]\d)(?:\.(\d{{1,6}}))?"
-                 r"(Z|[+-]\d{{2}}:\d{{2}})?)?$")
+                 r"(Z|[+-]\d{{2}}:\d{{2}})?)?\z")
 TIME_WITH_T = _TIME_PATTERN.format(sep="T")
 TIME_WITH_T_OR_SPACE = _TIME_PATTERN.format(sep="[T ]")
 

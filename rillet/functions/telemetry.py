@@ -27,15 +27,16 @@ TYPED_DDL = ("DeviceId VARIANT, LocalStamp VARIANT, "
              + f", {CORRUPT} STRING")
 # Quoted numbers, "NaN" included, are members of the wrong kind: the measure
 # is null and the record is marked corrupt, while the other members are kept.
-TYPED_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "false"}
+TYPED_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "false",
+                 "allowSingleQuotes": "false"}
 
 # JSON white space around a document that must be an object.
 JSON_OBJECT_START = r"\A[ \t\n\r]*\{"
 JSON_OBJECT_END = r"\}[ \t\n\r]*\z"
 
 # LocalStamp: a date, alone or followed by T and a time of day.
-LOCAL_STAMP = (r"^\d{4}-\d{2}-\d{2}"
-               r"(T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$")
+LOCAL_STAMP = (r"\A\d{4}-\d{2}-\d{2}(T([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?"
+               r"(Z|[+-]\d{2}(:?\d{2})?)?)?\z")
 
 
 def parse_typed(text: Column) -> Column:
@@ -66,8 +67,12 @@ def is_braced(text: Column) -> Column:
 
 
 def is_json_text(text: Column) -> Column:
-    """True when the text starts with one well-formed JSON value (a full parse)."""
-    return F.try_parse_json(text).isNotNull()
+    """True when the text starts with one well-formed JSON value.
+
+    It is read for a member that no reading has, so nothing but its form can fail.
+    """
+    parsed = F.from_json(text, f"`_` STRING, {CORRUPT} STRING", TYPED_OPTIONS)
+    return parsed[CORRUPT].isNull()
 
 
 def has_no_trailing_text(text: Column) -> Column:
@@ -76,13 +81,16 @@ def has_no_trailing_text(text: Column) -> Column:
     A parser stops after the first value of a document, so ``{"a":1} x}``
     would pass as an object. Inside an array a value must be followed by a
     comma or the closing bracket, so the text is checked as the first of two
-    array elements. Text with trailing content ending in ``}`` holds at
+    array elements, and as the only one: ``{"a":1},0],[{"b":2}`` closes the
+    array itself. Text with trailing content ending in ``}`` holds at
     least two closing braces; texts with fewer skip the check.
     """
     closing = F.length(text) - F.length(F.replace(text, F.lit("}"), F.lit("")))
+    alone = F.concat(F.lit("["), text, F.lit("]"))
     wrapped = F.concat(F.lit("["), text, F.lit(",0]"))
     return F.when(closing <= 1, F.lit(True)).otherwise(
-        F.coalesce(F.json_array_length(wrapped) == 2, F.lit(False)))
+        F.coalesce((F.json_array_length(wrapped) == 2)
+                   & (F.json_array_length(alone) == 1), F.lit(False)))
 
 
 def member_kind(member: Column) -> Column:

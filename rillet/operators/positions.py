@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rillet import schemas
 from rillet.functions import codec
 from rillet.operators.messages import distinct_messages
+from rillet.sources.files import path_exists
 
 POSITION_KEY = ["group_id", "topic", "partition"]
 POSITION_COLUMNS = POSITION_KEY + ["offset", "commit_time"]
@@ -56,6 +57,17 @@ def read_positions(spark: SparkSession, positions_path: str) -> DataFrame:
     return latest_commits(log)
 
 
+def with_positions(spark: SparkSession, commits: DataFrame, positions_path: str) -> DataFrame:
+    """A commit log together with the positions that this library has committed.
+
+    The latest commit counts, so a group goes on where it stopped, and a later
+    reset in the log still wins.
+    """
+    if not path_exists(spark, positions_path):
+        return commits
+    return upsert_positions(commits, read_positions(spark, positions_path))
+
+
 def _join_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
     cond = ((messages["topic"] == positions["p_topic"])
             & (messages["partition"] == positions["p_partition"])

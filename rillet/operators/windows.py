@@ -48,3 +48,12 @@ def newest_first(counts: DataFrame, key: str, n: int | None = None) -> DataFrame
     """Windowed counts ordered newest window first, then key (nulls first)."""
     ordered = counts.orderBy(F.desc("window_end"), F.asc_nulls_first(key))
     return ordered.limit(n) if n is not None else ordered
+
+
+def newest_windows_start(events: DataFrame, n: int, time_col: str = "timestamp",
+                         window: str = WINDOW) -> int | None:
+    """When the n newest windows that hold events begin, in microseconds since 1970;
+    None without events."""
+    starts = events.select(F.window(time_col, window).start.alias("start")).distinct()
+    newest = starts.orderBy(F.desc("start")).limit(n)
+    return newest.agg(F.unix_micros(F.min("start"))).first()[0]

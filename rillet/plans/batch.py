@@ -8,17 +8,19 @@ collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rillet.operators import gateway, messages, positions, telemetry, windows, words
 from rillet.session import use_utc
 from rillet.sources import tables
 
+
 def _text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.spread_small_input(tables.read_text_files(spark, tables_dir))
+    return tables.read_text_files(spark, tables_dir)
 
 
 def _drop_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.spread_small_input(tables.read_drop_files(spark, tables_dir))
+    return tables.read_drop_files(spark, tables_dir)
 
 
 MESSAGE_LOG = "message_log"
@@ -73,15 +75,26 @@ def messages_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def value_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Identical payloads per 30-second window of record time."""
-    env = tables.read_topic_log(spark, tables_dir, MESSAGE_LOG)
+    return _value_window_counts(tables.read_topic_log(spark, tables_dir, MESSAGE_LOG))
+
+
+def _value_window_counts(env: DataFrame) -> DataFrame:
     decoded = messages.decoded_with_time(
         messages.distinct_messages(env, ["timestamp", "value"]))
     return windows.window_counts(decoded, "value")
 
 
 def latest_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The twenty newest windowed payload counts, newest window first."""
-    return windows.newest_first(value_window_counts(spark, tables_dir), "value", 20)
+    """The twenty newest windowed payload counts, newest window first.
+
+    Every window has a row at least, so only messages of the twenty newest
+    windows are read in full; their start is found from the record times alone.
+    """
+    env = tables.read_topic_log(spark, tables_dir, MESSAGE_LOG)
+    start = windows.newest_windows_start(env, 20)
+    if start is not None:
+        env = env.where(F.col("timestamp") >= F.timestamp_micros(F.lit(start)))
+    return windows.newest_first(_value_window_counts(env), "value", 20)
 
 
 def group_positions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,3 +36,23 @@ def stream_text_folder(spark: SparkSession, folder: str, glob: str | None = None
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return _files(reader, folder, glob)
+
+
+def read_text_lines(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
+    """The lines of every file below a folder as ``value``.
+
+    A large file is split over several tasks. Lines end at LF, CRLF or CR, and a
+    leading byte-order mark is dropped, as when files are read whole.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.text(folder)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when the path exists on its file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))

@@ -26,20 +26,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(table_path(tables_dir, name))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spreads an input that scans as fewer tasks than the session has cores.
-
-    Tables of whole files (text files, dropped files) do their work row by
-    row before any shuffle; a table stored as one row group would otherwise
-    be tokenized by a single task. A large table already scans as many tasks
-    and is returned as it is, without a shuffle.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def read_topic_log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A landed topic log: Parquet rows in the Kafka envelope shape."""
     return read_table(spark, tables_dir, name, schemas.ENVELOPE)

@@ -22,13 +22,15 @@ once.
 from __future__ import annotations
 
 import threading
+import time
 import uuid
 from collections.abc import Callable, Iterable
 from typing import Protocol
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (IntegerType, StringType, StructField, StructType,
                                TimestampType)
 
@@ -106,20 +108,36 @@ def claim_files(spark: SparkSession, inbox: str, spool: str) -> int:
     return claimed
 
 
-def watch_spool(spark: SparkSession, spool: str, archive: str, inbox: str,
+def claims(spark: SparkSession, spool: str) -> list[str]:
+    """The names of the claim folders in a spool."""
+    fs, root = _fs(spark, spool)
+    return [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+
+
+def archive_claims(spark: SparkSession, spool: str, archive: str, names: list[str]) -> None:
+    """Moves claim folders whose files have all been processed to the archive."""
+    fs, root = _fs(spark, archive)
+    fs.mkdirs(root)
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for name in names:
+        fs.rename(new_path(f"{spool}/{name}"), new_path(f"{archive}/{name}"))
+
+
+def watch_spool(spark: SparkSession, spool: str, archive: str | None, inbox: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Claimed files as a stream of ``path, arrived, content``.
 
     ``path`` is the file's original path in the inbox and ``arrived`` its
-    modification time (a rename keeps it). Processed files are moved to
-    ``archive``, which must lie outside the inbox and the spool.
+    modification time (a rename keeps it). With ``archive``, which must lie
+    outside the inbox and the spool, the files of a batch are moved there once
+    the next batch has been committed.
     """
     inbox_uri = qualified(spark, inbox).rstrip("/")
     reader = (spark.readStream.format("text").option("wholetext", "true")
               .option("pathGlobFilter", "*" + CSV_SUFFIX)
-              .option("recursiveFileLookup", "true")
-              .option("cleanSource", "archive")
-              .option("sourceArchiveDir", archive))
+              .option("recursiveFileLookup", "true"))
+    if archive:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     # Spark reports file paths URI-encoded (a space as %20). The path below
@@ -204,41 +222,25 @@ def run_gateway(spark: SparkSession, inbox: str, work: str,
     ``work`` holds the spool, the archive, the sent log, the rejects and the
     checkpoint; it must lie outside the inbox. Call it again to pick up later
     drops (or use :func:`serve_gateway`); every call resumes from the
-    checkpoint.
+    checkpoint. Once all claimed files are committed, their claim folders move
+    to the archive as a whole; until then a restart can read them again.
     """
     spool, archive = f"{work}/spool", f"{work}/archive"
-    claim_files(spark, inbox, spool)
-    stream = watch_spool(spark, spool, archive, inbox, max_files_per_trigger)
-    return deliver_files(stream, f"{work}/sent", f"{work}/rejects",
-                         f"{work}/checkpoint", sender_factory, record_sep)
-
-
-class _ClaimAfterTrigger(StreamingQueryListener):
-    """Claims new inbox files after every trigger of one query."""
-
-    def __init__(self, spark: SparkSession, inbox: str, spool: str):
-        self.spark, self.inbox, self.spool = spark, inbox, spool
-        self.query_id = None
-
-    def _claim(self, query_id) -> None:
-        if self.query_id is not None and str(query_id) == self.query_id:
-            claim_files(self.spark, self.inbox, self.spool)
-
-    def onQueryStarted(self, event) -> None:
-        pass
-
-    def onQueryProgress(self, event) -> None:
-        self._claim(event.progress.id)
+    if not claim_files(spark, inbox, spool):
+        _fs(spark, spool)[0].mkdirs(_fs(spark, spool)[1])
+    taken = claims(spark, spool)
+    stream = watch_spool(spark, spool, None, inbox, max_files_per_trigger)
+    run = deliver_files(stream, f"{work}/sent", f"{work}/rejects",
+                        f"{work}/checkpoint", sender_factory, record_sep)
+    archive_claims(spark, spool, archive, taken)
+    return run
 
-    def onQueryIdle(self, event) -> None:
-        self._claim(event.id)
 
-    def onQueryTerminated(self, event) -> None:
-        if self.query_id is not None and str(event.id) == self.query_id:
-            # Removing a listener from inside its own callback would wait on
-            # the listener bus that is running the callback.
-            threading.Thread(target=self.spark.streams.removeListener, args=(self,),
-                             daemon=True).start()
+def _keep_claiming(spark: SparkSession, query: StreamingQuery, inbox: str, spool: str,
+                   seconds: float) -> None:
+    while query.isActive:
+        claim_files(spark, inbox, spool)
+        time.sleep(seconds)
 
 
 def serve_gateway(spark: SparkSession, inbox: str, work: str,
@@ -247,19 +249,20 @@ def serve_gateway(spark: SparkSession, inbox: str, work: str,
                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Runs the gateway continuously: a trigger every ``interval``.
 
-    After every trigger the driver claims the files dropped since, so the
-    next trigger sends them. Returns the running query; stop it with
+    The driver claims new files as often, so a file is sent within about two
+    intervals. Files must be complete when they appear under a ``.csv`` name:
+    write them under another name and rename them. Returns the running query; stop it with
     ``query.stop()`` and start it again on the same ``work`` folder to resume.
     """
     spool, archive = f"{work}/spool", f"{work}/archive"
     claim_files(spark, inbox, spool)
-    listener = _ClaimAfterTrigger(spark, inbox, spool)
-    spark.streams.addListener(listener)
     stream = watch_spool(spark, spool, archive, inbox, max_files_per_trigger)
     run = deliver_files(stream, f"{work}/sent", f"{work}/rejects", f"{work}/checkpoint",
                         sender_factory, record_sep, trigger={"processingTime": interval},
                         wait=False)
-    listener.query_id = str(run.query.id)
+    seconds = pd.Timedelta(interval).total_seconds()
+    threading.Thread(target=_keep_claiming, args=(spark, run.query, inbox, spool, seconds),
+                     daemon=True).start()
     return run.query
 
 

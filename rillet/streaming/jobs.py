@@ -94,7 +94,7 @@ def counts_to_csv(counts: DataFrame, output: str, checkpoint: str,
     """Appends closed windows of a windowed count to headerless CSV files.
 
     ``state_partitions`` fixes the number of state partitions at the first
-    start (default: the session's shuffle partitions, capped at the cores).
+    start (default: the session's shuffle partitions).
     """
     _check_paths(output, checkpoint)
     query = sinks.csv_append(counts, output, checkpoint, trigger,
@@ -120,32 +120,36 @@ def torque_counts_to_csv(envelopes: DataFrame, output: str, checkpoint: str,
 
 def value_counts_complete(envelopes: DataFrame, output: str, checkpoint: str,
                           trigger: dict | None = None, wait: bool = True,
-                          state_partitions: int | None = None) -> StreamRun:
+                          state_partitions: int | None = None, dedupe: bool = True,
+                          keep: int | None = None) -> StreamRun:
     """Payload counts per window re-emitted in full after every batch.
 
     Without a watermark no window state is ever evicted, so late rows keep
-    counting, and the de-duplication of copies keeps one key per message;
-    each emission is ordered newest window first.
+    counting, and the de-duplication of copies keeps one key per message.
+    Pass ``dedupe=False`` for a source without copies, such as a Kafka topic:
+    then only the counts are kept. ``keep`` bounds the emissions that stay.
+    Each emission is ordered newest window first.
     """
     _check_paths(output, checkpoint)
-    counts = newest_window_first(value_count_stream(envelopes, watermark=None), "value")
-    query = sinks.complete_emissions(counts, output, checkpoint, trigger, state_partitions)
+    counts = newest_window_first(
+        value_count_stream(envelopes, watermark=None, dedupe=dedupe), "value")
+    query = sinks.complete_emissions(counts, output, checkpoint, trigger, state_partitions, keep)
     return _finish(query, output, checkpoint, wait)
 
 
-def live_value_counts(spark, bootstrap_servers: str, topic: str, output: str,
-                      checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
-    """The deployed payload count: a Kafka subscription from the newest offset,
-    a batch every 30 seconds of processing time, closed windows to CSV.
+def live_value_counts(envelopes: DataFrame, output: str, checkpoint: str,
+                      state_partitions: int | None = None) -> StreamingQuery:
+    """The deployed payload count: a batch every 30 seconds of processing time,
+    closed windows to CSV.
 
-    Kafka offsets are unique, so no de-duplication state is kept. Returns the
-    running query; stop it with ``query.stop()``.
+    ``envelopes`` is usually a Kafka subscription from the newest offset
+    (``topics.read_kafka_stream``). Its offsets are unique, so no
+    de-duplication state is kept. Returns the running query; stop it with
+    ``query.stop()``.
     """
     _check_paths(output, checkpoint)
-    source = topics.read_kafka_stream(spark, bootstrap_servers, topic, "latest")
-    counts = value_count_stream(source, dedupe=False)
+    counts = value_count_stream(envelopes, dedupe=False)
     return sinks.csv_append(counts, output, checkpoint, LIVE_TRIGGER,
-                            query_name=f"value_counts_{topic}",
                             state_partitions=state_partitions)
 
 
@@ -157,10 +161,12 @@ def archive_topic(envelopes: DataFrame, output: str, checkpoint: str,
     _check_paths(output, checkpoint)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        ranges = sinks.key_ranges(batch)
-        decoded = messages.decode_messages(messages.distinct_messages(batch, ["value"]))
-        sinks.land_new_rows(decoded, batch_id, output, schemas.MESSAGE_ID, ranges,
-                            distinct=True)
+        decoded = messages.decode_messages(
+            messages.distinct_messages(batch, ["value"])).persist()
+        try:
+            sinks.land_new_rows(decoded, batch_id, output, schemas.MESSAGE_ID, distinct=True)
+        finally:
+            decoded.unpersist()
 
     query = sinks.for_each_batch(envelopes, land, checkpoint, trigger)
     return _finish(query, output, checkpoint, wait)
@@ -179,14 +185,12 @@ def land_telemetry(envelopes: DataFrame, readings_output: str, quarantine_output
     key = ["partition", "offset"]
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        ranges = sinks.key_ranges(batch, ["partition"])
         classified = telemetry.classify_readings(batch).persist()
         try:
             sinks.land_new_rows(telemetry.good_readings(classified), batch_id,
-                                readings_output, key, ranges, ["partition"], distinct=True)
+                                readings_output, key, ["partition"], distinct=True)
             sinks.land_new_rows(telemetry.rejected_readings(classified), batch_id,
-                                quarantine_output, key, ranges, ["partition"],
-                                distinct=True)
+                                quarantine_output, key, ["partition"], distinct=True)
         finally:
             classified.unpersist()
 

@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from rillet.sources.files import path_exists
+
 # Timestamps with microseconds and the offset, so they read back exactly.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 CSV_OPTIONS = {
@@ -27,11 +30,18 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": CSV_TIMESTAMP_FORMAT,
+    # Without it the reader guesses the line break from the data.
+    "lineSep": "\n",
 }
-# The CSV writer writes an empty string as "" and a null as nothing. Spark's
-# reader maps both to null unless quoted empties get a value of their own;
-# this marker stands for them while reading and is turned back into "".
-_EMPTY_MARKER = "\u0000"
+
+
+def _csv_columns(schema: StructType) -> list[str]:
+    """Column order in the files: text last.
+
+    A reader drops a byte-order mark or a control character at a file's start,
+    so a file never starts with text.
+    """
+    return sorted(schema.names, key=lambda c: schema[c].dataType.typeName() == "string")
 
 
 def apply_trigger(writer, trigger: dict | None):
@@ -43,14 +53,11 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def state_partitions_for(spark: SparkSession) -> int:
-    """Default number of state partitions of a new streaming query.
-
-    The session's shuffle partitions, capped at the cluster's cores: every
-    state partition commits its changes in every micro-batch, so partitions
-    beyond the cores add work without adding parallelism.
+    """Default number of state partitions of a new streaming query: the session's
+    shuffle partitions. The checkpoint keeps it, so it does not depend on the
+    executors that happen to be there at the first start.
     """
-    configured = int(spark.conf.get(_SHUFFLE_PARTITIONS))
-    return max(1, min(configured, spark.sparkContext.defaultParallelism))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def start(writer, df: DataFrame, trigger: dict | None = None,
@@ -75,7 +82,8 @@ def csv_append(df: DataFrame, output: str, checkpoint: str,
                trigger: dict | None = None, query_name: str | None = None,
                state_partitions: int | None = None) -> StreamingQuery:
     """Starts appending a stream's rows to headerless CSV files."""
-    writer = (df.writeStream.format("csv").options(**CSV_OPTIONS)
+    ordered = df.select(*_csv_columns(df.schema))
+    writer = (ordered.writeStream.format("csv").options(**CSV_OPTIONS)
               .option("path", output).option("checkpointLocation", checkpoint)
               .outputMode("append"))
     if query_name:
@@ -95,13 +103,16 @@ def read_csv_output(spark: SparkSession, output: str, schema: StructType) -> Dat
     """Reads a CSV sink folder back with its schema, empty strings kept."""
     if not path_exists(spark, output):
         return spark.createDataFrame([], schema)
-    df = (spark.read.schema(schema).options(**CSV_OPTIONS)
-          .option("multiLine", "true").option("emptyValue", _EMPTY_MARKER)
-          .csv(output))
-    strings = [f.name for f in schema.fields if f.dataType.typeName() == "string"]
+    # The writer writes an empty string as "" and a null as nothing. The reader
+    # maps both to null unless quoted empties get a value of their own: a new
+    # random one for every read, which no text holds.
+    empty = uuid.uuid4().hex
+    in_files = StructType([schema[c] for c in _csv_columns(schema)])
+    df = (spark.read.schema(in_files).options(**CSV_OPTIONS)
+          .option("multiLine", "true").option("emptyValue", empty).csv(output))
     return df.select(*[
-        F.when(F.col(c) == _EMPTY_MARKER, F.lit("")).otherwise(F.col(c)).alias(c)
-        if c in strings else F.col(c) for c in df.columns])
+        F.when(F.col(f.name) == empty, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if f.dataType.typeName() == "string" else F.col(f.name) for f in schema.fields])
 
 
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> list[dict]:
@@ -133,12 +144,9 @@ def _list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath)]
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when the path exists on its file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def _delete(spark: SparkSession, path: str) -> None:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 # Routing aside ----------------------------------------------------------------
@@ -167,10 +175,21 @@ def read_routed(spark: SparkSession, output: str, schema: StructType,
 
 def complete_emissions(df: DataFrame, output: str, checkpoint: str,
                        trigger: dict | None = None,
-                       state_partitions: int | None = None) -> StreamingQuery:
-    """Starts a complete-mode query that writes every emission to its own folder."""
+                       state_partitions: int | None = None,
+                       keep: int | None = None) -> StreamingQuery:
+    """Starts a complete-mode query that writes every emission to its own folder.
+
+    With ``keep``, only so many of the emissions that this run has written stay.
+    """
+    written: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/emission={batch_id}")
+        folder = f"{output}/emission={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
+        if folder not in written:
+            written.append(folder)
+        while keep and len(written) > keep:
+            _delete(df.sparkSession, written.pop(0))
 
     writer = (df.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -188,65 +207,56 @@ def last_emission(spark: SparkSession, output: str) -> DataFrame | None:
 
 # Exactly-once landing ---------------------------------------------------------
 
-# Key ranges of one batch are pushed into the scan of earlier batches, so the
-# anti-join reads only the files whose offsets overlap; above this many
-# ranges the anti-join reads all earlier key columns instead.
-MAX_PUSHED_RANGES = 10_000
+def _ranges(rows: DataFrame, group_cols: Sequence[str], order_col: str) -> DataFrame:
+    """The lowest and highest offset per group: one row per Kafka partition."""
+    return rows.groupBy(*group_cols).agg(F.min(order_col).alias("low"), F.max(order_col).alias("high"))
 
 
-def key_ranges(batch: DataFrame, group_cols: Sequence[str] = ("topic", "partition"),
-               order_col: str = "offset") -> list | None:
-    """Per group (for a topic: per topic and partition), the lowest and highest
-    offset of a batch.
+def overlapping_batches(spark: SparkSession, ranges: DataFrame, batch_id: int, output: str,
+                        group_cols: Sequence[str]) -> list[int]:
+    """Earlier batches that landed offsets inside the given ranges.
 
-    One row per Kafka partition, so the list is bounded by the partition
-    count; returns None when there are more than ``MAX_PUSHED_RANGES``.
+    They are found in the log of ranges, without listing or opening any landed file.
     """
-    rows = (batch.groupBy(*group_cols)
-            .agg(F.min(order_col).alias("low"), F.max(order_col).alias("high"))
-            .limit(MAX_PUSHED_RANGES + 1).collect())
-    if len(rows) > MAX_PUSHED_RANGES:
-        return None
-    return [(tuple(r[c] for c in group_cols), r.low, r.high) for r in rows]
-
-
-def _range_filter(ranges: list, group_cols: Sequence[str], order_col: str):
-    cond = F.lit(False)
-    for values, low, high in ranges:
-        match = F.col(order_col).between(low, high)
-        for c, v in zip(group_cols, values):
-            match = match & (F.col(c).isNull() if v is None else F.col(c) == F.lit(v))
-        cond = cond | match
-    return cond
+    if not path_exists(spark, f"{output}/_ranges"):
+        return []
+    log = spark.read.schema(StructType(list(ranges.schema.fields)).add("batch", "long")).parquet(
+        f"{output}/_ranges").where(F.col("batch") < batch_id)
+    same = F.lit(True)
+    for c in group_cols:
+        same = same & F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}"))
+    hits = log.alias("old").join(ranges.alias("new"), same & (F.col("old.low") <= F.col("new.high"))
+                                 & (F.col("old.high") >= F.col("new.low")), "left_semi")
+    return sorted(r["batch"] for r in hits.select("batch").distinct().collect())
 
 
 def land_new_rows(batch: DataFrame, batch_id: int, output: str,
-                  key_cols: Sequence[str], ranges: list | None = None,
+                  key_cols: Sequence[str],
                   group_cols: Sequence[str] = ("topic", "partition"),
                   order_col: str = "offset", distinct: bool = False) -> None:
     """Appends the rows of a batch whose key no earlier batch has landed.
 
     Rows with equal keys must be copies of each other; pass ``distinct=True``
-    when the batch holds no copies already.
+    when the batch holds no copies already. The batch is read more than once,
+    so persist it if it is costly.
 
     Each batch is written to ``<output>/batch=<batch_id>`` with overwrite, so
-    a retried batch replaces its own earlier attempt. Inside it the rows are
-    range-partitioned by group and offset (a hot Kafka partition is split
-    over several tasks) and stored in one folder per group, so every file
-    covers a narrow offset range of one partition. ``ranges`` (from
-    :func:`key_ranges`) then prune the read of earlier batches to the
-    partition folders of this batch and, through the files' offset
-    statistics, to the files whose offsets overlap it.
+    a retried batch replaces its own earlier attempt. Its offset ranges are
+    logged first, in ``<output>/_ranges``; only earlier batches whose ranges
+    overlap are read for the anti-join, so the cost of a batch does not grow
+    with the age of the table. Rows are range-partitioned by group and offset,
+    which splits a hot Kafka partition over several tasks.
     """
     spark = batch.sparkSession
     fresh = batch if distinct else batch.distinct()
-    if path_exists(spark, output):
-        schema = StructType(list(batch.schema.fields)).add("batch", "long")
-        earlier = (spark.read.schema(schema).parquet(output)
-                   .filter(F.col("batch") < batch_id))
-        if ranges:
-            earlier = earlier.filter(_range_filter(ranges, group_cols, order_col))
-        fresh = fresh.join(earlier.select(*key_cols), list(key_cols), "left_anti")
+    ranges = _ranges(batch, group_cols, order_col)
+    ranges.coalesce(1).write.mode("overwrite").parquet(f"{output}/_ranges/batch={batch_id}")
+    ranges = spark.read.schema(ranges.schema).parquet(f"{output}/_ranges/batch={batch_id}")
+    earlier = overlapping_batches(spark, ranges, batch_id, output, group_cols)
+    if earlier:
+        landed = spark.read.schema(batch.schema).option("basePath", output).parquet(
+            *[f"{output}/batch={n}" for n in earlier])
+        fresh = fresh.join(landed.select(*key_cols), list(key_cols), "left_anti")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (fresh.repartitionByRange(tasks, *group_cols, order_col)
      .write.mode("overwrite").partitionBy(*group_cols)

@@ -143,13 +143,11 @@ def test_command_line_runs_a_pipeline(spark, odd_dir):
         cli.main(["value-counts", "--output", "x", "--checkpoint", "y"])
 
 
-def test_live_job_needs_the_kafka_connector(spark):
-    from rillet.streaming import jobs
-
+def test_live_subscription_needs_the_kafka_connector(spark):
     if topics.kafka_available(spark):
         pytest.skip("the Kafka connector is on the classpath")
     with pytest.raises(RuntimeError, match="spark-sql-kafka"):
-        jobs.live_value_counts(spark, "broker:9092", "feed01", "/tmp/x-out", "/tmp/x-ck")
+        topics.read_kafka_stream(spark, "broker:9092", "feed01", "latest")
 
 
 def test_reading_back_a_sink_that_never_wrote(spark):
@@ -206,7 +204,9 @@ def test_state_partitions_are_chosen_at_start_only(spark):
     from rillet.plans import streams
 
     before = spark.conf.get("spark.sql.shuffle.partitions")
-    assert sinks.state_partitions_for(spark) <= spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", "64")  # more than the cores
+    assert sinks.state_partitions_for(spark) == 64
+    spark.conf.set("spark.sql.shuffle.partitions", before)
     work = tempfile.mkdtemp(prefix="rillet-state-")
     ts = dt.datetime(2024, 1, 1)
     env = spark.createDataFrame([(None, b"a", "t", 0, 1, ts, 0),
