@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.frames import texts
+from rillet.llm.frames import texts, written
 from rillet.sources.tables import read_table
 
 #: Words that repeats in a row have at least, to be removed.
@@ -55,8 +55,10 @@ def repeated_units(docs: DataFrame) -> DataFrame:
                     ["high", "low", "doc_id", "unit"])
 
     places = docs.mapInArrow(run, "high long, low long, doc_id long, unit int")
-    firsts = places.groupBy("high", "low").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "unit")).alias("first")).where("n > 1").drop("n")
+    # Written, so that the join reads both sides from plain shuffles: then a very
+    # common unit can be split over several tasks.
+    firsts = written(places.groupBy("high", "low").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "unit")).alias("first")).where("n > 1").drop("n"), "repeats")
     return places.join(firsts, ["high", "low"]).where(F.struct("doc_id", "unit") != F.col("first")).groupBy(
         "doc_id").agg(F.collect_set("unit").alias("repeats"))
 
