@@ -103,6 +103,20 @@ def next_positions(read: DataFrame, group_id: str) -> DataFrame:
                     "offset", F.current_timestamp().alias("commit_time")))
 
 
+def positions_after(commits: DataFrame, envelopes: DataFrame, group_id: str) -> DataFrame:
+    """The commits of a group that has read a log to its end, for every partition.
+
+    They include partitions where it read nothing: one without a position gets
+    the log's end, at which the group starts. A position beyond the end stays. The
+    commit time is later than that of the position it replaces.
+    """
+    current = latest_commits(commits.filter(F.col("group_id") == group_id)).drop("group_id")
+    both = current.join(log_end_offsets(envelopes), ["topic", "partition"], "full")
+    later = F.greatest(F.current_timestamp(), F.col("commit_time") + F.expr("INTERVAL 1 MICROSECOND"))
+    return both.select(F.lit(group_id).alias("group_id"), "topic", "partition",
+                       F.greatest("offset", "log_end_offset").alias("offset"), later.alias("commit_time"))
+
+
 def log_end_offsets(envelopes: DataFrame) -> DataFrame:
     """Next offset to be written per topic and partition: highest offset + 1.
 

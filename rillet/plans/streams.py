@@ -97,23 +97,24 @@ def messages_resume(spark: SparkSession, tables_dir: str,
                     group_id: str = batch.RESUME_GROUP) -> DataFrame:
     """Resumes a group: reads from its positions, lands the rows, commits."""
     work = new_scratch_dir(spark, "resume")
-    return continue_group(spark, tables_dir, group_id, f"{work}/messages", f"{work}/positions")
+    return continue_group(tables.read_consumer_commits(spark, tables_dir),
+                          batch.both_topics(spark, tables_dir), group_id,
+                          f"{work}/messages", f"{work}/positions")
 
 
-def continue_group(spark: SparkSession, tables_dir: str, group_id: str, output: str,
+def continue_group(commits: DataFrame, log: DataFrame, group_id: str, output: str,
                    positions_path: str) -> DataFrame:
     """Reads on for a group, lands what it read in ``output`` and commits.
 
     Positions committed to ``positions_path`` by earlier calls count together
     with the commit log, so a call without new messages reads nothing.
     """
-    commits = positions.with_positions(
-        spark, tables.read_consumer_commits(spark, tables_dir), positions_path)
-    read = positions.resume_group(commits, batch.both_topics(spark, tables_dir), group_id)
+    spark = log.sparkSession
+    known = positions.with_positions(spark, commits, positions_path)
+    read = positions.resume_group(known, log, group_id)
     read.write.parquet(output)
-    landed = spark.read.schema(read.schema).parquet(output)
-    positions.commit_positions(positions.next_positions(landed, group_id), positions_path)
-    return landed
+    positions.commit_positions(positions.positions_after(known, log, group_id), positions_path)
+    return spark.read.schema(read.schema).parquet(output)
 
 
 # Windowed counts --------------------------------------------------------------

@@ -71,8 +71,9 @@ def test_only_overlapping_batches_are_read(spark):
 
 def test_a_group_reads_on(spark, small_dir):
     work = tempfile.mkdtemp(prefix="rillet-group-")
-    first = streams.continue_group(spark, small_dir, batch.RESUME_GROUP, f"{work}/1", f"{work}/positions")
-    again = streams.continue_group(spark, small_dir, batch.RESUME_GROUP, f"{work}/2", f"{work}/positions")
+    source = tables.read_consumer_commits(spark, small_dir), batch.both_topics(spark, small_dir), batch.RESUME_GROUP
+    first = streams.continue_group(*source, f"{work}/1", f"{work}/positions")
+    again = streams.continue_group(*source, f"{work}/2", f"{work}/positions")
     assert first.count() > 0 and again.count() == 0
     reset = spark.createDataFrame([(batch.RESUME_GROUP, batch.MESSAGE_LOG, 0, 1, dt.datetime(2100, 1, 1), None, None)],
                                   tables.read_consumer_commits(spark, small_dir).schema)
