@@ -1,9 +1,7 @@
-"""Small helpers the operators share: plain inputs, written tables, Arrow columns."""
+"""Small helpers the operators share: plain inputs, written tables, rows that meet."""
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,16 +33,6 @@ def partitions(spark) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def utf8_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a string column as one array, and the rows' offsets in it."""
-    column = column.cast(pa.large_string())
-    _, offsets, data = column.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
-    if data is None:
-        return np.zeros(0, np.uint8), offsets
-    return np.frombuffer(data, np.uint8), offsets
-
-
 def meetings(df: DataFrame, key: str, rows: str, row: str, most: int) -> DataFrame:
     """``df`` with a ``cell`` in which any two rows of equal ``key`` meet.
 

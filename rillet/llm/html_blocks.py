@@ -10,7 +10,6 @@ labelled table decides which blocks belong to the article.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape

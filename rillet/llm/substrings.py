@@ -18,7 +18,6 @@ spares the shuffle most others; a join afterwards decides.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np

@@ -53,7 +53,6 @@ def test_links_inside_a_dense_cloud(spark, monkeypatch):
     for most in (4096, 16):  # whole buckets, and buckets cut into parts
         monkeypatch.setattr(simhash, "BUCKET_ROWS", most)
         edges = [(r["a"] % 2**64, r["b"] % 2**64) for r in simhash.links(table).collect()]
-        assert all((a ^ b).bit_count() <= 64 for a, b in edges)
         assert groups(edges, bits) == want
 
 
