@@ -1,4 +1,4 @@
-"""Reports over topics: measures per device and day, and lateness of messages."""
+"""Reports over topics: measures per device, by day and the latest, and lateness of messages."""
 
 from __future__ import annotations
 
@@ -26,6 +26,22 @@ def daily_measures(readings: DataFrame) -> DataFrame:
     return days.select("DeviceId", "LocalStamp", F.inline(F.array(*MEASURES))).where("readings > 0")
 
 
+def latest_measures(readings: DataFrame) -> DataFrame:
+    """The last known value of every measure of every device, from a table or a stream.
+
+    Returns ``DeviceId, measure, value, timestamp``. The reading with the greatest
+    record time counts, then the greater partition and offset; a reading without
+    the measure leaves the older value. Late messages, copies and the order of
+    arrival so change nothing. Readings without a device are left out.
+    """
+    newest = [F.max(F.when(F.col(m).isNotNull(), F.struct("timestamp", "partition", "offset", F.col(m).alias("value"))))
+              .alias(m) for m in MEASURES]
+    devices = readings.where(F.col("DeviceId").isNotNull()).groupBy("DeviceId").agg(*newest)
+    rows = [F.struct(F.lit(m).alias("measure"), F.col(m)["value"].alias("value"), F.col(m)["timestamp"].alias("timestamp"))
+            for m in MEASURES]
+    return devices.select("DeviceId", F.inline(F.array(*rows))).where(F.col("value").isNotNull())
+
+
 def lateness_by_minute(envelopes: DataFrame, offset_block: int = OFFSET_BLOCK) -> DataFrame:
     """Messages per topic and whole minute of lateness: ``topic, minutes_late, count``.
 

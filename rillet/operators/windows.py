@@ -57,3 +57,28 @@ def newest_windows_start(events: DataFrame, n: int, time_col: str = "timestamp",
     starts = events.select(F.window(time_col, window).start.alias("start")).distinct()
     newest = starts.orderBy(F.desc("start")).limit(n)
     return newest.agg(F.unix_micros(F.min("start"))).first()[0]
+
+
+def closed_until(events: DataFrame, time_col: str = "timestamp", watermark: str = WATERMARK) -> Column:
+    """The watermark once all events have arrived: windows that end by then are closed.
+
+    Like a stream's, it lies ``watermark`` before the newest time, cut to milliseconds.
+    """
+    newest = events.agg(F.unix_micros(F.date_trunc("millisecond", F.max(time_col)))).first()[0]
+    return F.timestamp_micros(F.lit(newest).cast("long")) - F.expr(f"INTERVAL {watermark}")
+
+
+def count_corrections(streamed: DataFrame, full: DataFrame, key: str, until: Column) -> DataFrame:
+    """Closed windows whose streamed count lacks late rows, with their full count.
+
+    ``streamed`` and ``full`` are windowed counts by ``key``; null keys match each
+    other. Returns ``key, window_start, window_end, streamed_count, count``;
+    ``streamed_count`` is 0 for a window that the stream never emitted.
+    """
+    known = streamed.select(F.col(key).alias("_key"), F.col("window_start").alias("_start"),
+                            F.col("count").alias("streamed_count"))
+    same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("window_start") == F.col("_start"))
+    return (full.where(F.col("window_end") <= until).join(known, same, "left")
+            .select(key, "window_start", "window_end",
+                    F.coalesce("streamed_count", F.lit(0).cast("long")).alias("streamed_count"), "count")
+            .where(F.col("count") > F.col("streamed_count")))

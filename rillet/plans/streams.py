@@ -185,6 +185,25 @@ def stream_telemetry_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_landed(spark, run.output, readings_schema())
 
 
+# State --------------------------------------------------------------------------
+
+DEVICE_STATE = schemas.T.StructType([
+    schemas.T.StructField("DeviceId", schemas.T.StringType()),
+    schemas.T.StructField("measure", schemas.T.StringType()),
+    schemas.T.StructField("value", schemas.T.DoubleType()),
+    schemas.T.StructField("timestamp", schemas.T.TimestampType()),
+])
+
+
+def stream_device_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every device's last known measures, kept up to date from the telemetry topic."""
+    work = new_scratch_dir(spark, "device-state")
+    run = jobs.device_state(_topic_stream(spark, tables_dir, batch.TELEMETRY_LOG),
+                            f"{work}/out", f"{work}/checkpoint")
+    last = sinks.last_emission(spark, run.output)
+    return spark.createDataFrame([], DEVICE_STATE) if last is None else last
+
+
 # Words --------------------------------------------------------------------------
 
 def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,3 +263,11 @@ WHERE window_end <= (SELECT date_trunc('millisecond', max("timestamp" AT TIME ZO
 # The readings table: every message that is not quarantined, once.
 STREAM_TELEMETRY_LANDING_SQL = ("SELECT " + batch._READING_COLUMNS + " FROM ("
                                 + batch.READINGS_SQL + ") WHERE reason IS NULL")
+
+# The newest reading that has the measure, per device.
+STREAM_DEVICE_STATE_SQL = " UNION ALL ".join(
+    f"""SELECT DeviceId, '{m}' AS measure, {m} AS value, "timestamp"
+        FROM ({STREAM_TELEMETRY_LANDING_SQL}) WHERE DeviceId IS NOT NULL AND {m} IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY DeviceId
+                                   ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1"""
+    for m in schemas.MEASURES)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet import schemas
-from rillet.operators import messages, telemetry, words
+from rillet.operators import messages, reports, telemetry, words
 from rillet.operators.windows import WATERMARK, WINDOW
 from rillet.sources import topics
 from rillet.streaming import sinks
@@ -198,6 +198,24 @@ def land_telemetry(envelopes: DataFrame, readings_output: str, quarantine_output
     return _finish(query, readings_output, checkpoint, wait)
 
 
+# State --------------------------------------------------------------------------
+
+def device_state(envelopes: DataFrame, output: str, checkpoint: str,
+                 trigger: dict | None = None, wait: bool = True,
+                 state_partitions: int | None = None, keep: int | None = None) -> StreamRun:
+    """Keeps a table of every device's last known measures up to date.
+
+    The state holds one row per device, and every batch writes the whole table
+    anew (``sinks.last_emission`` reads the newest). ``keep`` bounds how many of
+    them stay. Copies need no de-duplication, as they change nothing.
+    """
+    _check_paths(output, checkpoint)
+    readings = telemetry.good_readings(telemetry.classify_readings(envelopes, dedupe=False))
+    query = sinks.complete_emissions(reports.latest_measures(readings), output, checkpoint,
+                                     trigger, state_partitions, keep)
+    return _finish(query, output, checkpoint, wait)
+
+
 # Words --------------------------------------------------------------------------
 
 def words_to_topic(text_files: DataFrame, folder: str, checkpoint: str,

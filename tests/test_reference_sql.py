@@ -41,6 +41,7 @@ SQL_CHECKS = [
     ("stream_torque_counts", streams.stream_torque_counts, streams.STREAM_TORQUE_COUNTS_SQL),
     ("stream_telemetry_landing", streams.stream_telemetry_landing,
      streams.STREAM_TELEMETRY_LANDING_SQL),
+    ("stream_device_state", streams.stream_device_state, streams.STREAM_DEVICE_STATE_SQL),
     ("gateway_value_counts", batch.gateway_value_counts, batch.GATEWAY_VALUE_COUNTS_SQL),
 ]
 
