@@ -29,7 +29,8 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
 RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Characters after which a long text is cut at the next safe boundary.
 PART_CHARS = 1 << 16
-_BOUNDARY = re.compile(r"(?<=\S)(?=\s)")
+#: Python counts the separators U+001C to U+001F as white space; the split pattern does not.
+_BOUNDARY = re.compile(r"(?<=\S)(?=[^\S\x1c-\x1f])")
 
 
 def rank_file(name: str) -> str:

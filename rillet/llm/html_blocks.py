@@ -45,6 +45,8 @@ NOTICE = re.compile(
     r"skip|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 #: Words of class, id and role values that name the article.
 BODY = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story|text)(?:$|[\s_-])", re.I)
+#: Words that say what a page has or lacks, not what an element is.
+_FLAG = re.compile(r"(?:^|(?<=\s))(?:has|is|no|with|without)[_-]\S+", re.I)
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*>"
                     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
@@ -62,6 +64,18 @@ class Block:
     place: int
 
 
+def _place(tag: str, name: str, outer: int) -> int:
+    """The place of an element's text, from its tag, its names and the place around it."""
+    if tag == "main":
+        return 1  # whatever a page wraps it in
+    if outer > 0:  # an article's header belongs to it
+        tag, name = tag.replace("header", "div"), re.sub("header", "", name, flags=re.I)
+    body = bool(BODY.search(name))
+    if tag in CHROME or tag not in ("html", "body") and NOTICE.search(name) and not (tag in ARTICLE and body):
+        return -1
+    return 1 if outer == 0 and (tag in ARTICLE or body) else outer
+
+
 def blocks(html: str) -> list[Block]:
     """The text blocks of a page in order, hidden elements left out."""
     found: list[Block] = []
@@ -117,12 +131,7 @@ def blocks(html: str) -> list[Block]:
                     del stack[top - 1:]
                     place, hidden, link = stack[-1][1:] if stack else (0, False, False)
             name = " ".join(filter(None, (x for m in _NAMED.findall(attributes) for x in m)))
-            inside = place
-            if tag in CHROME and not (tag == "header" and place > 0) or name and NOTICE.search(name) \
-                    and tag not in ("body", "html"):
-                inside = -1
-            elif place == 0 and (tag in ARTICLE or name and BODY.search(name)):
-                inside = 1
+            inside = _place(tag, _FLAG.sub("", name), place)
             place, hidden = inside, hidden or tag in HIDDEN or bool(_HIDDEN.search(attributes))
             link = link or tag == "a"
             stack.append((tag, place, hidden, link))

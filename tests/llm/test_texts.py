@@ -35,6 +35,21 @@ def test_article_without_its_surroundings(spark):
     assert found[2] == found[3] == "" and found[4] == "Only <one> line" and found[6] == "deep"
 
 
+def test_article_by_its_names():
+    """Made-up pages without the plain tags, or with names that only seem to say something else."""
+    text = "This paragraph belongs to the article, whatever the page around it may look like today."
+    other = "This paragraph is something else, although it is about as long as the article's own one is."
+    for page, want in [
+        (f'<form id=all><main><p>{text}</p></main></form>', text),
+        (f'<article class="post has-sidebar"><div class="entry-header"><h1>Name</h1></div><p>{text}</p></article>',
+         f"Name\n\n{text}"),
+        (f'<div class="no-sidebar content"><p>{text}</p><div class="post-comments"><p>{other}</p></div></div>', text),
+        (f'<div class="sidebar"><article><p>{other}</p></article></div><div id=content><p>{text}</p></div>', text),
+        (f'<div class="page-header"><p>{other}</p></div><div class="entry"><p>{text}</p></div>', text),
+    ]:
+        assert html_blocks.main_text(page) == want
+
+
 def test_long_page_keeps_all_paragraphs():
     texts = [words(i, 1 + i % 60) for i in range(3000)]
     page = "<nav><a>x</a></nav><main>" + "".join(f"<p>{t}</p>" for t in texts) + "</main>"
