@@ -94,12 +94,3 @@ def new_scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the scratch root for one run of a job."""
     root = scratch_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """The local file system path of a ``file:`` URI or a plain path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
