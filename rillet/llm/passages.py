@@ -1,16 +1,18 @@
 """Removal of passages that repeat across documents, by hashing lines and sentences.
 
-A text is cut into units: its lines, and the sentences of a line. Units are
-compared without regard to case and spacing. The first document by id that has
-a unit keeps it; in the others it is a repeat. Repeats go where they stand in a
-row and make up ``MIN_WORDS`` words together, so a passage is found inside a
-longer line too, and short phrases that many texts share by chance stay.
+A text's units are its lines and the sentences in them, compared without regard
+to case and spacing. The first place that has a unit, by document id and
+position, keeps it; everywhere else it is a repeat. A line that repeats an
+earlier line goes whatever its length. Sentences go where repeats in a row make
+up ``MIN_CHARS`` characters together, so a passage is found inside a longer line
+too, and short phrases that many texts share by chance stay.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -21,31 +23,40 @@ from pyspark.sql import functions as F
 from rillet.llm.frames import texts, written
 from rillet.sources.tables import read_table
 
-#: Words that repeats in a row have at least, to be removed.
-MIN_WORDS = 20
-_UNIT = re.compile(r"\S[^\n.!?]*(?:[.!?]+(?!\s)[^\n.!?]*)*[.!?]*\s*")
+#: Characters that repeated sentences in a row have at least, to be removed from a
+#: line that is new as a whole. Characters count alike in scripts without spaces.
+MIN_CHARS = 40
+_LINE = re.compile(r"\S[^\n]*\s*")
+_SENTENCE = re.compile(r"\S[^\n.!?。！？]*(?:[.!?]+(?![\s。！？])[^\n.!?。！？]*)*[.!?。！？]*[」』）]*\s*")
 
+#: First and end character, number of characters with single spaces, and 128-bit digest.
+Unit = tuple[int, int, int, bytes]
 
-def units(text: str) -> list[tuple[int, int, int, bytes]]:
-    """First and end character, number of words and 128-bit digest of every unit."""
-    found = []
-    for match in _UNIT.finditer(text):
-        words = match[0].casefold().split()
-        found.append((match.start(), match.end(), len(words), xxhash.xxh3_128_digest(" ".join(words).encode())))
-    return found
+
+def units(text: str) -> tuple[list[Unit], list[Unit]]:
+    """The sentences and the lines of a text; a line never has the digest of a sentence."""
+    sentences, lines = [], []
+    for line in _LINE.finditer(text):
+        plain = []
+        for match in _SENTENCE.finditer(text, line.start(), line.end()):
+            plain.append(" ".join(match[0].casefold().split()))
+            sentences.append((match.start(), match.end(), len(plain[-1]) + 1, xxhash.xxh3_128_digest(plain[-1].encode())))
+        whole = " ".join(plain)
+        lines.append((line.start(), line.end(), len(whole) + 1, xxhash.xxh3_128_digest(whole.encode(), 1)))
+    return sentences, lines
 
 
 def repeated_units(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``repeats``: the numbers of its units that an earlier place has.
 
-    Places are ranked by ``doc_id`` and position. Equal units are counted
+    Sentences are numbered first, then lines. Places are ranked by ``doc_id`` and position. Equal units are counted
     before the shuffle, and only those that occur more than once are joined.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                found = [[u[3] for u in units(text.as_py())] for text in part["text"]]
+                found = [[u[3] for kind in units(text.as_py()) for u in kind] for text in part["text"]]
                 sizes = [len(f) for f in found]
                 digest = np.frombuffer(b"".join(d for f in found for d in f), "<i8").reshape(-1, 2)
                 yield pa.RecordBatch.from_arrays(
@@ -63,22 +74,26 @@ def repeated_units(docs: DataFrame) -> DataFrame:
         "doc_id").agg(F.collect_set("unit").alias("repeats"))
 
 
-def _cut(text: str, repeats: np.ndarray, min_words: int) -> tuple[str, list[dict[str, int]]]:
+def _cut(text: str, repeats: np.ndarray, min_chars: int) -> tuple[str, list[dict[str, int]]]:
     """The text without its repeats, and where they stood in it."""
+    sentences, lines = units(text)
+    again = set(repeats.tolist())
+    spans = [line[:2] for number, line in enumerate(lines, len(sentences)) if number in again]
+    for repeated, numbers in groupby(range(len(sentences)), again.__contains__):
+        run = [sentences[n] for n in numbers]
+        if repeated and sum(s[2] for s in run) >= min_chars:
+            spans.append((run[0][0], run[-1][1]))
     removed: list[dict[str, int]] = []
-    again, run, words = set(repeats.tolist()), None, 0
-    for number, (start, end, size, _) in enumerate([*units(text), (0, 0, 0, b"")]):
-        if number in again and size:
-            run, words = (run[0] if run else start, end), words + size
-            continue
-        if run and words >= min_words:
-            removed.append({"first": run[0], "end": run[1]})
-        run, words = None, 0
+    for first, end in sorted(spans):
+        if removed and first <= removed[-1]["end"]:
+            removed[-1]["end"] = max(end, removed[-1]["end"])
+        else:
+            removed.append({"first": first, "end": end})
     edges = [0, *(x for r in removed for x in (r["first"], r["end"])), len(text)]
     return "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), removed
 
 
-def remove_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id",
+def remove_passages(docs: DataFrame, min_chars: int = MIN_CHARS, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """``docs`` with repeats taken out of its texts, and their spans in ``removed``.
 
@@ -90,7 +105,7 @@ def remove_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "
 
     @F.arrow_udf("struct<text: string, removed: array<struct<first: int, end: int>>>")
     def cut(text: pa.Array, repeats: pa.Array) -> pa.Array:
-        rows = [(t, []) if t is None or not r.is_valid else _cut(t, r.values.to_numpy(), min_words)
+        rows = [(t, []) if t is None or not r.is_valid else _cut(t, r.values.to_numpy(), min_chars)
                 for t, r in zip(text.to_pylist(), repeats)]
         span = pa.struct([("first", pa.int32()), ("end", pa.int32())])
         return pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.string()),

@@ -72,7 +72,22 @@ def test_passages_stay_in_the_first_document_only(docs, rows, no_docs):
     assert passages.remove_passages(no_docs).count() == 0
 
 
-def test_short_phrases_stay(spark):
-    texts = [(i, f"All rights reserved.\n{words(i, 40)}\nThe end.", *[None] * 5) for i in range(20)]
+def test_repeated_lines_go_whatever_their_length(spark):
+    texts = [(i, f"All rights reserved.\n{words(i, 40)}\nThe  end.\n\nthe end.", *[None] * 5) for i in range(20)]
     found = passages.remove_passages(spark.createDataFrame(texts, FIELDS)).collect()
-    assert {r["doc_id"]: r["text"] for r in found} == {t[0]: t[1] for t in texts}
+    assert {r["doc_id"]: r["text"] for r in found} == {
+        i: f"All rights reserved.\n{words(0, 40)}\nThe  end.\n\n" if i == 0 else f"{words(i, 40)}\n" for i in range(20)}
+
+
+def test_short_phrases_inside_lines_stay(spark):
+    texts = [(i, f"All rights reserved. {words(i, 40)}. The end.", *[None] * 5) for i in range(20)]
+    found = passages.remove_passages(spark.createDataFrame([*texts, (20, "The end.", *[None] * 5)], FIELDS)).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {**{t[0]: t[1] for t in texts}, 20: "The end."}
+
+
+def test_repeats_in_a_script_without_spaces(spark):
+    """Made-up sentences, repeated as a line and inside other lines."""
+    passage = "山中有一條很長的河流，河水從北方的雪山一直流到南方的大海，沿岸住著許多打魚的人家。"
+    texts = [(1, passage, *[None] * 5), (2, f"今天下雨。{passage}明天放晴。", *[None] * 5), (3, f"新的一行\n{passage}", *[None] * 5)]
+    found = passages.remove_passages(spark.createDataFrame(texts, FIELDS)).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {1: passage, 2: "今天下雨。明天放晴。", 3: "新的一行\n"}
