@@ -37,7 +37,8 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Byte positions and hashes of a text's closed syncmers, in order.
 
-    A text shorter than a k-mer is one anchor; an empty text has none.
+    A text shorter than a k-mer is one anchor; an empty text has none. A short
+    text may have no closed syncmer: then its k-mer with the smallest hash is its anchor.
     """
     data = text.encode()
     if not data:
@@ -54,7 +55,13 @@ def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
         width += step
     at = np.flatnonzero((inner[:len(least)] == least) | (inner[span - 1:] == least))
     words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    return at, _mixed(_mixed(words[at]) + words[at + KMER - 8])
+
+    def hashes(at: np.ndarray) -> np.ndarray:
+        return _mixed(_mixed(words[at]) + words[at + KMER - 8])
+
+    if not len(at):
+        at = hashes(np.arange(len(least))).argmin(keepdims=True)
+    return at, hashes(at)
 
 
 def sketch(hashes: np.ndarray) -> np.ndarray:

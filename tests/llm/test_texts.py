@@ -64,6 +64,15 @@ def test_syncmers_do_not_depend_on_context():
     assert {*zip(*alone)} <= shifted and len(alone[0]) > 20
 
 
+def test_short_texts_have_fingerprints_of_their_own():
+    for size in range(1, 40):
+        texts = {words(seed, 40)[:size] for seed in range(60)}
+        prints = {t: syncmers.sketch(syncmers.anchors(t)[1]) for t in texts}
+        assert all((p != 0xFFFF).any() for p in prints.values())
+        if size <= syncmers.KMER // 2:  # at most one k-mer each, also where letters take two bytes
+            assert len({p.tobytes() for p in prints.values()}) == len(texts)
+
+
 def test_fingerprints_of_neighbours(docs, rows, no_docs):
     ordered = sorted((r for r in rows if r[0] is not None), key=lambda r: (r[0], r[1] or ""))
     alive = docs.where("doc_id is not null")
