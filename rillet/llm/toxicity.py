@@ -30,7 +30,8 @@ TRAINING_ROWS = 20_000
 #: Scores from here on mark a text as toxic.
 THRESHOLD = 0.7
 #: Terms in fewer training texts than this, or with a smaller chi-square against
-#: the label, have no weight: most words say nothing about it.
+#: the label, have no weight: most words say nothing about it. The chi-square counts
+#: over all texts or over those with a term of toxic texts, where a pair shows.
 MIN_TEXTS = 4
 MIN_CHI_SQUARE = 12.0
 _WORD = re.compile(r"[^\W\d_]+")
@@ -71,14 +72,26 @@ def _flat(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _chi_square(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """How strongly each term's presence goes with the label; 0 for rare terms."""
+    """How strongly each term goes with the label, negative if with label 0; 0 for rare terms."""
     flat = np.concatenate(rows)
     seen = np.bincount(flat, minlength=BUCKETS)
     marked = np.bincount(flat, np.repeat(labels, [len(r) for r in rows]), BUCKETS)
     n, share = len(rows), labels.mean()
     spread = seen * (1 - seen / n) * share * (1 - share)
     return np.where((seen >= MIN_TEXTS) & (spread > 0),
-                    (marked - seen * share) ** 2 / np.maximum(spread, 1e-9), 0)
+                    (marked - seen * share) * np.abs(marked - seen * share) / np.maximum(spread, 1e-9), 0)
+
+
+def _telling(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Terms that say something about the label, alone or next to a term of toxic texts.
+
+    The name of a group may be as common in clean texts as in toxic ones, and
+    still tell apart the texts that have an insult.
+    """
+    alone = _chi_square(rows, labels)
+    beside = np.array([(alone[r] >= MIN_CHI_SQUARE).any() for r in rows])
+    paired = _chi_square([r for r, b in zip(rows, beside) if b], labels[beside]) if beside.any() else alone
+    return np.flatnonzero(np.maximum(np.abs(alone), np.abs(paired)) >= MIN_CHI_SQUARE)
 
 
 def fit(rows: list[np.ndarray], labels: np.ndarray, epochs: int = 150, rate: float = 0.05,
@@ -93,7 +106,7 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, epochs: int = 150, rate: flo
     if len(set(labels)) < 2:
         machine.bias = 30.0 if len(labels) and labels[0] else -30.0
         return machine
-    used = np.flatnonzero(_chi_square(rows, labels) >= MIN_CHI_SQUARE)
+    used = _telling(rows, labels)
     dense = np.full(BUCKETS, -1)
     dense[used] = np.arange(len(used))
     kept = [x[x >= 0] for x in (dense[r] for r in rows)]

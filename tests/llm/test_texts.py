@@ -100,6 +100,15 @@ def test_pairs_of_terms_are_learned():
     assert score[0] > 0.7 and max(score[1:]) < 0.5
 
 
+def test_pair_with_a_term_that_says_nothing_alone():
+    """Made-up terms: 2 is in nine of ten texts of either label, and decides where 1 is."""
+    made = [([1, 2], 1, 180), ([1, 2], 0, 20), ([1], 1, 20), ([1], 0, 180), ([2], 0, 2500), ([], 0, 100)]
+    rows = [np.array(terms, np.int32) for terms, _, n in made for _ in range(n)]
+    machine = toxicity.fit(rows, np.array([label for _, label, n in made for _ in range(n)]))
+    both, first, second = machine.score([np.array(x, np.int32) for x in ([1, 2], [1], [2])])
+    assert both > 0.9 and first < 0.8 and second < 0.5
+
+
 def test_held_out_labels_are_found(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     found = toxicity.document_toxicity(spark, folder)
