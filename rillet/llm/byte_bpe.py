@@ -3,7 +3,8 @@
 Ranks come from a local ``.tiktoken`` file, so nothing is downloaded. Long
 texts are encoded in parts. A part ends only where white space follows
 something else: the split pattern starts a new match at every such place, so
-the ids are those of the undivided text.
+the ids are those of the undivided text. Very long white space is one match of
+that pattern but for its last character, and is encoded on its own.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 PART_CHARS = 1 << 16
 #: Python counts the separators U+001C to U+001F as white space; the split pattern does not.
 _BOUNDARY = re.compile(r"(?<=\S)(?=[^\S\x1c-\x1f])")
+#: White space that is too long for the split pattern's look-ahead.
+_LONG_SPACE = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{65536,}")
 
 
 def rank_file(name: str) -> str:
@@ -38,13 +41,20 @@ def rank_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+class RankEncoding(tiktoken.Encoding):
+    """An encoding by ranks, with a second one, ``spaces``, for white space alone."""
+
+    def __init__(self, name: str, ranks: dict[bytes, int]):
+        super().__init__(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.spaces = tiktoken.Encoding(name, pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
+
 @lru_cache(maxsize=4)
-def load_encoding(path: str) -> tiktoken.Encoding:
+def load_encoding(path: str) -> RankEncoding:
     """The encoding of a rank file, without special tokens; read once a process."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks,
-                             special_tokens={})
+    return RankEncoding(os.path.basename(path), ranks)
 
 
 def safe_parts(text: str, part_chars: int = PART_CHARS) -> Iterator[str]:
@@ -56,11 +66,20 @@ def safe_parts(text: str, part_chars: int = PART_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
-def encode(encoding: tiktoken.Encoding, text: str, part_chars: int = PART_CHARS) -> list[int]:
+def encode(encoding: RankEncoding, text: str, part_chars: int = PART_CHARS) -> list[int]:
     """The ids of a whole text; strings that look like special tokens are ordinary text."""
     if len(text) <= part_chars:
         return encoding.encode_ordinary(text)
-    return [i for part in safe_parts(text, part_chars) for i in encoding.encode_ordinary(part)]
+    ids: list[int] = []
+    start = 0
+    for space in _LONG_SPACE.finditer(text):
+        for part in safe_parts(text[start:space.start()], part_chars):
+            ids += encoding.encode_ordinary(part)
+        start = space.end() - (space.end() < len(text))  # the last one belongs to what follows
+        ids += encoding.spaces.encode_ordinary(text[space.start():start])
+    for part in safe_parts(text[start:], part_chars):
+        ids += encoding.encode_ordinary(part)
+    return ids
 
 
 def encode_documents(docs: DataFrame, ranks: str | None = None, id_col: str = "doc_id",
