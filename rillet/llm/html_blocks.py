@@ -4,12 +4,17 @@ A page is cut into a flat list of text blocks at its block-level tags. Each
 block is described by its number of words and its link density (the share of
 its words inside links), by the same figures of the blocks before and after it,
 and by the kind of element it lies in. A decision tree fitted on a small
-labelled table decides which blocks belong to the article.
+labelled table decides which blocks belong to the article. Menus and other lists
+of links are told by their words and links alone; adverts, notices and footers
+read like an article, and are told by the names that pages give them.
+
+The time to read a page grows with its length, whatever is wrong with its tags.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
@@ -35,21 +40,29 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code"
           "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "td", "th", "time", "tt",
           "u", "var", "wbr"}
 #: Elements that frame a page rather than carry its article.
-CHROME = {"nav", "header", "footer", "aside", "form", "button", "menu", "dialog", "fieldset"}
+CHROME = {"header", "footer", "aside", "form", "button", "dialog", "fieldset"}
 ARTICLE = {"article", "main"}
+#: Elements that hold links. Inside an article they stand apart from it, and their text decides.
+LINKS = {"nav", "menu"}
 #: Words of class, id and role values that name something other than the article.
 NOTICE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|consent|cookies?|"
-    r"disqus|footer|gdpr|header|hidden|login|masthead|menu|modal|nav\w*|newsletter|notices?|"
-    r"pagination|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|signup|"
-    r"skip|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|comments?|comment-?list|consent|cookies?|"
+    r"disqus|footer|gdpr|header|hidden|login|masthead|modal|newsletter|notices?|"
+    r"popup|promo\w*|related|replies|respond|search|sidebar|signup|"
+    r"sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
+#: Words of class, id and role values that name a list of links.
+LINK_NAMES = re.compile(r"(?:^|[\s_-])(?:breadcrumbs?|menu|nav\w*|pagination|share|sharing|skip|social|toolbar)"
+                        r"(?:$|[\s_-])", re.I)
 #: Words of class, id and role values that name the article.
 BODY = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story|text)(?:$|[\s_-])", re.I)
 #: Words that say what a page has or lacks, not what an element is.
 _FLAG = re.compile(r"(?:^|(?<=\s))(?:has|is|no|with|without)[_-]\S+", re.I)
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*>"
-                    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_OTHER = r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)"
+#: A comment or a tag; of a tag that never ends only the name.
+_TOKEN = re.compile(_OTHER + r"(?:((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)(>))?+", re.S)
+#: The same, where a tag ends at its first ">", also inside quotes.
+_PLAIN_TOKEN = re.compile(_OTHER + r"(?:([^>]*+)(>))?+", re.S)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:$|[\s=])|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
@@ -70,19 +83,74 @@ def _place(tag: str, name: str, outer: int) -> int:
         return 1  # whatever a page wraps it in
     if outer > 0:  # an article's header belongs to it
         tag, name = tag.replace("header", "div"), re.sub("header", "", name, flags=re.I)
+    if outer >= 0 and (tag in LINKS or tag not in ("html", "body", *ARTICLE) and LINK_NAMES.search(name)):
+        return 0
     body = bool(BODY.search(name))
     if tag in CHROME or tag not in ("html", "body") and NOTICE.search(name) and not (tag in ARTICLE and body):
         return -1
     return 1 if outer == 0 and (tag in ARTICLE or body) else outer
 
 
+class _Open:
+    """The elements that are open at a point of a page.
+
+    Block elements are counted by name, inline ones by name within their block, so
+    that an end tag without a start tag costs nothing.
+    """
+
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, int, bool, bool]] = []  # tag, place, hidden, inside a link
+        self.counts = Counter()
+        self.starts = [0]  # where the inline elements of each open block begin in the stack
+        self.inline = [Counter()]
+
+    @property
+    def state(self) -> tuple[int, bool, bool]:
+        return self.stack[-1][1:] if self.stack else (0, False, False)
+
+    def push(self, tag: str, place: int, hidden: bool, link: bool) -> None:
+        self.stack.append((tag, place, hidden, link))
+        if tag in INLINE:
+            self.inline[-1][tag] += 1
+        else:
+            self.counts[tag] += 1
+            self.starts.append(len(self.stack))
+            self.inline.append(Counter())
+
+    def pop(self) -> str:
+        tag = self.stack.pop()[0]
+        if tag in INLINE:
+            self.inline[-1][tag] -= 1
+        else:
+            self.counts[tag] -= 1
+            self.starts.pop()
+            self.inline.pop()
+        return tag
+
+    def close(self, tag: str) -> None:
+        """Ends the last open element of a name; an inline one only inside the current block."""
+        if (self.inline[-1] if tag in INLINE else self.counts)[tag]:
+            while self.pop() != tag:
+                pass
+
+    def close_paragraph(self) -> None:
+        """A paragraph ends where the next block begins."""
+        start = self.starts[-1]
+        if start and self.stack[start - 1][0] == "p":
+            self.close("p")
+
+
 def blocks(html: str) -> list[Block]:
-    """The text blocks of a page in order, hidden elements left out."""
+    """The text blocks of a page in order, hidden elements left out.
+
+    Where a tag never ends, quotes no longer count from there on; a tag without
+    any ``>`` after it is text, and so is the rest of the page.
+    """
     found: list[Block] = []
     parts: list[str] = []
     linked = 0
-    stack: list[tuple[str, int, bool, bool]] = []  # tag, place, hidden, inside a link
-    place, hidden, link = 0, False, False
+    tree = _Open()
+    place, hidden, link = tree.state
 
     def end() -> None:
         nonlocal linked
@@ -100,11 +168,16 @@ def blocks(html: str) -> list[Block]:
             if link:
                 linked += len(raw.split())
 
-    at = 0
-    while match := _TOKEN.search(html, at):
+    at, token = 0, _TOKEN
+    while match := token.search(html, at):
+        closing, tag, attributes, closed = match[1], (match[2] or "").lower(), match[3] or "", match[4]
+        if tag and not closed:
+            if token is _PLAIN_TOKEN:
+                break
+            token = _PLAIN_TOKEN
+            continue
         text(html[at:match.start()])
         at = match.end()
-        closing, tag, attributes = match[1], (match[2] or "").lower(), match[3] or ""
         if not tag:
             continue
         if tag not in INLINE:
@@ -112,29 +185,22 @@ def blocks(html: str) -> list[Block]:
         elif tag in ("br", "td", "th"):
             parts.append(" ")
         if closing:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == tag:
-                    del stack[i:]
-                    break
-                if tag in INLINE and stack[i][0] not in INLINE:
-                    break  # an inline end tag closes nothing outside its block
-            place, hidden, link = stack[-1][1:] if stack else (0, False, False)
+            tree.close(tag)
+            place, hidden, link = tree.state
         elif tag in RAW:
-            close = re.compile(f"</{re.escape(tag)}\\b[^>]*>", re.I).search(html, at)
+            close = re.compile(f"</{re.escape(tag)}\\b[^>]*+(?:>|\\Z)", re.I).search(html, at)
             at = close.end() if close else len(html)
         elif tag not in VOID:
-            if tag not in INLINE:  # a paragraph ends where the next block begins
-                top = len(stack)
-                while top and stack[top - 1][0] in INLINE:
-                    top -= 1
-                if top and stack[top - 1][0] == "p":
-                    del stack[top - 1:]
-                    place, hidden, link = stack[-1][1:] if stack else (0, False, False)
-            name = " ".join(filter(None, (x for m in _NAMED.findall(attributes) for x in m)))
-            inside = _place(tag, _FLAG.sub("", name), place)
-            place, hidden = inside, hidden or tag in HIDDEN or bool(_HIDDEN.search(attributes))
+            if tag not in INLINE:
+                tree.close_paragraph()
+                place, hidden, link = tree.state
+            name = ""
+            if attributes:
+                name = _FLAG.sub("", " ".join(filter(None, (x for m in _NAMED.findall(attributes) for x in m))))
+                hidden = hidden or bool(_HIDDEN.search(attributes))
+            place, hidden = _place(tag, name, place), hidden or tag in HIDDEN
             link = link or tag == "a"
-            stack.append((tag, place, hidden, link))
+            tree.push(tag, place, hidden, link)
     text(html[at:])
     end()
     return found
@@ -151,9 +217,9 @@ def features(page: list[Block]) -> np.ndarray:
 #: Labelled pages, made up: for each block its place, words, linked words and
 #: whether it belongs to the article (1) or not (0).
 LABELLED = [
-    [(-1, 1, 1, 0), (-1, 1, 1, 0), (-1, 2, 2, 0), (-1, 9, 0, 0), (1, 8, 0, 1), (1, 60, 0, 1),
+    [(0, 1, 1, 0), (0, 1, 1, 0), (0, 2, 2, 0), (-1, 9, 0, 0), (1, 8, 0, 1), (1, 60, 0, 1),
      (1, 120, 4, 1), (1, 3, 0, 1), (-1, 11, 1, 0)],
-    [(-1, 1, 1, 0), (-1, 3, 3, 0), (1, 5, 0, 1), (1, 4, 0, 1), (1, 1, 0, 1), (1, 200, 10, 1),
+    [(0, 1, 1, 0), (0, 3, 3, 0), (1, 5, 0, 1), (1, 4, 0, 1), (1, 1, 0, 1), (1, 200, 10, 1),
      (-1, 40, 2, 0), (-1, 25, 0, 0), (-1, 8, 1, 0)],
     [(0, 2, 2, 0), (0, 1, 1, 0), (0, 3, 3, 0), (0, 9, 0, 1), (0, 45, 1, 1), (0, 80, 3, 1),
      (0, 6, 0, 1), (0, 70, 0, 1), (0, 2, 2, 0), (0, 3, 2, 0), (0, 5, 1, 0)],
@@ -166,10 +232,14 @@ LABELLED = [
     [(0, 5, 5, 0), (0, 6, 5, 0), (0, 7, 6, 0), (0, 14, 13, 0), (0, 20, 18, 0), (0, 55, 0, 1),
      (0, 8, 8, 0), (0, 16, 15, 0)],
     [(1, 1, 0, 1), (1, 1, 0, 1), (-1, 1, 0, 0), (-1, 300, 0, 0)],
-    [(-1, 2, 2, 0), (1, 6, 0, 1), (1, 2, 0, 1), (1, 30, 0, 1), (1, 1, 0, 1), (1, 14, 1, 1),
+    [(0, 2, 2, 0), (1, 6, 0, 1), (1, 2, 0, 1), (1, 30, 0, 1), (1, 1, 0, 1), (1, 14, 1, 1),
      (1, 2, 0, 1), (1, 90, 0, 1), (1, 2, 0, 1), (1, 250, 0, 1), (1, 1, 0, 1), (-1, 6, 0, 0)],
     [(-1, 8, 0, 0), (1, 3, 0, 1), (1, 1, 0, 1), (1, 5, 5, 1), (1, 1, 0, 1), (1, 60, 0, 1),
      (1, 2, 0, 1), (1, 2, 1, 1), (1, 2, 0, 1), (1, 7, 0, 1), (1, 1, 1, 1), (-1, 2, 0, 0)],
+    [(0, 3, 3, 0), (0, 8, 0, 1), (0, 40, 0, 1), (0, 61, 2, 1), (0, 35, 0, 1), (0, 22, 0, 1), (0, 75, 1, 1),
+     (0, 52, 0, 1), (0, 33, 3, 1), (0, 18, 0, 1), (0, 90, 2, 1), (0, 27, 0, 1), (0, 4, 4, 0)],
+    [(0, 1, 1, 0), (0, 2, 2, 0), (0, 6, 0, 1), (0, 110, 4, 1), (0, 24, 0, 1), (0, 47, 0, 1), (0, 15, 0, 1),
+     (0, 83, 2, 1), (0, 38, 0, 1), (0, 29, 1, 1), (0, 64, 0, 1), (0, 19, 0, 1), (0, 2, 2, 0)],
     [(0, 25, 0, 1)], [(0, 4, 0, 1)], [(0, 12, 0, 1), (0, 3, 0, 1)],
 ]
 
@@ -215,7 +285,11 @@ def main_text(html: str) -> str:
 
 
 def extract(pages: DataFrame, html_col: str = "html", name: str = "text") -> DataFrame:
-    """``pages`` with the main text of the whole HTML in column ``name``; null HTML is empty."""
+    """``pages`` with the main text of the whole HTML in column ``name``.
+
+    Null and empty HTML give an empty text. A column that is already called ``name`` is
+    replaced; all other columns and every row, repeated ones too, stay as they are.
+    """
     @F.arrow_udf("string")
     def run(column: pa.Array) -> pa.Array:
         return pa.array([main_text(h or "") for h in column.to_pylist()], pa.string())

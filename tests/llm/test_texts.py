@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
+import time
 
 import numpy as np
 import pytest
@@ -56,6 +58,38 @@ def test_long_page_keeps_all_paragraphs():
     assert html_blocks.main_text(page) == "\n\n".join(texts)
 
 
+def test_generated_pages_give_their_article(spark):
+    """Made-up pages put together from parts; the article's own parts are what counts."""
+    rng, rows, want = random.Random(4), [], {}
+    frames = ['<nav><a href=x>{}</a> <a href=y>{}</a></nav>', '<div class="ad">{} {}</div>', '<footer>{}, {}</footer>',
+              '<ul class=menu><li><a href="/{}">{}</a></ul>', '<form>{} <input name="{}"></form>', '<!-- {} {} -->',
+              '<section id=comments><p>{}</p><p>{}</p></section>', '<script>"{}<p>{}</p>"</script>']
+    for page in range(60):
+        own = [words(1000 * page + i, rng.randint(1, 40)) for i in range(rng.randint(1, 8))]
+        around = [rng.choice(frames).format(words(-page, 3), words(page, 2)) for _ in range(rng.randint(0, 8))]
+        body = "".join(rng.choice(["<p>{}</p>", "<div>{}</div>", "<h2>{}</h2>", "<p>{}"]).format(t) for t in own)
+        cut = rng.randint(0, len(around))
+        rows.append((page, "".join([*around[:cut], "<article>", body, "</article>", *around[cut:]])))
+        want[page] = "\n\n".join(own)
+    pages = spark.createDataFrame(rows + rows[:5], "page_id int, html string")
+    found = html_blocks.extract(pages).collect()
+    assert len(found) == 65 and all(r["text"] == want[r["page_id"]] for r in found)
+    assert html_blocks.extract(pages.where("false")).count() == 0
+
+
+def test_links_are_told_by_their_text():
+    tree = html_blocks.block_tree()
+    menu = [html_blocks.Block("", 2, 2, 0)] * 4 + [html_blocks.Block("", 30, 0, 1)]
+    assert [html_blocks._keeps(tree, row) for row in html_blocks.features(menu).tolist()] == [False] * 4 + [True]
+
+
+@pytest.mark.parametrize("part", ["<div ", '<a href="x ', "</p>", "<b></i>", "<b><div></div>", "</script ", "<!x", '<a ">'])
+def test_broken_pages_take_time_by_their_length(part):
+    start = time.process_time()
+    html_blocks.main_text("<div>" * 20_000 + part * (900_000 // len(part)))
+    assert time.process_time() - start < 20  # seconds; hours if every tag looked at the whole page
+
+
 def test_syncmers_do_not_depend_on_context():
     passage = words(3, 60)
     alone = syncmers.anchors(passage)
