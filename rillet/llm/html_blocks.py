@@ -240,6 +240,8 @@ LABELLED = [
      (0, 52, 0, 1), (0, 33, 3, 1), (0, 18, 0, 1), (0, 90, 2, 1), (0, 27, 0, 1), (0, 4, 4, 0)],
     [(0, 1, 1, 0), (0, 2, 2, 0), (0, 6, 0, 1), (0, 110, 4, 1), (0, 24, 0, 1), (0, 47, 0, 1), (0, 15, 0, 1),
      (0, 83, 2, 1), (0, 38, 0, 1), (0, 29, 1, 1), (0, 64, 0, 1), (0, 19, 0, 1), (0, 2, 2, 0)],
+    [(1, 6, 0, 1), (1, 70, 0, 1), (1, 64, 1, 1), (1, 12, 0, 1)], [(0, 2, 2, 0), (1, 9, 0, 1), (1, 55, 0, 1), (1, 80, 0, 1)],
+    [(1, 90, 0, 1), (1, 1, 0, 1)], [(0, 1, 1, 0), (0, 30, 0, 1), (0, 66, 0, 1), (0, 20, 0, 1)], [(0, 120, 0, 1), (0, 2, 0, 1)],
     [(0, 25, 0, 1)], [(0, 4, 0, 1)], [(0, 12, 0, 1), (0, 3, 0, 1)],
 ]
 
