@@ -12,6 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def file_stream(spark: SparkSession, max_files_per_trigger: int | None = None):
+    """A stream reader that takes every file of a folder, however old it is.
+
+    Left alone, Spark skips files dated more than a week before the newest one it knows.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else reader
+
+
 def _files(reader, folder: str, glob: str | None) -> DataFrame:
     reader = (reader.format("text").option("wholetext", "true")
               .option("recursiveFileLookup", "true"))
@@ -32,10 +41,7 @@ def read_text_folder(spark: SparkSession, folder: str, glob: str | None = None)
 def stream_text_folder(spark: SparkSession, folder: str, glob: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Files appearing below a folder, as a stream of one row per file."""
-    reader = spark.readStream
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _files(reader, folder, glob)
+    return _files(file_stream(spark, max_files_per_trigger), folder, glob)
 
 
 def read_text_lines(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:

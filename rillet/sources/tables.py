@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rillet import schemas
+from rillet.sources.files import file_stream
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -65,9 +66,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     every part file added later is a new delivery. A table kept as a single
     file is watched through its parent folder with a filter on its name.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = file_stream(spark, max_files_per_trigger).schema(schema)
     path = table_path(tables_dir, name)
     if _is_dir(spark, path):
         return reader.option("recursiveFileLookup", "true").parquet(path)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet import schemas
+from rillet.sources.files import file_stream
 from rillet.streaming.sinks import start
 
 KAFKA_FORMAT = "kafka"
@@ -73,11 +74,8 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
 def read_folder_topic_stream(spark: SparkSession, folder: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """A folder of envelope Parquet files (any depth) as a stream."""
-    reader = (spark.readStream.schema(schemas.ENVELOPE)
-              .option("recursiveFileLookup", "true"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return (file_stream(spark, max_files_per_trigger).schema(schemas.ENVELOPE)
+            .option("recursiveFileLookup", "true").parquet(folder))
 
 
 def read_folder_topic(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,9 +3,11 @@
 Files are taken from the inbox in two steps:
 
 1. **Claim.** Every ``*.csv`` file in the inbox is renamed into a fresh claim
-   folder of a spool, keeping its path relative to the inbox. The rename is
-   atomic, so the inbox holds only files that nobody has taken yet. A path
-   dropped again later is claimed into a later folder and so is a new file.
+   folder of a spool, keeping its path relative to the inbox. Spark lists the inbox
+   and tasks rename the files, so a large inbox is claimed by the whole cluster. The
+   rename is atomic, so the inbox holds only files that nobody has taken yet. A path
+   dropped again later is claimed into a later folder and so is a new file. Names that
+   begin with ``_`` or ``.`` are hidden from Spark and stay in the inbox.
 2. **Stream.** Spark's file source watches the spool. Its checkpoint records
    which files it read, so a restart neither skips nor re-reads a file, and
    it moves every processed file to an archive folder outside the inbox
@@ -13,36 +15,50 @@ Files are taken from the inbox in two steps:
 
 Every micro-batch cuts its files into records, sends each accepted record as
 one UTF-8 message through a caller-supplied sender, writes the rejects aside
-with their reason and logs the sent records. Sending is at least once: a
-failed task is retried and may send a payload again, so receivers must
+with their reason and logs the sent records with their outcome. A message that the
+receiver refuses is set aside and holds up nothing else. A receiver that cannot be
+reached stops the batch; the next start goes on with the same records. Sending is at
+least once: a failed task is retried and may send a payload again, so receivers must
 tolerate repeats. The logs are written once per batch and list every record
 once.
 """
 
 from __future__ import annotations
 
+import logging
 import threading
 import time
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from typing import Protocol
 
 import pandas as pd
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (IntegerType, StringType, StructField, StructType,
                                TimestampType)
 
+from rillet.functions import codec
 from rillet.operators import gateway
+from rillet.sources.files import file_stream, path_exists
 from rillet.streaming import sinks
 from rillet.streaming.jobs import StreamRun, _check_paths, _finish
 
 CSV_SUFFIX = ".csv"
+DELIVERED, REFUSED = "delivered", "refused"
+
+log = logging.getLogger(__name__)
+
+
+class Refused(Exception):
+    """Raised by a sender for a message that its receiver will not take, however often it is sent."""
 
 
 class Sender(Protocol):
-    """Delivers message payloads to an endpoint, one connection per task."""
+    """Delivers message payloads to an endpoint; a task opens one for up to 10,000 records."""
 
     def send(self, payload: bytes) -> None: ...
 
@@ -65,47 +81,45 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hpath).toString()
 
 
-def _walk_files(fs, root):
-    """Every file below a folder, by listing folder after folder.
-
-    A plain listing per folder, rather than a recursive listing with block
-    locations, keeps the claim cheap when an inbox holds many small files.
-    """
-    folders = [root]
-    while folders:
-        for status in fs.listStatus(folders.pop()):
-            if status.isDirectory():
-                folders.append(status.getPath())
-            else:
-                yield status.getPath()
+def _uri(spark: SparkSession, path: str) -> str:
+    """The URI of a path with its special characters encoded, for use outside the JVM."""
+    fs, hpath = _fs(spark, path)
+    return fs.makeQualified(hpath).toUri().toASCIIString().rstrip("/")
 
 
 def claim_files(spark: SparkSession, inbox: str, spool: str) -> int:
     """Moves every ``*.csv`` file of the inbox into a new claim folder of the spool.
 
     Paths below the inbox are kept below the claim folder. Files of other
-    names stay where they are. Returns the number of files claimed.
+    names stay where they are. Tasks rename the files, so the inbox and the spool must
+    lie on a file system that every executor can open. Returns the number of files claimed.
     """
-    fs, root = _fs(spark, inbox)
-    if not fs.exists(root):
+    if not path_exists(spark, inbox):
         return 0
-    root_uri = fs.makeQualified(root).toString().rstrip("/")
-    claim_dir = f"{spool.rstrip('/')}/claim={uuid.uuid4().hex}"
-    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    made: set[str] = set()
-    claimed = 0
-    for source in _walk_files(fs, fs.makeQualified(root)):
-        name = source.getName()
-        if not name.endswith(CSV_SUFFIX):
-            continue
-        relative = source.toString()[len(root_uri) + 1:]
-        parent = f"{claim_dir}/{relative}".rsplit("/", 1)[0]
-        if parent not in made:
-            fs.mkdirs(new_path(parent))
-            made.add(parent)
-        if fs.rename(source, new_path(f"{parent}/{name}")):
-            claimed += 1
-    return claimed
+    source, target = _uri(spark, inbox), f"{_uri(spark, spool)}/claim={uuid.uuid4().hex}"
+    root = qualified(spark, inbox).rstrip("/")
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (files, old), (_, new) = FileSystem.from_uri(source), FileSystem.from_uri(target)
+        made: set[str] = set()
+        for batch in batches:
+            moved = []
+            for path in batch["path"].to_pylist():
+                relative = path[len(root) + 1:]
+                folder = f"{new}/{relative}".rsplit("/", 1)[0]
+                if folder not in made:
+                    files.create_dir(folder)
+                    made.add(folder)
+                try:
+                    files.move(f"{old}/{relative}", f"{new}/{relative}")
+                    moved.append(relative)
+                except FileNotFoundError:
+                    pass  # an earlier attempt of this task has moved it
+            yield pa.RecordBatch.from_pydict({"file": pa.array(moved, pa.string())})
+
+    found = (spark.read.format("binaryFile").option("pathGlobFilter", "*" + CSV_SUFFIX)
+             .option("recursiveFileLookup", "true").option("ignoreMissingFiles", "true").load(inbox))
+    return found.select("path").mapInArrow(move, "file string").count()
 
 
 def claims(spark: SparkSession, spool: str) -> list[str]:
@@ -119,10 +133,17 @@ def archive_claims(spark: SparkSession, spool: str, archive: str, names: list[st
     fs, root = _fs(spark, archive)
     fs.mkdirs(root)
     new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    for name in names:
+    for name in names:  # one for each pass, not for each file
         fs.rename(new_path(f"{spool}/{name}"), new_path(f"{archive}/{name}"))
 
 
+def emptied_claims(spark: SparkSession, spool: str) -> list[str]:
+    """The names of the claim folders whose files have all been archived."""
+    fs, _ = _fs(spark, spool)
+    return [name for name in claims(spark, spool)
+            if fs.getContentSummary(_fs(spark, f"{spool}/{name}")[1]).getFileCount() == 0]
+
+
 def watch_spool(spark: SparkSession, spool: str, archive: str | None, inbox: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Claimed files as a stream of ``path, arrived, content``.
@@ -133,13 +154,11 @@ def watch_spool(spark: SparkSession, spool: str, archive: str | None, inbox: str
     the next batch has been committed.
     """
     inbox_uri = qualified(spark, inbox).rstrip("/")
-    reader = (spark.readStream.format("text").option("wholetext", "true")
+    reader = (file_stream(spark, max_files_per_trigger).format("text").option("wholetext", "true")
               .option("pathGlobFilter", "*" + CSV_SUFFIX)
               .option("recursiveFileLookup", "true"))
     if archive:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     # Spark reports file paths URI-encoded (a space as %20). The path below
     # the claim folder is taken from the first claim folder on and decoded
     # back; a literal "+" is left alone by that encoding, so it is protected
@@ -154,31 +173,44 @@ def watch_spool(spark: SparkSession, spool: str, archive: str | None, inbox: str
     )
 
 
-def send_partition(sender_factory: SenderFactory, attempts: int = 3
-                   ) -> Callable[[Iterable], None]:
-    """A ``foreachPartition`` function sending every row's ``value`` bytes.
+def send_messages(payloads: Iterable[bytes], sender_factory: SenderFactory,
+                  attempts: int = 3) -> Iterator[str]:
+    """Sends payloads over one connection and gives the outcome of each.
 
-    A failed send is retried on a fresh connection up to ``attempts`` times;
-    after that the task fails and Spark retries it, which may send earlier
-    payloads of the partition again (at-least-once delivery).
+    A message that the receiver refuses is ``'refused'`` and not tried again. Any other
+    failure is retried on a fresh connection up to ``attempts`` times; after that it is
+    raised, the task fails and Spark retries it, which may send earlier
+    payloads again (at-least-once delivery).
     """
-    def send(rows: Iterable) -> None:
-        sender = sender_factory()
-        try:
-            for row in rows:
-                payload = bytes(row.value)
-                for attempt in range(1, attempts + 1):
-                    try:
-                        sender.send(payload)
-                        break
-                    except Exception:
-                        if attempt == attempts:
-                            raise
-                        _close_quietly(sender)
-                        sender = sender_factory()
-        finally:
-            _close_quietly(sender)
-    return send
+    sender = sender_factory()
+    try:
+        for payload in payloads:
+            for attempt in range(1, attempts + 1):
+                try:
+                    sender.send(payload)
+                    yield DELIVERED
+                    break
+                except Refused:
+                    yield REFUSED
+                    break
+                except Exception:
+                    if attempt == attempts:
+                        raise
+                    _close_quietly(sender)
+                    sender = sender_factory()
+    finally:
+        _close_quietly(sender)
+
+
+def with_outcome(messages: DataFrame, sender_factory: SenderFactory) -> DataFrame:
+    """``source_file, arrived, record_no, payload, outcome`` of messages, sent as they are read."""
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            outcomes = list(send_messages(batch["value"].to_pylist(), sender_factory))
+            yield batch.drop_columns(["value"]).append_column("outcome", pa.array(outcomes, pa.string()))
+
+    named = messages.select(*SENT.names, codec.encode_utf8("payload").alias("value"))
+    return named.mapInArrow(send, StructType([*SENT.fields, StructField("outcome", StringType())]))
 
 
 def _close_quietly(sender: Sender) -> None:
@@ -201,9 +233,8 @@ def deliver_files(files: DataFrame, sent_output: str, rejects_output: str,
             gateway.records(batch, record_sep), record_sep).persist()
         try:
             messages = gateway.accepted(classified)
-            gateway.outbound(messages).foreachPartition(send_partition(sender_factory))
-            (messages.select("source_file", "arrived", "record_no", "payload")
-             .write.mode("overwrite").parquet(f"{sent_output}/batch={batch_id}"))
+            (with_outcome(messages, sender_factory).write.mode("overwrite").partitionBy("outcome")
+             .parquet(f"{sent_output}/batch={batch_id}"))
             (gateway.rejected(classified)
              .write.mode("overwrite").parquet(f"{rejects_output}/batch={batch_id}"))
         finally:
@@ -236,10 +267,14 @@ def run_gateway(spark: SparkSession, inbox: str, work: str,
     return run
 
 
-def _keep_claiming(spark: SparkSession, query: StreamingQuery, inbox: str, spool: str,
+def _keep_claiming(spark: SparkSession, query: StreamingQuery, inbox: str, spool: str, archive: str,
                    seconds: float) -> None:
     while query.isActive:
-        claim_files(spark, inbox, spool)
+        try:
+            archive_claims(spark, spool, archive, emptied_claims(spark, spool))
+            claim_files(spark, inbox, spool)
+        except Exception:
+            log.exception("could not claim files of %s; trying again", inbox)
         time.sleep(seconds)
 
 
@@ -249,8 +284,8 @@ def serve_gateway(spark: SparkSession, inbox: str, work: str,
                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Runs the gateway continuously: a trigger every ``interval``.
 
-    The driver claims new files as often, so a file is sent within about two
-    intervals. Files must be complete when they appear under a ``.csv`` name:
+    New files are claimed as often, so a file is sent within about two
+    intervals. A failed attempt to claim is logged and repeated. Files must be complete when they appear under a ``.csv`` name:
     write them under another name and rename them. Returns the running query; stop it with
     ``query.stop()`` and start it again on the same ``work`` folder to resume.
     """
@@ -261,7 +296,7 @@ def serve_gateway(spark: SparkSession, inbox: str, work: str,
                         sender_factory, record_sep, trigger={"processingTime": interval},
                         wait=False)
     seconds = pd.Timedelta(interval).total_seconds()
-    threading.Thread(target=_keep_claiming, args=(spark, run.query, inbox, spool, seconds),
+    threading.Thread(target=_keep_claiming, args=(spark, run.query, inbox, spool, archive, seconds),
                      daemon=True).start()
     return run.query
 
@@ -281,9 +316,24 @@ REJECTS = StructType([
 ])
 
 
+def read_outcomes(spark: SparkSession, work: str, batch_ids: Iterable[int] | None = None) -> DataFrame:
+    """All records that a gateway has sent, or those of some batches, with ``outcome``."""
+    full = StructType([*SENT.fields, StructField("outcome", StringType())])
+    if batch_ids is None:
+        return sinks.read_landed(spark, f"{work}/sent", full)
+    folders = [f"{work}/sent/batch={n}" for n in sorted(batch_ids)]
+    return (spark.read.schema(full).option("basePath", f"{work}/sent").parquet(*folders).select(*full.names)
+            if folders else spark.createDataFrame([], full))
+
+
 def read_sent(spark: SparkSession, work: str) -> DataFrame:
-    """The log of sent records of a gateway: ``source_file, arrived, record_no, payload``."""
-    return sinks.read_landed(spark, f"{work}/sent", SENT)
+    """The log of delivered records of a gateway: ``source_file, arrived, record_no, payload``."""
+    return read_outcomes(spark, work).where(F.col("outcome") == DELIVERED).drop("outcome")
+
+
+def read_refused(spark: SparkSession, work: str) -> DataFrame:
+    """The records that the receiver has refused, in the same columns."""
+    return read_outcomes(spark, work).where(F.col("outcome") == REFUSED).drop("outcome")
 
 
 def read_rejects(spark: SparkSession, work: str) -> DataFrame:

@@ -93,12 +93,7 @@ class _FlakySender:
 
 def test_a_failing_send_is_retried_without_loss():
     log = []
-    send = gateway_stream.send_partition(lambda: _FlakySender(log))
-
-    class Row:
-        def __init__(self, value):
-            self.value = value
-    send([Row(b"a"), Row(b"b")])
+    assert list(gateway_stream.send_messages([b"a", b"b"], lambda: _FlakySender(log))) == ["delivered"] * 2
     assert log == [b"a", b"b"]
 
 

@@ -228,6 +228,7 @@ class _Receiver:
 
     def __init__(self, folder):
         os.makedirs(folder, exist_ok=True)
+        self.folder = folder
         self.f = open(os.path.join(folder, f"{os.getpid()}-{id(self)}"), "ab")
 
     def send(self, payload):
@@ -281,6 +282,71 @@ def test_gateway_folder_delivery(spark):
     assert left == ["st1/notes-1.txt", "st2/c.csv.tmp"]
 
 
+def test_old_dated_files_are_sent_and_landed(spark):
+    """Made-up drops and messages in files dated a month before the first ones."""
+    work = _work()
+    now, old = (dt.datetime(2026, m, 20, tzinfo=dt.timezone.utc) for m in (3, 2))
+    for name, when in (("first", now), ("old", old), ("new", now)):
+        _drop(f"{work}/inbox", f"{name}.csv", f"2026-03-02,{name}", when)
+        if name != "old":
+            gateway_stream.run_gateway(spark, f"{work}/inbox", f"{work}/gw", lambda: _Receiver(f"{work}/got"))
+    sent = gateway_stream.read_sent(spark, f"{work}/gw").collect()
+    assert sorted(json.loads(r.payload)["value"] for r in sent) == ["first", "new", "old"]
+
+    for n, when in enumerate((now, old, now)):
+        folder = f"{work}/topic/d={n}"
+        spark.createDataFrame([(None, b"x", "t", 0, n, now, 0)], schemas.ENVELOPE).coalesce(1).write.parquet(folder)
+        for name in os.listdir(folder):
+            os.utime(f"{folder}/{name}", (when.timestamp(),) * 2)
+        if n != 1:
+            jobs.archive_topic(topics.read_folder_topic_stream(spark, f"{work}/topic"), f"{work}/out", f"{work}/checkpoint")
+    assert sorted(r.offset for r in sinks.read_landed(spark, f"{work}/out", streams.DECODED).collect()) == [0, 1, 2]
+
+
+class _Choosy(_Receiver):
+    """A made-up receiver that refuses some messages, and is down while a file lies in its folder."""
+
+    def send(self, payload):
+        if os.path.exists(f"{self.folder}/down"):
+            raise ConnectionError("down")
+        if b"bad" in payload:
+            raise gateway_stream.Refused("never")
+        super().send(payload)
+
+
+def test_refused_messages_hold_up_nothing_and_an_outage_loses_nothing(spark):
+    work = _work()
+    inbox, got = f"{work}/inbox", f"{work}/got"
+    os.makedirs(got)
+    when = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    _drop(inbox, "a.csv", "2026-03-02,1\n2026-03-02,bad\n2026-03-02,2", when)
+    _drop(inbox, "b.csv", "2026-03-02,3\n", when)
+    open(f"{got}/down", "w").close()
+
+    def run():
+        gateway_stream.run_gateway(spark, inbox, f"{work}/gw", lambda: _Choosy(got))
+    with pytest.raises(Exception):
+        run()
+    os.rename(f"{got}/down", f"{got}/up")
+    run()
+    run()
+    outcomes = {(json.loads(r.payload)["value"], r.outcome) for r in gateway_stream.read_outcomes(spark, f"{work}/gw").collect()}
+    assert outcomes == {("1", "delivered"), ("2", "delivered"), ("3", "delivered"), ("bad", "refused")}
+    assert gateway_stream.read_refused(spark, f"{work}/gw").count() == 1
+    assert not [f for _, _, files in os.walk(f"{work}/gw/spool") for f in files]
+
+
+def test_a_large_inbox_is_claimed_by_tasks(spark):
+    work = _work()
+    for n in range(3000):
+        os.makedirs(f"{work}/inbox/s{n % 7}", exist_ok=True)
+        with open(f"{work}/inbox/s{n % 7}/{n} +.csv", "w") as f:
+            f.write("2026-03-02,1")
+    assert gateway_stream.claim_files(spark, f"{work}/inbox", f"{work}/spool") == 3000
+    assert gateway_stream.claim_files(spark, f"{work}/inbox", f"{work}/spool") == 0
+    assert sum(len(files) for _, _, files in os.walk(f"{work}/spool")) == 3000
+
+
 @pytest.mark.parametrize("name", ["stream_value_counts", "stream_torque_counts"])
 def test_stream_plans_keep_state_bounded(spark, odd_dir, name):
     """The window counts carry a watermark, so their state is evicted."""
@@ -337,5 +403,15 @@ def test_gateway_serves_continuously(spark):
         while sent() != ["1", "2"] and time.time() < deadline:
             time.sleep(1)
         assert sent() == ["1", "2"]
+        # The inbox cannot be listed for a while; claiming goes on afterwards.
+        os.rename(inbox, inbox + "-away")
+        open(inbox, "w").close()
+        time.sleep(3)
+        os.rename(inbox, inbox + "-file")
+        os.rename(inbox + "-away", inbox)
+        _drop(inbox, "st2/c.csv", "2026-03-02T10:00:00,3", t1)
+        while sent() != ["1", "2", "3"] and time.time() < deadline:
+            time.sleep(1)
+        assert sent() == ["1", "2", "3"]
     finally:
         query.stop()
