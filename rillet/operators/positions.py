@@ -2,9 +2,8 @@
 
 A group's position on a partition is the offset of its latest commit (the
 one with the greatest commit time), even when that offset went back after a
-reset. Positions are kept the way Kafka keeps them: as an append-only log of
-commits whose current state is the latest commit per key, so committing is
-an append and never rewrites the table.
+reset. Committed positions are kept in a table with one row for each group, topic
+and partition. A commit replaces the rows it is newer than, in one step.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from rillet import schemas
 from rillet.functions import codec
 from rillet.operators.messages import distinct_messages
-from rillet.sources.files import path_exists
+from rillet.sources import parts
 
 POSITION_KEY = ["group_id", "topic", "partition"]
 POSITION_COLUMNS = POSITION_KEY + ["offset", "commit_time"]
@@ -42,19 +41,23 @@ def latest_commits(commits: DataFrame) -> DataFrame:
 def upsert_positions(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Positions after applying newer commits: the latest commit per key wins."""
     return latest_commits(current.select(*POSITION_COLUMNS)
-                          .unionByName(updates.select(*POSITION_COLUMNS)))
+                          .unionByName(updates.select(*POSITION_COLUMNS))).select(*POSITION_COLUMNS)
+
+
+def positions_table(spark: SparkSession, positions_path: str) -> parts.PartTable:
+    """The table of committed positions; the groups are dealt into 16 parts."""
+    return parts.keyed_table(spark, positions_path, schemas.POSITIONS, ["group_id"], 16)
 
 
 def commit_positions(new_positions: DataFrame, positions_path: str) -> None:
-    """Appends commits to a positions log (read it back with ``read_positions``)."""
-    (new_positions.select(*POSITION_COLUMNS)
-     .write.mode("append").parquet(positions_path))
+    """Upserts commits into a positions table; a commit that is older than the known one changes nothing."""
+    table = positions_table(new_positions.sparkSession, positions_path)
+    parts.upsert(table, new_positions.select(*POSITION_COLUMNS), upsert_positions)
 
 
 def read_positions(spark: SparkSession, positions_path: str) -> DataFrame:
-    """Current positions from a positions log written by ``commit_positions``."""
-    log = spark.read.schema(schemas.POSITIONS).parquet(positions_path)
-    return latest_commits(log)
+    """The current position of every group on every partition."""
+    return positions_table(spark, positions_path).read()
 
 
 def with_positions(spark: SparkSession, commits: DataFrame, positions_path: str) -> DataFrame:
@@ -63,7 +66,7 @@ def with_positions(spark: SparkSession, commits: DataFrame, positions_path: str)
     The latest commit counts, so a group goes on where it stopped, and a later
     reset in the log still wins.
     """
-    if not path_exists(spark, positions_path):
+    if not parts.table_exists(spark, positions_path):
         return commits
     return upsert_positions(commits, read_positions(spark, positions_path))
 
@@ -117,6 +120,25 @@ def positions_after(commits: DataFrame, envelopes: DataFrame, group_id: str) ->
                        F.greatest("offset", "log_end_offset").alias("offset"), later.alias("commit_time"))
 
 
+def group_starts(commits: DataFrame, envelopes: DataFrame, group_id: str) -> DataFrame:
+    """Where a group begins on every partition, ``topic, partition, offset``: at its position, else at the log's end."""
+    current = latest_commits(commits.where(F.col("group_id") == group_id)).select("topic", "partition", "offset")
+    return current.join(log_end_offsets(envelopes), ["topic", "partition"], "full").select(
+        "topic", "partition", F.coalesce("offset", "log_end_offset").alias("offset"))
+
+
+def advance(reached: DataFrame, group_id: str, positions_path: str) -> None:
+    """Commits offsets (``topic, partition, offset``) that a group has reached; none moves a position back."""
+    spark = reached.sparkSession
+
+    def forward(known: DataFrame, new: DataFrame) -> DataFrame:
+        return known.unionByName(new).groupBy(*POSITION_KEY).agg(
+            F.max("offset").alias("offset"), F.max("commit_time").alias("commit_time"))
+
+    now = reached.select(F.lit(group_id).alias("group_id"), "topic", "partition", "offset", F.current_timestamp().alias("commit_time"))
+    parts.upsert(positions_table(spark, positions_path), now, forward)
+
+
 def log_end_offsets(envelopes: DataFrame) -> DataFrame:
     """Next offset to be written per topic and partition: highest offset + 1.
 

@@ -187,21 +187,29 @@ def stream_telemetry_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # State --------------------------------------------------------------------------
 
-DEVICE_STATE = schemas.T.StructType([
-    schemas.T.StructField("DeviceId", schemas.T.StringType()),
-    schemas.T.StructField("measure", schemas.T.StringType()),
-    schemas.T.StructField("value", schemas.T.DoubleType()),
-    schemas.T.StructField("timestamp", schemas.T.TimestampType()),
-])
-
-
 def stream_device_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every device's last known measures, kept up to date from the telemetry topic."""
     work = new_scratch_dir(spark, "device-state")
     run = jobs.device_state(_topic_stream(spark, tables_dir, batch.TELEMETRY_LOG),
                             f"{work}/out", f"{work}/checkpoint")
-    last = sinks.last_emission(spark, run.output)
-    return spark.createDataFrame([], DEVICE_STATE) if last is None else last
+    return jobs.device_table(spark, run.output).read()
+
+
+def gateway_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records of every dropped file, a file dropped again in place of its earlier version."""
+    work = new_scratch_dir(spark, "gateway-history")
+    files = tables.stream_table(spark, tables_dir, "drop_files", schemas.DROP_FILES)
+    run = jobs.gateway_history(files, f"{work}/out", f"{work}/checkpoint")
+    return jobs.current_records(spark, run.output)
+
+
+def stream_open_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payload counts of the windows that the stopped stream has not closed yet, from its state."""
+    use_utc(spark)
+    work = new_scratch_dir(spark, "open-windows")
+    run = jobs.value_counts_to_csv(_topic_stream(spark, tables_dir, batch.MESSAGE_LOG),
+                                   f"{work}/out", f"{work}/checkpoint")
+    return jobs.open_windows(spark, run.checkpoint)
 
 
 # Words --------------------------------------------------------------------------
@@ -264,6 +272,18 @@ WHERE window_end <= (SELECT date_trunc('millisecond', max("timestamp" AT TIME ZO
 STREAM_TELEMETRY_LANDING_SQL = ("SELECT " + batch._READING_COLUMNS + " FROM ("
                                 + batch.READINGS_SQL + ") WHERE reason IS NULL")
 
+STREAM_OPEN_WINDOWS_SQL = r"""
+SELECT * FROM (""" + batch.VALUE_WINDOW_COUNTS_SQL + r""")
+WHERE window_end > (SELECT date_trunc('millisecond', max("timestamp" AT TIME ZONE 'UTC'))
+                           - INTERVAL 1 MINUTE FROM message_log)
+"""
+
+# The accepted records of each path's newest version.
+GATEWAY_HISTORY_SQL = r"""
+SELECT source_file, record_no, arrived, "timestamp", value FROM (""" + batch.GATEWAY_MESSAGES_SQL + r""") m
+WHERE arrived = (SELECT max(d.arrived) FROM drop_files d WHERE d.path = m.source_file)
+"""
+
 # The newest reading that has the measure, per device.
 STREAM_DEVICE_STATE_SQL = " UNION ALL ".join(
     f"""SELECT DeviceId, '{m}' AS measure, {m} AS value, "timestamp"

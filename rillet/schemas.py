@@ -62,6 +62,23 @@ POSITIONS = T.StructType([
 ])
 
 
+DEVICE_STATE = T.StructType([
+    T.StructField("DeviceId", T.StringType()),
+    T.StructField("measure", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("timestamp", T.TimestampType()),
+])
+
+# Records of a gateway; record_no 0 stands for the file itself.
+FILE_RECORDS = T.StructType([
+    T.StructField("source_file", T.StringType()),
+    T.StructField("record_no", T.IntegerType()),
+    T.StructField("arrived", T.TimestampType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("value", T.StringType()),
+])
+
+
 def window_counts_schema(key: str, key_type: T.DataType) -> T.StructType:
     """Schema of a windowed count keyed by one column."""
     return T.StructType([

@@ -11,6 +11,8 @@ exactly-once commit log instead of offsets.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -56,6 +58,17 @@ def kafka_options(bootstrap_servers: str, topic: str,
     return options
 
 
+def starting_offsets(starts: DataFrame, partitions: dict[str, int]) -> str:
+    """The ``starting_offsets`` option that begins every partition at an offset of its own.
+
+    ``starts`` are ``topic, partition, offset``, such as a group's positions, and
+    ``partitions`` the number of partitions of each topic: Kafka wants all of them. Those
+    without an offset begin with the next message.
+    """
+    known = {(r["topic"], r["partition"]): r["offset"] for r in starts.collect()}  # one row for each partition
+    return json.dumps({topic: {str(n): known.get((topic, n), -1) for n in range(count)} for topic, count in partitions.items()})
+
+
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                       starting_offsets: str = "latest",
                       extra: dict[str, str] | None = None) -> DataFrame:

@@ -13,12 +13,16 @@
 
 from __future__ import annotations
 
+import json
+import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.types import StructType
 
 from rillet.sources.files import path_exists
@@ -70,6 +74,7 @@ def start(writer, df: DataFrame, trigger: dict | None = None,
     as it was.
     """
     spark = df.sparkSession
+    RunTotals.of(spark)
     previous = spark.conf.get(_SHUFFLE_PARTITIONS)
     spark.conf.set(_SHUFFLE_PARTITIONS, str(state_partitions or state_partitions_for(spark)))
     try:
@@ -129,6 +134,63 @@ def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> list[di
     return list(query.recentProgress)
 
 
+@dataclass
+class Totals:
+    """What a run of a query has done so far, over all its batches."""
+
+    batches: int = 0
+    input_rows: int = 0
+    dropped: int = 0  # rows that stateful operators dropped as late
+    emitted: int = 0  # windows that an appending count has closed
+    watermark: str | None = None
+    ended: threading.Event = field(default_factory=threading.Event, repr=False)
+
+    def add(self, progress: dict) -> None:
+        self.batches += 1
+        self.input_rows += progress.get("numInputRows", 0) or 0
+        self.dropped += rows_dropped_by_watermark([progress])
+        self.emitted += sum(op.get("numRowsRemoved", 0) or 0 for op in progress.get("stateOperators", [])
+                            if op["operatorName"] == "stateStoreSave")
+        self.watermark = progress.get("eventTime", {}).get("watermark", self.watermark)
+
+
+class RunTotals(StreamingQueryListener):
+    """Adds up the progress of every query of a session, of which Spark itself keeps the last batches only."""
+
+    _sessions: dict[str, RunTotals] = {}
+
+    def __init__(self) -> None:
+        self.runs: dict[str, Totals] = defaultdict(Totals)
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> RunTotals:
+        """The session's listener, attached at the first call: before the queries that it should count."""
+        name = spark.sparkContext.applicationId
+        if name not in cls._sessions:
+            cls._sessions[name] = cls()
+            spark.streams.addListener(cls._sessions[name])
+        return cls._sessions[name]
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self.runs[str(event.progress.runId)].add(json.loads(event.progress.json))
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.runs[str(event.runId)].ended.set()
+
+    def total(self, query: StreamingQuery, timeout_s: float = 60) -> Totals:
+        """The totals of an ended run; its last events may take a moment to arrive."""
+        totals = self.runs[str(query.runId)]
+        if not totals.ended.wait(timeout_s):
+            raise RuntimeError("the end of the query was not reported")
+        return totals
+
+
 def rows_dropped_by_watermark(progress: Sequence[dict]) -> int:
     """Rows the stateful operators dropped as late, summed over batches."""
     return sum(op.get("numRowsDroppedByWatermark", 0) or 0

@@ -42,6 +42,8 @@ SQL_CHECKS = [
     ("stream_telemetry_landing", streams.stream_telemetry_landing,
      streams.STREAM_TELEMETRY_LANDING_SQL),
     ("stream_device_state", streams.stream_device_state, streams.STREAM_DEVICE_STATE_SQL),
+    ("gateway_history", streams.gateway_history, streams.GATEWAY_HISTORY_SQL),
+    ("stream_open_windows", streams.stream_open_windows, streams.STREAM_OPEN_WINDOWS_SQL),
     ("gateway_value_counts", batch.gateway_value_counts, batch.GATEWAY_VALUE_COUNTS_SQL),
 ]
 

@@ -59,7 +59,7 @@ def test_device_state_over_deliveries_and_restarts(spark):
             spark.createDataFrame(rows, schemas.ENVELOPE).write.parquet(f"{work}/in/delivery={n}")
         run = jobs.device_state(topics.read_folder_topic_stream(spark, f"{work}/in"), f"{work}/out", f"{work}/checkpoint")
         seen.append({(r["DeviceId"], r["measure"]): (r["value"], r["timestamp"].minute)
-                     for r in sinks.last_emission(spark, run.output).collect()})
+                     for r in jobs.device_table(spark, run.output).read().collect()})
     assert seen[0] == {("a", "Torque"): (1.5, 5), ("a", "Power"): (2.0, 5), ("A", "Torque"): (9.0, 1)}
     assert seen[1] == {**seen[0], ("a", "Velocity"): (3.0, 2)}
     assert seen[2] == seen[3] == {**seen[1], ("a", "Torque"): (3.5, 5)}
