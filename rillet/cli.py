@@ -12,17 +12,20 @@
         --output /data/resumed --positions /data/positions
 
 Each streaming pipeline takes its own output and checkpoint folder; a
-restart with the same checkpoint resumes where the last run stopped.
+restart with the same checkpoint resumes where the last run stopped. Every
+``resume`` adds a folder to its output and goes on where the last one ended.
 """
 
 from __future__ import annotations
 
 import argparse
 import importlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillet.operators import positions, words
+from rillet.operators import words
+from rillet.plans import streams
 from rillet.session import build_session, use_utc
 from rillet.sources import files, tables, topics
 from rillet.streaming import gateway as gateway_stream
@@ -130,16 +133,13 @@ def gateway(spark: SparkSession, args) -> None:
 
 
 def resume(spark: SparkSession, args) -> None:
-    commits = positions.with_positions(
-        spark, tables.read_consumer_commits(spark, args.tables), args.positions)
     logs = None
     for name in args.logs:
         log = tables.read_topic_log(spark, args.tables, name)
         logs = log if logs is None else logs.unionByName(log)
-    read = positions.resume_group(commits, logs, args.group)
-    read.write.mode("overwrite").parquet(args.output)
-    landed = spark.read.parquet(args.output)
-    positions.commit_positions(positions.next_positions(landed, args.group), args.positions)
+    read = streams.continue_group(tables.read_consumer_commits(spark, args.tables), logs, args.group,
+                                  f"{args.output}/read={uuid.uuid4().hex}", args.positions)
+    print(f"{read.count()} messages read")
 
 
 def parser() -> argparse.ArgumentParser:
@@ -188,7 +188,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--group", required=True)
     p.add_argument("--logs", nargs="+", default=["message_log", "telemetry_log"])
     p.add_argument("--output", required=True)
-    p.add_argument("--positions", required=True, help="positions log to commit to")
+    p.add_argument("--positions", required=True, help="positions table to commit to")
     p.set_defaults(run=resume)
     return top
 

@@ -29,6 +29,16 @@ def distinct_messages(envelope: DataFrame, columns: list[str] | None = None) ->
     return envelope.select(*schemas.MESSAGE_ID, *keep).distinct()
 
 
+def without_retries(envelope: DataFrame) -> DataFrame:
+    """``topic, key, value, timestamp`` without the copies that producer retries stored.
+
+    A retry stores a message again at another offset, maybe in another partition, so rows
+    of a topic with equal bytes and record time are one message. Copies meet in
+    each task before the shuffle, which is keyed on the whole row.
+    """
+    return envelope.select("topic", "key", "value", "timestamp").distinct()
+
+
 def decode_messages(envelope: DataFrame) -> DataFrame:
     """Topic messages as text: ``topic, partition, offset, value, error``.
 

@@ -42,6 +42,27 @@ def latest_measures(readings: DataFrame) -> DataFrame:
     return devices.select("DeviceId", F.inline(F.array(*rows))).where(F.col("value").isNotNull())
 
 
+def running_periods(readings: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """When each device was running: ``DeviceId, period_start, period_end, readings, previous_end``.
+
+    A period ends where the next reading comes more than ``gap_minutes`` later. Readings
+    in one span of that length always belong together, so each device's readings are first
+    combined by span, in every task; only these few rows are put in order. Readings without
+    a device are left out.
+    """
+    gap = gap_minutes * 60_000_000
+    at = F.unix_micros("timestamp")
+    spans = readings.where(F.col("DeviceId").isNotNull()).groupBy("DeviceId", F.floor(at / gap).alias("span")).agg(
+        F.min(at).alias("first"), F.max(at).alias("last"), F.count("*").alias("n"))
+    device = Window.partitionBy("DeviceId").orderBy("span")
+    begins = F.coalesce(F.col("first") - F.lag("last").over(device) > gap, F.lit(True))
+    periods = spans.withColumn("begins", begins.cast("int")).withColumn("period", F.sum("begins").over(device)).groupBy(
+        "DeviceId", "period").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("readings"))
+    before = F.lag("last").over(Window.partitionBy("DeviceId").orderBy("period"))
+    return periods.select("DeviceId", F.timestamp_micros("first").alias("period_start"), F.timestamp_micros("last").alias(
+        "period_end"), "readings", F.timestamp_micros(before).alias("previous_end"))
+
+
 def lateness_by_minute(envelopes: DataFrame, offset_block: int = OFFSET_BLOCK) -> DataFrame:
     """Messages per topic and whole minute of lateness: ``topic, minutes_late, count``.
 

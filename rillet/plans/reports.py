@@ -16,6 +16,12 @@ def device_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.daily_measures(telemetry.good_readings(telemetry.classify_readings(log)))
 
 
+def device_running_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each device of the line was running, and when it had stopped before."""
+    log = tables.read_topic_log(spark, tables_dir, batch.TELEMETRY_LOG)
+    return reports.running_periods(telemetry.good_readings(telemetry.classify_readings(log)))
+
+
 def topic_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many messages of each topic are late, by the minute."""
     return reports.lateness_by_minute(batch.both_topics(spark, tables_dir))
@@ -27,6 +33,21 @@ DEVICE_DAILY_REPORT_SQL = " UNION ALL ".join(
         FROM ({streams.STREAM_TELEMETRY_LANDING_SQL}) GROUP BY ALL HAVING count({m}) > 0"""
     for m in MEASURES)
 
+DEVICE_RUNNING_PERIODS_SQL = f"""
+WITH steps AS (
+  SELECT DeviceId, "timestamp" AS ts,
+         CASE WHEN ts - lag(ts) OVER device <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins
+  FROM ({streams.STREAM_TELEMETRY_LANDING_SQL}) WHERE DeviceId IS NOT NULL
+  WINDOW device AS (PARTITION BY DeviceId ORDER BY ts)
+),
+periods AS (
+  SELECT DeviceId, min(ts) AS period_start, max(ts) AS period_end, count(*) AS readings
+  FROM (SELECT *, sum(begins) OVER (PARTITION BY DeviceId ORDER BY ts) AS period FROM steps)
+  GROUP BY DeviceId, period
+)
+SELECT *, lag(period_end) OVER (PARTITION BY DeviceId ORDER BY period_start) AS previous_end FROM periods
+"""
+
 TOPIC_LATENESS_SQL = """
 SELECT topic, CAST(floor(epoch_us(newest - ts) / 60000000) AS BIGINT) AS minutes_late, count(*) AS "count"
 FROM (

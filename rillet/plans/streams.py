@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet import schemas
-from rillet.operators import positions
+from rillet.operators import messages, positions
 from rillet.plans import batch
 from rillet.session import new_scratch_dir, use_utc
 from rillet.sources import tables, topics
@@ -85,6 +85,14 @@ def gateway_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _published(spark, batch.gateway_to_topic(spark, tables_dir), "gateway")
 
 
+def messages_without_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message topic republished without the copies of producer retries."""
+    folder = new_scratch_dir(spark, "topic-without-retries")
+    log = messages.without_retries(tables.read_topic_log(spark, tables_dir, batch.MESSAGE_LOG))
+    topics.publish_folder(log, folder, F.col("topic"), F.col("timestamp"))
+    return topics.read_folder_topic(spark, folder).select("topic", "key", "value", "timestamp")
+
+
 def group_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positions upserted from the commit log into a positions table."""
     table = new_scratch_dir(spark, "positions")
@@ -272,6 +280,8 @@ WHERE window_end <= (SELECT date_trunc('millisecond', max("timestamp" AT TIME ZO
 STREAM_TELEMETRY_LANDING_SQL = ("SELECT " + batch._READING_COLUMNS + " FROM ("
                                 + batch.READINGS_SQL + ") WHERE reason IS NULL")
 
+MESSAGES_WITHOUT_RETRIES_SQL = 'SELECT DISTINCT topic, key, value, "timestamp" FROM message_log'
+
 STREAM_OPEN_WINDOWS_SQL = r"""
 SELECT * FROM (""" + batch.VALUE_WINDOW_COUNTS_SQL + r""")
 WHERE window_end > (SELECT date_trunc('millisecond', max("timestamp" AT TIME ZONE 'UTC'))

@@ -97,7 +97,7 @@ def read_folder_topic(spark: SparkSession, folder: str) -> DataFrame:
             .option("recursiveFileLookup", "true").parquet(folder))
 
 
-def as_envelope(messages: DataFrame, topic: str, time: Column | None = None,
+def as_envelope(messages: DataFrame, topic: str | Column, time: Column | None = None,
                 partitions: int = 1) -> DataFrame:
     """``key, value`` messages as folder-topic rows.
 
@@ -125,7 +125,7 @@ def publish_kafka(messages: DataFrame, bootstrap_servers: str, topic: str,
      .option("topic", topic).options(**(extra or {})).save())
 
 
-def publish_folder(messages: DataFrame, folder: str, topic: str,
+def publish_folder(messages: DataFrame, folder: str, topic: str | Column,
                    time: Column | None = None, partitions: int = 1) -> None:
     """Appends ``key, value`` messages to a folder topic."""
     as_envelope(messages, topic, time, partitions).write.mode("append").parquet(folder)

@@ -344,6 +344,45 @@ def split_late(envelopes: DataFrame, on_time: str, late: str, checkpoint: str, w
     return _finish(sinks.for_each_batch(envelopes, split, checkpoint, trigger), on_time, checkpoint, wait)
 
 
+def torque_counts_with_late(envelopes: DataFrame, work: str) -> StreamRun:
+    """One run of the torque count that keeps late messages, and stores its totals as it ends.
+
+    Below ``work`` are ``counts`` (CSV), ``late`` (messages) and ``runs``, which
+    :func:`run_totals` reads. Call it again to go on with what has arrived since.
+    """
+    spark = envelopes.sparkSession
+    split_late(envelopes, f"{work}/on-time", f"{work}/late", f"{work}/split-checkpoint")
+    run = torque_counts_to_csv(topics.read_folder_topic_stream(spark, f"{work}/on-time"), f"{work}/counts",
+                               f"{work}/count-checkpoint")
+    stored = run_totals(spark, work)
+    last = stored.agg(F.coalesce(F.max("run"), F.lit(0)).alias("run"), F.coalesce(F.max("last_batch"), F.lit(-1)).alias("past"))
+    new = batch_figures(spark, f"{work}/late").join(F.broadcast(last), F.col("batch") > F.col("past"))  # one row
+    totals = new.groupBy("run").agg(
+        F.sum("messages").alias("messages"), F.sum("dropped").alias("dropped"), F.lit(run.totals.emitted).cast("long").alias("emitted"),
+        F.timestamp_micros(F.max("watermark")).alias("watermark"), F.max("batch").alias("last_batch"))
+    totals.select((F.col("run") + 1).alias("run"), *totals.columns[1:]).coalesce(1).write.mode("append").parquet(f"{work}/runs")
+    return run
+
+
+RUN_TOTALS = "run int, messages long, dropped long, emitted long, watermark timestamp, last_batch long"
+
+
+def run_totals(spark: SparkSession, work: str) -> DataFrame:
+    """What every run of :func:`torque_counts_with_late` read, dropped as late and emitted."""
+    return (spark.read.schema(RUN_TOTALS).parquet(f"{work}/runs") if path_exists(spark, f"{work}/runs")
+            else spark.createDataFrame([], RUN_TOTALS))
+
+
+def late_messages(spark: SparkSession, work: str) -> DataFrame:
+    """The late messages of all runs, as they were stored, with their ``run``."""
+    late = sinks.read_landed(spark, f"{work}/late", schemas.T.StructType([*schemas.ENVELOPE.fields, schemas.T.StructField(
+        "batch", schemas.T.LongType())]))
+    ends = Window.orderBy("run")  # one row for each run
+    runs = run_totals(spark, work).select("run", "last_batch", F.lag("last_batch", 1, -1).over(ends).alias("past"))
+    return late.join(F.broadcast(runs), F.col("batch").between(F.col("past") + 1, F.col("last_batch"))).select(
+        *schemas.ENVELOPE.names, "run")
+
+
 def batch_figures(spark: SparkSession, late: str) -> DataFrame:
     """``batch, messages, dropped, watermark`` of :func:`split_late`; the watermark in microseconds since 1970."""
     schema = "messages long, dropped long, watermark long, batch long"
@@ -393,6 +432,7 @@ def consume_group(envelopes: DataFrame, starts: DataFrame, group_id: str, output
             new = rows.join(F.broadcast(known), ["topic", "partition"], "left").where(
                 F.col("start").isNull() | (F.col("offset") >= F.col("start"))).select(*schemas.ENVELOPE.names)
             parts.append_new(table, new, schemas.MESSAGE_ID, "offset")
+            parts.compact(table, ["offset"], 20)
             reached = positions.log_end_offsets(rows).withColumnRenamed("log_end_offset", "offset")
             positions.advance(reached, group_id, positions_path)
         finally:

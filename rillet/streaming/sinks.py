@@ -329,7 +329,7 @@ def read_landed(spark: SparkSession, output: str, schema: StructType) -> DataFra
     """Rows of a landed table, without its batch bookkeeping column."""
     if not path_exists(spark, output):
         return spark.createDataFrame([], schema)
-    full = StructType(list(schema.fields)).add("batch", "long")
+    full = schema if "batch" in schema.names else StructType(list(schema.fields)).add("batch", "long")
     return spark.read.schema(full).parquet(output).select(*[f.name for f in schema.fields])
 
 

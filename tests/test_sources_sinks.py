@@ -192,7 +192,11 @@ def test_command_line_subcommands(spark, small_dir):
     ends = {(r.topic, r.partition): r.offset
             for r in resumed.groupBy("topic", "partition").agg(
                 (F.max("offset") + 1).alias("offset")).collect()}
-    assert committed == ends
+    assert committed.items() >= ends.items()
+    assert len(committed) == batch.both_topics(spark, small_dir).select("topic", "partition").distinct().count()
+    cli.main(["resume", "--tables", small_dir, "--group", "ops-board",
+              "--output", f"{work}/resumed", "--positions", f"{work}/positions"])
+    assert spark.read.parquet(f"{work}/resumed").count() == batch.messages_resume(spark, small_dir).count()
 
 
 def test_state_partitions_are_chosen_at_start_only(spark):
