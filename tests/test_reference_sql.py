@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from rillet.plans import batch, streams
+from rillet.plans import batch, reports, streams
 from tests import brute
 
 SQL_CHECKS = [
@@ -42,6 +42,8 @@ SQL_CHECKS = [
     ("stream_telemetry_landing", streams.stream_telemetry_landing,
      streams.STREAM_TELEMETRY_LANDING_SQL),
     ("stream_device_state", streams.stream_device_state, streams.STREAM_DEVICE_STATE_SQL),
+    ("messages_without_retries", streams.messages_without_retries, streams.MESSAGES_WITHOUT_RETRIES_SQL),
+    ("device_running_periods", reports.device_running_periods, reports.DEVICE_RUNNING_PERIODS_SQL),
     ("gateway_history", streams.gateway_history, streams.GATEWAY_HISTORY_SQL),
     ("stream_open_windows", streams.stream_open_windows, streams.STREAM_OPEN_WINDOWS_SQL),
     ("gateway_value_counts", batch.gateway_value_counts, batch.GATEWAY_VALUE_COUNTS_SQL),
