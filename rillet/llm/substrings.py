@@ -8,12 +8,15 @@ else, in the same document or another. Suffix arrays find these strings:
    anchors, so only what surrounds a repeated anchor can repeat.
 2. The surroundings of anchors with equal bytes meet in one task, equal
    surroundings once, with their number. There the anchor is one symbol. The
-   suffix array of these short texts puts equal strings side by side.
+   suffix array of these short texts puts equal strings side by side. An anchor
+   with very many different surroundings is compared string by string instead: its
+   surroundings meet once for every string of ``LENGTH`` bytes that they hold, so what
+   is shuffled grows in proportion to them.
 3. What was found applies to all places with the same surroundings, and goes
    back to the documents as spans.
 
-Which anchors repeat is told to the tasks by a bitmap of fixed size. It only
-spares the shuffle most others; a join afterwards decides.
+Which anchors repeat is told to the tasks by a bitmap of 16 to 64 MB, as large as their
+number asks for. It only spares the shuffle most others; a join afterwards decides.
 """
 
 from __future__ import annotations
@@ -25,18 +28,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.frames import meetings, partitions, texts, written
+from rillet.llm.frames import partitions, texts, written
 from rillet.llm.suffix_sort import suffix_array
 from rillet.sources.tables import read_table
 
 LENGTH = 200
 ANCHOR = 150
-#: Different surroundings of one anchor that meet in one piece at most.
+#: Different surroundings of one anchor that meet as a whole at most.
 SURROUNDINGS = 2048
 #: Bytes that are searched for anchors at a time.
 BLOCK = 1 << 18
-#: 64-bit words of the bitmaps: 16 MB.
-WORDS = 1 << 21
+#: Least and most 64-bit words of a bitmap, as powers of two: 16 and 64 MB.
+WORDS = 21, 23
 #: Symbols that a suffix array holds before the next one begins.
 SYMBOLS = 20_000
 _BASE = 0x9E3779B97F4A7C15
@@ -95,17 +98,18 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _bitmap(values: DataFrame) -> np.ndarray:
-    """A bit for every value of the only column, in a bitmap of fixed size."""
+    """A bit for every value of the only column of a written table."""
     name = values.columns[0]
-    words = values.groupBy(F.col(name).bitwiseAND(WORDS - 1).alias("word")).agg(F.bit_or(F.expr(
+    size = 1 << min(WORDS[1], max(WORDS[0], values.count().bit_length() - 2))
+    words = values.groupBy(F.col(name).bitwiseAND(size - 1).alias("word")).agg(F.bit_or(F.expr(
         f"shiftleft(1L, cast(shiftright({name}, 24) & 63 as int))")).alias("bits")).toArrow()
-    bitmap = np.zeros(WORDS, np.uint64)
+    bitmap = np.zeros(size, np.uint64)
     bitmap[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return bitmap
 
 
 def _in(bitmap: np.ndarray, values: np.ndarray) -> np.ndarray:
-    words = bitmap[(values & np.uint64(WORDS - 1)).astype(np.int64)]
+    words = bitmap[(values & np.uint64(len(bitmap) - 1)).astype(np.int64)]
     return (words >> ((values >> np.uint64(24)) & np.uint64(63))) & np.uint64(1) == 1
 
 
@@ -164,6 +168,24 @@ def _repeats(keys: np.ndarray, left: list[bytes], right: list[bytes]) -> tuple[n
     return np.maximum(before, 0), np.where(before < 0, 0, LENGTH - after)
 
 
+def _cells(surroundings: DataFrame) -> DataFrame:
+    """``cell, own, left, right, alike``: surroundings that share a string of ``LENGTH`` bytes share a cell.
+
+    A cell holds all surroundings of an anchor or, where these are too many, those that have
+    the same string around it (``alike``), cut to that string.
+    """
+    around = LENGTH - ANCHOR
+    few = surroundings.where(F.col("kinds") <= SURROUNDINGS).select(
+        F.col("key").alias("cell"), "own", "left", "right", F.lit(False).alias("alike"))
+    before = F.explode(F.sequence(F.greatest(F.lit(0), around - F.octet_length("right")), F.least(F.lit(around), F.octet_length("left"))))
+    many = surroundings.where((F.col("kinds") > SURROUNDINGS) & (F.octet_length("left") + F.octet_length("right") >= around))
+    cut = many.select("key", "own", "left", "right", before.alias("before")).select(
+        "key", "own", "before", F.expr("substring(left, octet_length(left) - before + 1, before)").alias("left"),
+        F.expr(f"substring(right, 1, {around} - before)").alias("right"))
+    return few.unionByName(cut.select(F.xxhash64("key", "before", "left", "right").alias("cell"), "own", "left", "right",
+                                      F.lit(True).alias("alike")))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans`` (first and end byte of each) of repeated strings.
 
@@ -172,8 +194,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     around = LENGTH - ANCHOR
     keys = _scan(docs, "key long", lambda i, data, at, key, context, own: (key,))
-    seen = spark.sparkContext.broadcast(_bitmap(
-        keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")))
+    seen = spark.sparkContext.broadcast(_bitmap(written(
+        keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "repeated-anchors")))
 
     def hits(doc_id, data, at, key, context, own):
         near = _in(seen.value, key)
@@ -192,22 +214,22 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 pa.array([raw[i + ANCHOR:i + LENGTH] for i in at], pa.binary()))
 
     shown = _scan(docs, "own long, left binary, right binary", surroundings)
-    met = meetings(compared.join(shown, "own"), "key", "kinds", "own", SURROUNDINGS).select(
-        "cell", "own", "left", "right")
+    met = _cells(compared.join(shown, "own"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple] = []
         for batch in batches:
-            for row in zip(*(batch[c].to_pylist() for c in ("cell", "own", "left", "right"))):
-                if len(waiting) * 2 * around > SYMBOLS and row[0] != waiting[-1][0]:
+            for row in zip(*(batch[c].to_pylist() for c in ("cell", "own", "left", "right", "alike"))):
+                if len(waiting) * 2 * around > SYMBOLS and (row[0] != waiting[-1][0] or row[4]):
                     yield result(waiting)
-                    waiting = []
+                    # Strings that are all alike need only one other beside them.
+                    waiting = waiting[-1:] if row[0] == waiting[-1][0] else []
                 waiting.append(row)
         if waiting:
             yield result(waiting)
 
     def result(rows: list[tuple]) -> pa.RecordBatch:
-        cell, own, left, right = zip(*rows)
+        cell, own, left, right, _ = zip(*rows)
         before, after = _repeats(np.array(cell), left, right)
         return pa.RecordBatch.from_arrays(
             [pa.array(own, pa.int64()), pa.array(before, pa.int64()), pa.array(after, pa.int64())],

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
+from itertools import groupby
 
 import numpy as np
 from hypothesis import given, settings
@@ -46,6 +48,22 @@ def test_repeated_bytes_go_everywhere(spark, docs, rows, no_docs, monkeypatch):
     assert substrings.remove_repeats(no_docs).count() == 0
 
 
+def test_an_anchor_with_many_surroundings(spark, monkeypatch):
+    """Made-up texts around one common passage, some of which share a little more than that."""
+    monkeypatch.setattr(substrings, "SYMBOLS", 500)
+    rng, common = random.Random(6), words(1, 60)[:170]
+    ends = [words(i, 30)[:70] for i in range(2, 9)]
+    texts = [rng.choice(ends)[rng.randint(0, 40):] + str(i) * rng.randint(0, 1) + common + rng.choice(ends)[:rng.randint(0, 70)] + str(i)
+             for i in range(120)]
+    want = brute_kept(texts)
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(3)
+    for most in (2048, 3):
+        monkeypatch.setattr(substrings, "SURROUNDINGS", most)
+        found = {r["doc_id"]: (bytes(r["kept"]), len(r["removed"])) for r in substrings.remove_repeats(frame).collect()}
+        assert found == dict(enumerate(want))
+    assert 20 < sum(n > 0 for _, n in want) < 120
+
+
 def test_anchors_do_not_depend_on_blocks(monkeypatch):
     data = np.frombuffer(words(3, 3000).encode(), np.uint8)
     whole = substrings.anchors(data)
@@ -72,6 +90,40 @@ def test_passages_stay_in_the_first_document_only(docs, rows, no_docs):
     assert passages.remove_passages(no_docs).count() == 0
 
 
+def plain_passages(docs: list[list[list[str]]]) -> list[list[str]]:
+    """The sentences that stay of documents given as lines of sentences, found one by one."""
+    seen_lines, seen_sentences, left = set(), set(), []
+    for lines in docs:
+        flat, gone = [], []
+        for line in lines:
+            whole = " ".join(line).casefold()
+            for sentence in line:
+                flat.append((sentence, sentence.casefold() in seen_sentences))
+                gone.append(whole in seen_lines)
+                seen_sentences.add(sentence.casefold())
+            seen_lines.add(whole)
+        at = 0
+        for repeated, run in groupby(flat, lambda s: s[1]):
+            run = list(run)
+            if repeated and sum(len(s) + 1 for s, _ in run) >= passages.MIN_CHARS:
+                gone[at:at + len(run)] = [True] * len(run)
+            at += len(run)
+        left.append([s for (s, _), g in zip(flat, gone) if not g])
+    return left
+
+
+def test_passages_equal_a_search_one_by_one(spark):
+    rng = random.Random(9)
+    known = [" ".join(rng.choice(["ab", "Cd", "éf", "gh"]) for _ in range(rng.randint(1, 12))) + "." for _ in range(150)]
+    docs = [[[rng.choice(known) for _ in range(rng.randint(1, 4))] for _ in range(rng.randint(0, 6))] for _ in range(120)]
+    texts = [(i, "\n".join("  ".join(line) for line in lines)) for i, lines in enumerate(docs)]
+    found = passages.remove_passages(spark.createDataFrame(texts, "doc_id int, text string").repartition(3)).collect()
+    left = plain_passages(docs)
+    assert len(found) == len(docs) and 0 < sum(map(len, left)) < sum(len(line) for d in docs for line in d)
+    for row in found:
+        assert row["text"].split() == " ".join(left[row["doc_id"]]).split()
+
+
 def test_repeated_lines_go_whatever_their_length(spark):
     texts = [(i, f"All rights reserved.\n{words(i, 40)}\nThe  end.\n\nthe end.", *[None] * 5) for i in range(20)]
     found = passages.remove_passages(spark.createDataFrame(texts, FIELDS)).collect()

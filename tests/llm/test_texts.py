@@ -123,6 +123,47 @@ def test_fingerprints_of_neighbours(docs, rows, no_docs):
     assert syncmers.compare_with_next(no_docs).count() == 0
 
 
+def plain_anchors(data: bytes) -> list[int]:
+    """Places of the k-mers whose smallest inner string is the first or the last, found one by one."""
+    def rank(at: int) -> int:
+        x = int.from_bytes(data[at:at + syncmers.INNER], "little") * 0x9E3779B1 % 2**32
+        return (x ^ x >> 15) * 0x85EBCA77 % 2**32
+
+    last, found = syncmers.KMER - syncmers.INNER, []
+    for at in range(len(data) - syncmers.KMER + 1):
+        inner = [rank(at + i) for i in range(last + 1)]
+        if min(inner) in (inner[0], inner[last]):
+            found.append(at)
+    return found
+
+
+def test_anchors_and_likeness_equal_a_plain_search():
+    sketches = []
+    for seed in range(8):
+        text = words(seed // 2, 150)[:700] + words(seed, 100)
+        at, hashes = syncmers.anchors(text)
+        assert at.tolist() == plain_anchors(text.encode())
+        assert len({text.encode()[i:i + syncmers.KMER] for i in at}) == len(set(hashes.tolist()))
+        least = {}
+        for h in hashes.tolist():
+            least[h % syncmers.BINS] = min(h, least.get(h % syncmers.BINS, h))
+        sketches.append(({b: (h >> 8) % 0xFFFF for b, h in least.items()}, syncmers.sketch(hashes)))
+    for a, own in sketches:
+        for b, other in sketches:
+            agree = sum(a.get(n) == b.get(n) for n in a.keys() | b.keys())
+            assert syncmers.likeness(own, other) == pytest.approx(agree / len(a.keys() | b.keys()))
+
+
+def test_score_equals_the_sum_over_all_pairs():
+    rng = np.random.default_rng(5)
+    machine = toxicity.FactorizationMachine(-0.3, rng.normal(0, 0.3, toxicity.BUCKETS), rng.normal(0, 0.3, (toxicity.BUCKETS, toxicity.FACTORS)))
+    rows = [rng.choice(toxicity.BUCKETS, n, replace=False).astype(np.int32) for n in (0, 1, 2, 9, 30)]
+    for row, score in zip(rows, machine.score(rows)):
+        margin = machine.bias + sum(machine.weights[i] for i in row)
+        margin += sum(machine.vectors[i] @ machine.vectors[j] for n, i in enumerate(row) for j in row[:n])
+        assert score == pytest.approx(1 / (1 + np.exp(-margin)))
+
+
 def test_pairs_of_terms_are_learned():
     rng = np.random.default_rng(1)
     rows, labels = [], []
