@@ -174,16 +174,17 @@ def _cells(surroundings: DataFrame) -> DataFrame:
     A cell holds all surroundings of an anchor or, where these are too many, those that have
     the same string around it (``alike``), cut to that string.
     """
-    around = LENGTH - ANCHOR
-    few = surroundings.where(F.col("kinds") <= SURROUNDINGS).select(
-        F.col("key").alias("cell"), "own", "left", "right", F.lit(False).alias("alike"))
-    before = F.explode(F.sequence(F.greatest(F.lit(0), around - F.octet_length("right")), F.least(F.lit(around), F.octet_length("left"))))
-    many = surroundings.where((F.col("kinds") > SURROUNDINGS) & (F.octet_length("left") + F.octet_length("right") >= around))
-    cut = many.select("key", "own", "left", "right", before.alias("before")).select(
-        "key", "own", "before", F.expr("substring(left, octet_length(left) - before + 1, before)").alias("left"),
-        F.expr(f"substring(right, 1, {around} - before)").alias("right"))
-    return few.unionByName(cut.select(F.xxhash64("key", "before", "left", "right").alias("cell"), "own", "left", "right",
-                                      F.lit(True).alias("alike")))
+    around, left, right = LENGTH - ANCHOR, F.octet_length("left"), F.octet_length("right")
+    whole = F.lit(-1)
+    # How many bytes before the anchor each string has, or -1 for all surroundings together.
+    before = F.when(F.col("kinds") <= SURROUNDINGS, F.array(whole)).when(left + right >= around, F.sequence(
+        F.greatest(F.lit(0), around - right), F.least(F.lit(around), left)))
+    spread = surroundings.select("key", "own", "left", "right", F.explode(before).alias("before"))
+    cut = spread.select(
+        "key", "own", "before", F.expr("if(before < 0, left, substring(left, octet_length(left) - before + 1, before))").alias("left"),
+        F.expr(f"if(before < 0, right, substring(right, 1, {around} - before))").alias("right"))
+    return cut.select(F.when(F.col("before") < 0, F.col("key")).otherwise(F.xxhash64("key", "before", "left", "right")).alias("cell"),
+                      "own", "left", "right", (F.col("before") >= 0).alias("alike"))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
