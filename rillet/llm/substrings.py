@@ -52,6 +52,13 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Where a value differs from the one before it; the first always does."""
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return new
+
+
 class _Hashes:
     """Hashes of all substrings of an array, from running sums."""
 
@@ -67,10 +74,11 @@ class _Hashes:
         return _mixed((self.sums[stop] - self.sums[start]) * _INVERSE[start] + (stop - start).astype(np.uint64))
 
 
-def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def anchors(data: np.ndarray, contexts: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Position, hash and hash of the surroundings of all anchors of a text's bytes.
 
     The surroundings reach as far as a string of ``LENGTH`` bytes with the anchor can.
+    Without ``contexts`` their hashes are left out, and the last array is that of the anchors.
     """
     found = []
     around = LENGTH - ANCHOR
@@ -86,14 +94,19 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             ranked = np.minimum(ranked[:-step], ranked[step:])
             width += step
         at = (ranked & np.uint64(0xFFFFF)).astype(np.int64)
-        at = at[np.r_[True, at[1:] != at[:-1]]]
+        at = at[_changes(at)]
         place = at + start
+        if not contexts:
+            found.append((place, own[at], own[at]))
+            continue
         left, right = np.maximum(place - around, 0), np.minimum(place + LENGTH, len(data))
         found.append((place, own[at], hashes.some(left - low, right - low) + _mixed((place - left).astype(np.uint64))))
     if not found:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    if len(found) == 1:
+        return found[0]
     place, key, context = (np.concatenate(x) for x in zip(*found))
-    once = np.r_[True, place[1:] != place[:-1]]  # blocks may share an anchor
+    once = _changes(place)  # blocks may share an anchor
     return place[once], key[once], context[once]
 
 
@@ -113,16 +126,20 @@ def _in(bitmap: np.ndarray, values: np.ndarray) -> np.ndarray:
     return (words >> ((values >> np.uint64(24)) & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _places(ids: np.ndarray, batch: pa.RecordBatch) -> Iterator[tuple]:
-    """For each text: row number, bytes, and place, key, context and own hash of its anchors."""
-    for row, (doc_id, text) in enumerate(zip(ids, batch["text"])):
+def _places(ids: np.ndarray, batch: pa.RecordBatch, contexts: bool = True) -> Iterator[tuple]:
+    """For each text: row number, bytes, and place, key, context and own hash of its anchors.
+
+    Without ``contexts`` only the first four are of use.
+    """
+    marks = _mixed(ids.astype(np.int64).view(np.uint64))
+    for row, text in enumerate(batch["text"]):
         data = np.frombuffer(text.as_buffer(), np.uint8) if len(text.as_buffer()) else np.zeros(0, np.uint8)
-        place, key, context = anchors(data)
-        own = _mixed(context ^ _mixed(place.astype(np.uint64) + _mixed(np.full(1, doc_id, np.int64).view(np.uint64))))
+        place, key, context = anchors(data, contexts)
+        own = _mixed(context ^ _mixed(place.astype(np.uint64) + marks[row])) if contexts else key
         yield row, data, place, key, context, own
 
 
-def _scan(docs: DataFrame, fields: str, columns) -> DataFrame:
+def _scan(docs: DataFrame, fields: str, columns, contexts: bool = True) -> DataFrame:
     """Rows that ``columns`` makes of the anchors of each text."""
     names = [f.split()[0] for f in fields.split(", ")]
 
@@ -131,7 +148,7 @@ def _scan(docs: DataFrame, fields: str, columns) -> DataFrame:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
                 ids = batch["doc_id"].fill_null(-1).to_numpy()
-                parts = [columns(ids[row], *rest) for row, *rest in _places(ids, batch)]
+                parts = [columns(ids[row], *rest) for row, *rest in _places(ids, batch, contexts)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.concat_arrays([pa.array(p.view(np.int64) if isinstance(p, np.ndarray) else p) for p in part])
                      if not isinstance(part[0], np.ndarray) else pa.array(np.concatenate(part).view(np.int64))
@@ -194,7 +211,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     around = LENGTH - ANCHOR
-    keys = _scan(docs, "key long", lambda i, data, at, key, context, own: (key,))
+    keys = _scan(docs, "key long", lambda i, data, at, key, context, own: (key,), contexts=False)
     seen = spark.sparkContext.broadcast(_bitmap(written(
         keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "repeated-anchors")))
 
