@@ -9,7 +9,7 @@ else, in the same document or another. Suffix arrays find these strings:
 2. The surroundings of anchors with equal bytes meet in one task, equal
    surroundings once, with their number. There the anchor is one symbol. The
    suffix array of these short texts puts equal strings side by side. An anchor
-   with very many different surroundings is compared string by string instead: its
+   with a hundred thousand different surroundings is compared string by string instead: its
    surroundings meet once for every string of ``LENGTH`` bytes that they hold, so what
    is shuffled grows in proportion to them.
 3. What was found applies to all places with the same surroundings, and goes
@@ -188,19 +188,23 @@ def _repeats(keys: np.ndarray, left: list[bytes], right: list[bytes]) -> tuple[n
 def _cells(surroundings: DataFrame) -> DataFrame:
     """``cell, own, left, right, alike``: surroundings that share a string of ``LENGTH`` bytes share a cell.
 
-    A cell holds all surroundings of an anchor or, where these are too many, those that have
-    the same string around it (``alike``), cut to that string.
+    A cell holds all surroundings of an anchor or, of one with more than ``SURROUNDINGS``, two
+    parts of them, so that any two parts meet. Where that would take more copies of each than it
+    holds strings, a cell holds those with the same string around the anchor (``alike``), cut to it.
     """
     around, left, right = LENGTH - ANCHOR, F.octet_length("left"), F.octet_length("right")
-    whole = F.lit(-1)
-    # How many bytes before the anchor each string has, or -1 for all surroundings together.
-    before = F.when(F.col("kinds") <= SURROUNDINGS, F.array(whole)).when(left + right >= around, F.sequence(
-        F.greatest(F.lit(0), around - right), F.least(F.lit(around), left)))
-    spread = surroundings.select("key", "own", "left", "right", F.explode(before).alias("before"))
+    parts = F.ceil(F.col("kinds") / SURROUNDINGS)
+    # How many bytes before the anchor each string has, or below 0 the part to meet.
+    before = F.when(parts <= around + 1, F.sequence(-parts, F.lit(-1).cast("long"))).when(left + right >= around, F.sequence(
+        F.greatest(F.lit(0), around - right), F.least(F.lit(around), left)).cast("array<long>"))
+    spread = surroundings.select("key", "own", "left", "right", (-F.pmod(F.xxhash64("own"), parts) - 1).alias("part"),
+                                 F.explode(before).alias("before"))
     cut = spread.select(
-        "key", "own", "before", F.expr("if(before < 0, left, substring(left, octet_length(left) - before + 1, before))").alias("left"),
-        F.expr(f"if(before < 0, right, substring(right, 1, {around} - before))").alias("right"))
-    return cut.select(F.when(F.col("before") < 0, F.col("key")).otherwise(F.xxhash64("key", "before", "left", "right")).alias("cell"),
+        "key", "own", "part", "before", F.expr(
+            "if(before < 0, left, substring(left, cast(octet_length(left) - before + 1 as int), cast(before as int)))").alias("left"),
+        F.expr(f"if(before < 0, right, substring(right, 1, cast({around} - before as int)))").alias("right"))
+    met = F.xxhash64("key", F.least("part", "before"), F.greatest("part", "before"))
+    return cut.select(F.when(F.col("before") < 0, met).otherwise(F.xxhash64("key", "before", "left", "right")).alias("cell"),
                       "own", "left", "right", (F.col("before") >= 0).alias("alike"))
 
 

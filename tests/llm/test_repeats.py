@@ -57,7 +57,7 @@ def test_an_anchor_with_many_surroundings(spark, monkeypatch):
              for i in range(120)]
     want = brute_kept(texts)
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(3)
-    for most in (2048, 3):
+    for most in (2048, 20, 1):
         monkeypatch.setattr(substrings, "SURROUNDINGS", most)
         found = {r["doc_id"]: (bytes(r["kept"]), len(r["removed"])) for r in substrings.remove_repeats(frame).collect()}
         assert found == dict(enumerate(want))
