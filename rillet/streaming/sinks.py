@@ -269,9 +269,47 @@ def last_emission(spark: SparkSession, output: str) -> DataFrame | None:
 
 # Exactly-once landing ---------------------------------------------------------
 
+#: Offsets that one logged range spans at most, so that a single replayed message does not widen it.
+RANGE_OFFSETS = 100_000
+#: Batches after which the log of ranges is merged.
+MERGE_BATCHES = 100
+
+
 def _ranges(rows: DataFrame, group_cols: Sequence[str], order_col: str) -> DataFrame:
-    """The lowest and highest offset per group: one row per Kafka partition."""
-    return rows.groupBy(*group_cols).agg(F.min(order_col).alias("low"), F.max(order_col).alias("high"))
+    """The lowest and highest offset in every stretch of offsets of a group (a Kafka partition)."""
+    stretch = F.floor(F.col(order_col) / RANGE_OFFSETS).alias("_stretch")
+    return rows.groupBy(*group_cols, stretch).agg(
+        F.min(order_col).alias("low"), F.max(order_col).alias("high")).drop("_stretch")
+
+
+def _numbers(spark: SparkSession, path: str) -> list[int]:
+    """The numbers of the ``name=number`` folders in a folder, highest first."""
+    return sorted((int(n.split("=", 1)[1]) for n in _list_names(spark, path) if "=" in n), reverse=True)
+
+
+def range_log(spark: SparkSession, output: str, ranges: StructType, before: int) -> DataFrame | None:
+    """The ranges of all batches under ``before``: the newest merged log, and the few batches since."""
+    logged = StructType(list(ranges.fields)).add("batch", "long")
+    merged = next((n for n in _numbers(spark, f"{output}/_merged") if n <= before
+                   and path_exists(spark, f"{output}/_merged/before={n}/_SUCCESS")), None)
+    since = [f"{output}/_ranges/batch={n}" for n in _numbers(spark, f"{output}/_ranges") if (merged or 0) <= n < before]
+    log = None if merged is None else spark.read.schema(logged).parquet(f"{output}/_merged/before={merged}")
+    if since:
+        recent = spark.read.schema(logged).option("basePath", f"{output}/_ranges").parquet(*since)
+        log = recent if log is None else log.union(recent)
+    return log
+
+
+def _merge_ranges(spark: SparkSession, output: str, ranges: StructType, batch_id: int) -> None:
+    """Merges the ranges of all earlier batches once every ``MERGE_BATCHES``.
+
+    A merge that was cut short has no success marker: it is not read, and the next batch repeats it.
+    """
+    due = batch_id - batch_id % MERGE_BATCHES
+    if due and not path_exists(spark, f"{output}/_merged/before={due}/_SUCCESS"):
+        log = range_log(spark, output, ranges, due)
+        if log is not None:
+            log.write.mode("overwrite").parquet(f"{output}/_merged/before={due}")
 
 
 def overlapping_batches(spark: SparkSession, ranges: DataFrame, batch_id: int, output: str,
@@ -280,10 +318,9 @@ def overlapping_batches(spark: SparkSession, ranges: DataFrame, batch_id: int, o
 
     They are found in the log of ranges, without listing or opening any landed file.
     """
-    if not path_exists(spark, f"{output}/_ranges"):
+    log = range_log(spark, output, ranges.schema, batch_id)
+    if log is None:
         return []
-    log = spark.read.schema(StructType(list(ranges.schema.fields)).add("batch", "long")).parquet(
-        f"{output}/_ranges").where(F.col("batch") < batch_id)
     same = F.lit(True)
     for c in group_cols:
         same = same & F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}"))
@@ -305,8 +342,8 @@ def land_new_rows(batch: DataFrame, batch_id: int, output: str,
     Each batch is written to ``<output>/batch=<batch_id>`` with overwrite, so
     a retried batch replaces its own earlier attempt. Its offset ranges are
     logged first, in ``<output>/_ranges``; only earlier batches whose ranges
-    overlap are read for the anti-join, so the cost of a batch does not grow
-    with the age of the table. Rows are range-partitioned by group and offset,
+    overlap are read for the anti-join. The log is merged now and then, so a
+    batch opens few files however many came before. Rows are range-partitioned by group and offset,
     which splits a hot Kafka partition over several tasks.
     """
     spark = batch.sparkSession
@@ -314,6 +351,7 @@ def land_new_rows(batch: DataFrame, batch_id: int, output: str,
     ranges = _ranges(batch, group_cols, order_col)
     ranges.coalesce(1).write.mode("overwrite").parquet(f"{output}/_ranges/batch={batch_id}")
     ranges = spark.read.schema(ranges.schema).parquet(f"{output}/_ranges/batch={batch_id}")
+    _merge_ranges(spark, output, ranges.schema, batch_id)
     earlier = overlapping_batches(spark, ranges, batch_id, output, group_cols)
     if earlier:
         landed = spark.read.schema(batch.schema).option("basePath", output).parquet(

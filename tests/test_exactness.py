@@ -69,6 +69,27 @@ def test_only_overlapping_batches_are_read(spark):
     assert sinks.overlapping_batches(spark, ranges, 9, f"{work}/out", ["topic", "partition"]) == [1, 2]
 
 
+def test_the_log_of_ranges_is_merged(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "MERGE_BATCHES", 3)
+    monkeypatch.setattr(sinks, "RANGE_OFFSETS", 10)
+    output = tempfile.mkdtemp(prefix="rillet-land-") + "/out"
+    rows = "topic string, partition int, offset long, value string"
+    for number in range(7):  # the fifth batch brings the first message again
+        offsets = [*range(10 * number, 10 * number + 4), *([0] if number == 4 else [])]
+        frame = spark.createDataFrame([("t", 0, i, str(i)) for i in offsets], rows)
+        sinks.land_new_rows(frame, number, output, schemas.MESSAGE_ID)
+    landed = sinks.read_landed(spark, output, frame.schema)
+    assert sorted(r["offset"] for r in landed.collect()) == [10 * n + i for n in range(7) for i in range(4)]
+    ranges = spark.createDataFrame([("t", 0, 21, 22), ("t", 0, 3, 3)], "topic string, partition int, low long, high long")
+    assert sinks.overlapping_batches(spark, ranges, 7, output, ["topic", "partition"]) == [0, 2]
+    assert sorted(os.listdir(f"{output}/_merged")) == ["before=3", "before=6"]
+    log = sinks.range_log(spark, output, ranges.schema, 7)
+    assert log.count() == 8
+    assert {f.split("/")[-2] for f in log.inputFiles()} == {"before=6", "batch=6"}
+    os.remove(f"{output}/_merged/before=6/_SUCCESS")  # as if the merge had been cut short
+    assert sinks.range_log(spark, output, ranges.schema, 7).count() == 8
+
+
 def test_a_group_reads_on(spark, small_dir):
     work = tempfile.mkdtemp(prefix="rillet-group-")
     source = tables.read_consumer_commits(spark, small_dir), batch.both_topics(spark, small_dir), batch.RESUME_GROUP
