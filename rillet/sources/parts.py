@@ -33,6 +33,8 @@ from rillet.sources.files import path_exists
 KEEP_VERSIONS = 3
 #: Bytes of a file that compaction writes, about.
 FILE_BYTES = 256 << 20
+#: Bytes that a task of compaction takes at least, if there are parts enough to rewrite side by side.
+TASK_BYTES = 16 << 20
 #: Attempts to put a change on top of those of other writers.
 ATTEMPTS = 20
 
@@ -114,11 +116,18 @@ class PartTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """The rows with the name of their part as ``_part``."""
+        return rows.select(*self.schema.names, self.part.cast("string").alias("_part"))
+
     def write(self, rows: DataFrame) -> dict[str, str]:
-        """Writes rows to new folders, which no manifest names yet, and gives the folder of each part."""
+        """Writes rows to new folders, which no manifest names yet, and gives the folder of each part.
+
+        Rows that are :meth:`placed` already keep their order.
+        """
         folder = f"data/{uuid.uuid4().hex}"
-        rows.select(*self.schema.names, self.part.cast("string").alias("_part")).write.partitionBy("_part").parquet(
-            f"{self.path}/{folder}")
+        placed = rows if "_part" in rows.columns else self.placed(rows)
+        placed.write.partitionBy("_part").parquet(f"{self.path}/{folder}")
         found = {unquote(n.partition("=")[2]): f"{folder}/{n}" for n in self._names(folder) if n.startswith("_part=")}
         self._own.update(found.values())
         return found
@@ -216,9 +225,10 @@ def compact(table: PartTable, order: Sequence[str], more_than: int = 1) -> list[
     for folder in (f for p in full for f in base.parts[p]):
         fs, hpath = table._file(folder)
         size += fs.getContentSummary(hpath).getLength()
-    rows = table.read(base, full)
-    found = table.write(rows.repartitionByRange(ceil(size / FILE_BYTES) or 1, table.part, *order).sortWithinPartitions(
-        table.part, *order))
+    tasks = max(1, ceil(size / FILE_BYTES), min(len(full), size // TASK_BYTES))
+    # Sorted by a column: an expression would be worked out again for every comparison.
+    rows = table.placed(table.read(base, full))
+    found = table.write(rows.repartitionByRange(tasks, "_part", *order).sortWithinPartitions("_part", *order))
 
     def change(now: dict[str, list[str]]) -> dict[str, list[str]]:
         if any(set(base.parts[p]) - set(now.get(p, [])) for p in full):

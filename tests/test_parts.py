@@ -86,6 +86,24 @@ def test_compaction_leaves_few_files_and_a_failed_one_changes_nothing(spark, mon
     assert len([n for n in os.listdir(f"{path}/_manifest") if n.endswith(".json")]) <= parts.KEEP_VERSIONS + 1
 
 
+def test_compaction_rewrites_large_parts_side_by_side(spark, monkeypatch):
+    monkeypatch.setattr(parts, "TASK_BYTES", 1, raising=False)
+    table = parts.PartTable(spark, _work(), ROWS, F.col("k"))
+    rows = [(k, n) for k in "abcd" for n in range(50)]
+    for half in (rows[1::2], rows[::2]):
+        parts.append(table, _rows(spark, *half))
+    tasks, write = [], table.write
+    monkeypatch.setattr(table, "write", lambda df: tasks.append(df.rdd.getNumPartitions()) or write(df))
+    parts.compact(table, ["n"])
+    assert tasks == [4]
+    assert sorted(map(tuple, table.read().collect())) == rows
+    for folders in table.manifest().parts.values():
+        for name in os.listdir(f"{table.path}/{folders[0]}"):
+            if name.endswith(".parquet"):
+                found = [r["n"] for r in spark.read.parquet(f"{table.path}/{folders[0]}/{name}").collect()]
+                assert found == sorted(found)
+
+
 def test_rows_are_appended_once(spark):
     table = jobs.day_archive(spark, _work())
     rows = spark.createDataFrame([_envelope(n, seconds=20_000 * n) for n in range(6)], schemas.ENVELOPE)
